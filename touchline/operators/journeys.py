@@ -56,9 +56,9 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
               segment: str = DEFAULT_SEGMENT) -> DataFrame:
     """Sessions and conversions of every user with their prefix state.
 
-    Session rows (kind 1) get ``pos`` (1-based rank among the user's
-    sessions), ``conv_before`` (conversions at or before it) and
-    ``user_conversions``.  Conversion rows (kind 0) get ``journey_length``,
+    Session rows (kind 1) get ``s_upto`` (1-based rank among the user's
+    sessions), ``c_upto`` (conversions at or before it), ``user_conversions``
+    and ``engagement_phase`` (return when the user bought strictly earlier).  Conversion rows (kind 0) get ``journey_length``,
     ``conv_rank``, ``holders`` and the (ts, id) keys of the last closer
     candidate, last non-impression touch and last touch before them.
     """
@@ -89,7 +89,8 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.sum("h").alias("b_h"),
         F.max(F.when(F.col("cl") == 1, key)).alias("b_cl"),
         F.max(F.when(F.col("ni") == 1, key)).alias("b_ni"),
-        F.max(F.when(is_s, key)).alias("b_any"))
+        F.max(F.when(is_s, key)).alias("b_any"),
+        F.min(F.when(~is_s, F.col("ts"))).alias("b_first_conv"))
     before = (Window.partitionBy("user_id").orderBy("seg")
               .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy("user_id")
@@ -101,7 +102,8 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.max("b_cl").over(before).alias("o_cl"),
         F.max("b_ni").over(before).alias("o_ni"),
         F.max("b_any").over(before).alias("o_any"),
-        F.sum("b_c").over(whole).alias("user_conversions"))
+        F.sum("b_c").over(whole).alias("user_conversions"),
+        F.min("b_first_conv").over(whole).alias("first_conv_ts"))
 
     run = (Window.partitionBy("user_id", "seg").orderBy("ts", "kind", "eid")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -112,7 +114,9 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         (F.col("o_h") + F.sum("h").over(run)).alias("h_upto"),
         F.greatest(F.col("o_cl"), F.max(F.when(F.col("cl") == 1, key)).over(run)).alias("k_cl"),
         F.greatest(F.col("o_ni"), F.max(F.when(F.col("ni") == 1, key)).over(run)).alias("k_ni"),
-        F.greatest(F.col("o_any"), F.max(F.when(is_s, key)).over(run)).alias("k_any"))
+        F.greatest(F.col("o_any"), F.max(F.when(is_s, key)).over(run)).alias("k_any"),
+        F.when(F.col("first_conv_ts") < F.col("ts"), F.lit("return"))
+         .otherwise(F.lit("new")).alias("engagement_phase"))
     return scanned
 
 
@@ -125,6 +129,7 @@ def _pairs(scanned: DataFrame, grid_chunk: int) -> DataFrame:
         F.col("eid").alias("session_id"),
         F.col("ts").alias("session_ts"),
         *[c for c in _SESSION_CARRY if c in scanned.columns],
+        "engagement_phase",
         F.col("s_upto").cast("int").alias("position"),
         F.col("c_upto").alias("conv_before"),
         F.floor((F.col("s_upto") - 1) / g).alias("s_chunk"),
