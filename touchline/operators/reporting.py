@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.kpis import cpo, roas
+from touchline.operators.conform import CONVERSIONS_CONFORMED_CTE as _CONV
+from touchline.operators.conform import SESSIONS_CONFORMED_CTE as _SESS
+from touchline.operators.journeys import JOURNEY_CREDIT_CTE as _CREDIT
 
 REPORT_COLUMNS = ["channel_name", "date", "cost", "ihc", "ihc_revenue"]
 REPORT_KPI_COLUMNS = REPORT_COLUMNS + ["CPO", "ROAS"]
@@ -83,3 +86,56 @@ def credit_with_session_and_revenue(credit: DataFrame, sessions: DataFrame,
     s = sessions.select("session_id", "channel_name", "event_date")
     c = conversions.select("conv_id", "revenue")
     return good.join(s, "session_id").join(c, "conv_id")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_COST_CTE = """
+cost_per_session AS (SELECT session_id, sum(cost) AS cost FROM session_costs GROUP BY session_id),
+sess_cost AS (
+    SELECT s.*, coalesce(k.cost, 0.0) AS cost, k.session_id IS NOT NULL AS has_cost_row
+    FROM sessions_c s LEFT JOIN cost_per_session k USING (session_id)
+),
+cost_day AS (SELECT channel_name, event_date AS date, sum(cost) AS cost FROM sess_cost GROUP BY 1, 2)"""
+
+_REPORT_SELECT = """SELECT a.channel_name, a.date, a.cost, coalesce(b.ihc, 0.0) AS ihc,
+       coalesce(b.ihc_revenue, 0.0) AS ihc_revenue{kpis}
+FROM cost_day a LEFT JOIN credit_day b ON a.channel_name = b.channel_name AND a.date = b.date"""
+
+_KPIS = """,
+       a.cost / nullif(coalesce(b.ihc, 0.0), 0) AS CPO,
+       coalesce(b.ihc_revenue, 0.0) / nullif(a.cost, 0) AS ROAS"""
+
+_COMPUTED_CREDIT_DAY = """
+credit_day AS (SELECT channel_name, event_date AS date, sum(ihc) AS ihc,
+                      sum(ihc * revenue) AS ihc_revenue FROM credit_ihc GROUP BY 1, 2)"""
+
+_VENDOR_CREDIT_DAY = """
+vendor AS (
+    SELECT a.ihc, s.channel_name, s.event_date, c.revenue
+    FROM attribution_customer_journey a
+    JOIN sessions_c s USING (session_id) JOIN conversions_c c USING (conv_id)
+    WHERE a.ihc IS NOT NULL AND (isfinite(a.ihc) OR isinf(a.ihc))
+),
+credit_day AS (SELECT channel_name, event_date AS date, sum(ihc) AS ihc,
+                      sum(ihc * revenue) AS ihc_revenue FROM vendor GROUP BY 1, 2)"""
+
+_ALL = f"WITH {_SESS},\n{_CONV},\n{_CREDIT},\n{_COST_CTE},\n"
+
+CHANNEL_REPORT_SQL = _ALL + _COMPUTED_CREDIT_DAY + "\n" + _REPORT_SELECT.format(kpis=_KPIS)
+
+CHANNEL_REPORT_NO_KPI_SQL = _ALL + _COMPUTED_CREDIT_DAY + "\n" + _REPORT_SELECT.format(kpis="")
+
+VENDOR_CHANNEL_REPORT_SQL = _ALL + _VENDOR_CREDIT_DAY + "\n" + _REPORT_SELECT.format(kpis=_KPIS)
+
+SESSION_COSTS_ATTACHED_SQL = _ALL + """
+noop AS (SELECT 1)
+SELECT session_id, user_id, event_date, channel_name, campaign_id, cost, has_cost_row FROM sess_cost"""
+
+ATTRIBUTED_REVENUE_SQL = _ALL + """
+noop AS (SELECT 1)
+SELECT conv_id, session_id, ihc, revenue, ihc * revenue AS ihc_revenue FROM credit_ihc"""
+
+STORED_ATTRIBUTION_SQL = _ALL + """
+noop AS (SELECT 1)
+SELECT conv_id, session_id, ihc, conv_date FROM credit_ihc"""
