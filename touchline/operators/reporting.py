@@ -139,3 +139,7 @@ SELECT conv_id, session_id, ihc, revenue, ihc * revenue AS ihc_revenue FROM cred
 STORED_ATTRIBUTION_SQL = _ALL + """
 noop AS (SELECT 1)
 SELECT conv_id, session_id, ihc, conv_date FROM credit_ihc"""
+
+CREDIT_ONLY_SQL = _ALL + """
+noop AS (SELECT 1)
+SELECT conv_id, session_id, ihc FROM credit_ihc"""
