@@ -40,8 +40,12 @@ def _earliest_per_id(df: DataFrame, id_col: str, order_cols: list[str],
             .select(id_col, *[F.col(f"_best.{c}").alias(c) for c in order_cols + rest]))
 
 
-def conform_sessions(raw: DataFrame) -> Conformed:
-    """One typed row per session_id; rows with a bad date or time are quarantined."""
+def conform_sessions(raw: DataFrame, keep_arrival: bool = False) -> Conformed:
+    """One typed row per session_id; rows with a bad date or time are quarantined.
+
+    ``keep_arrival`` keeps the winning row's loaded_at, which incremental
+    merges need to break ties across batches.
+    """
     ts = strict_timestamp("event_date", "event_time")
     staged = raw.withColumn("_ts", ts)
     quarantine = (staged.where(F.col("_ts").isNull()).drop("_ts")
@@ -59,11 +63,12 @@ def conform_sessions(raw: DataFrame) -> Conformed:
         flag01("impression_interaction").alias("impression_interaction"))
     keep = [c for c in SESSION_COLUMNS if c != "event_date"]
     rows = _earliest_per_id(valid, "session_id", ["session_ts", "loaded_at"], keep)
-    rows = rows.withColumn("event_date", F.to_date("session_ts")).select(*SESSION_COLUMNS)
+    extra = ["loaded_at"] if keep_arrival else []
+    rows = rows.withColumn("event_date", F.to_date("session_ts")).select(*SESSION_COLUMNS, *extra)
     return Conformed(rows, quarantine)
 
 
-def conform_conversions(raw: DataFrame) -> Conformed:
+def conform_conversions(raw: DataFrame, keep_arrival: bool = False) -> Conformed:
     """One typed row per conv_id; repeats collapse to the earliest valid row."""
     ts = strict_timestamp("conv_date", "conv_time")
     staged = raw.withColumn("_ts", ts)
@@ -74,7 +79,8 @@ def conform_conversions(raw: DataFrame) -> Conformed:
         "market", "revenue")
     rows = _earliest_per_id(valid, "conv_id", ["conv_ts", "loaded_at"],
                             ["conv_id", "user_id", "market", "revenue"])
-    rows = rows.withColumn("conv_date", F.to_date("conv_ts")).select(*CONVERSION_COLUMNS)
+    extra = ["loaded_at"] if keep_arrival else []
+    rows = rows.withColumn("conv_date", F.to_date("conv_ts")).select(*CONVERSION_COLUMNS, *extra)
     return Conformed(rows, quarantine)
 
 

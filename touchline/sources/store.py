@@ -105,7 +105,7 @@ def _replace_partitions(df: DataFrame, path: str, part: str) -> None:
      .partitionBy(part).parquet(path))
 
 
-def _clear_partitions(spark: SparkSession, path: str, part: str,
+def clear_partitions(spark: SparkSession, path: str, part: str,
                       schema: T.StructType, values: list) -> None:
     """Leave partitions that lost all their rows holding an empty file."""
     data_schema = T.StructType([f for f in schema.fields if f.name != part])
@@ -113,31 +113,64 @@ def _clear_partitions(spark: SparkSession, path: str, part: str,
         _empty(spark, data_schema).write.mode("overwrite").parquet(f"{path}/{part}={v}")
 
 
-def upsert_attribution(spark: SparkSession, credit: DataFrame, tables: ResultTables) -> DataFrame:
+def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str], part: str,
+                schema: T.StructType, winner: list[str] | None = None,
+                replace_keys: DataFrame | None = None) -> list:
+    """Merge rows into a table partitioned by ``part`` and keyed by ``key``.
+
+    With ``winner`` (order columns) one row per key survives among stored and
+    new rows: the smallest by the winner columns, then by the other columns.
+    Without it, the new rows of a key replace all its stored rows (a key may
+    hold many rows).  Keys in ``replace_keys`` lose their stored rows even if
+    ``new`` has none for them.  Only partitions holding a touched key are
+    rewritten; the merge is staged first, so replaying it changes nothing.
+    Returns the list of touched partition values.
+    """
+    cols = [f.name for f in schema.fields]
+    new = stage(spark, new.select(*cols), "merge-new")
+    if winner:
+        rest = [c for c in cols if c not in key and c not in winner]
+        best = F.min(F.struct(*[F.col(c) for c in winner + rest])).alias("_b")
+
+        def resolve(df):
+            return df.groupBy(*key).agg(best).select(
+                *key, *[F.col(f"_b.{c}").alias(c) for c in winner + rest]).select(*cols)
+    else:
+        def resolve(df):
+            return df
+    if not path_exists(spark, path):
+        out = resolve(new)
+        _replace_partitions(out, path, part)
+        return [r[0] for r in out.select(part).distinct().collect()]
+    old = spark.read.schema(schema).parquet(path)
+    keys = new.select(*key)
+    if replace_keys is not None:
+        keys = keys.unionByName(replace_keys.select(*key))
+    keys = keys.distinct()
+    old_hit = old.join(keys, key, "left_semi")
+    # Partition values are calendar days, a bounded list.
+    touched = [r[0] for r in new.select(part).union(old_hit.select(part)).distinct().collect()]
+    winners = resolve(old_hit.unionByName(new)) if winner else new
+    kept = old.where(F.col(part).isin(touched)).join(keys, key, "left_anti")
+    merged = stage(spark, kept.unionByName(winners), "merge-merged")
+    _replace_partitions(merged, path, part)
+    present = {r[0] for r in merged.select(part).distinct().collect()}
+    clear_partitions(spark, path, part, schema, [v for v in touched if v not in present])
+    return touched
+
+
+def upsert_attribution(spark: SparkSession, credit: DataFrame, tables: ResultTables,
+                       replace_conversions: DataFrame | None = None) -> list:
     """Store credit rows, replacing every stored row of the conversions they contain.
 
-    ``credit`` has conv_id, session_id, ihc and conv_date.  Returns the
-    staged new rows.  Rows of other conversions stay untouched, also within
-    rewritten partitions; a conversion whose date moved is removed from its
-    old partition too.  Repeating the same write changes nothing.
+    ``credit`` has conv_id, session_id, ihc and conv_date.  Rows of other
+    conversions stay untouched, also within rewritten partitions; a
+    conversion whose date moved is removed from its old partition too.
+    ``replace_conversions`` (conv_id) also clears conversions that no
+    longer have any credit.  Repeating the same write changes nothing.
     """
-    new = stage(spark, credit.select("conv_id", "session_id", "ihc", "conv_date"),
-                "attribution-new")
-    old = read_attribution(spark, tables)
-    new_ids = new.select("conv_id").distinct()
-    # One value per calendar day, so the list of touched partitions stays small.
-    touched = (new.select("conv_date")
-               .union(old.join(new_ids, "conv_id", "left_semi").select("conv_date"))
-               .distinct())
-    dates = [r[0] for r in touched.collect()]
-    kept = (old.where(F.col("conv_date").isin(dates))
-            .join(new_ids, "conv_id", "left_anti"))
-    merged = stage(spark, kept.unionByName(new), "attribution-merged")
-    _replace_partitions(merged, tables.attribution, "conv_date")
-    present = {r[0] for r in merged.select("conv_date").distinct().collect()}
-    _clear_partitions(spark, tables.attribution, "conv_date", ATTRIBUTION_SCHEMA,
-                      [d for d in dates if d not in present])
-    return new
+    return merge_keyed(spark, credit, tables.attribution, ["conv_id"], "conv_date",
+                       ATTRIBUTION_SCHEMA, replace_keys=replace_conversions)
 
 
 def upsert_channel_report(report: DataFrame, tables: ResultTables) -> None:
