@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import day_first_date
+from touchline.session import ship_code
 
 CHANNELS = list(range(1, 8))
 MAX_LAG = 12
@@ -151,6 +152,7 @@ def ols_coefficients(design_df: DataFrame, features: list[str] = OLS_FEATURES) -
     solution is returned (pseudo-inverse of the normal equations).  Output:
     series_id, intercept, and one column b_<feature> per feature.
     """
+    ship_code(design_df.sparkSession)
     obs = design_df.where(F.col("observed") & F.col("revenue").isNotNull())
     aug = obs.withColumn("_one", F.lit(1.0))
     cols = ["_one"] + features
@@ -282,6 +284,7 @@ def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float) -> pd.
 def candidate_posteriors(weekly: DataFrame, candidates: int = 64, seed: int = 11,
                          g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
     """Posterior of effects and noise per (series, decay candidate), weighted by evidence."""
+    ship_code(weekly.sparkSession)
     cd = candidate_design(weekly, candidates, seed).where(
         F.col("observed") & F.col("revenue").isNotNull())
     g = _gram(cd, ["series_id", "cand"], BAYES_FEATURES, "revenue")
@@ -303,6 +306,7 @@ def posterior_summary(posteriors: DataFrame) -> DataFrame:
     Mixes the per-candidate posteriors by their evidence weights; also
     reports the effective number of candidates, 1 / sum(weight²).
     """
+    ship_code(posteriors.sparkSession)
     schema = ("series_id string, parameter string, mean double, sd double, "
               "p_positive double, effective_candidates double")
 
@@ -353,6 +357,7 @@ def _draw_parameters(posteriors: DataFrame, draws: int, seed: int, prior: bool)
     inverse gamma and the effects from the conditional normal.  Prior draws
     pick candidates uniformly and use the prior of the same model.
     """
+    ship_code(posteriors.sparkSession)
     p = len(BAYES_FEATURES)
     schema = "series_id string, draw int, cand int, beta array<double>, sigma double"
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import ship_code
+
 CREDIT_SCHEMA = "conv_id string, session_id string, ihc double"
 
 Scorer = Callable[[pd.DataFrame], pd.DataFrame]
@@ -22,6 +24,7 @@ Scorer = Callable[[pd.DataFrame], pd.DataFrame]
 
 def score_chunks(chunks: DataFrame, scorer: Scorer, schema: str = CREDIT_SCHEMA) -> DataFrame:
     """Run ``scorer`` once per chunk; returns its credit rows."""
+    ship_code(chunks.sparkSession)
     touches = chunks.select("chunk_id", "conv_id", F.explode("journey").alias("t")).select(
         "chunk_id", "conv_id", "t.*")
 

@@ -10,8 +10,10 @@ laptop) gets a fresh temporary folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +81,37 @@ def shared_dir(spark: SparkSession, purpose: str = "run") -> str:
     if "://" not in base and not base.startswith("/"):
         base = os.path.abspath(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_code(spark: SparkSession, *packages) -> None:
+    """Make Python packages importable in the Python workers of this session.
+
+    Grouped-map and Arrow functions are pickled by reference to their
+    module, so executors must be able to import it.  A package that is not
+    installed on the cluster is zipped once per session on the driver and
+    distributed with ``addPyFile``; later Python tasks get it on their path.
+    """
+    import touchline
+
+    sc = spark.sparkContext
+    for pkg in packages or (touchline,):
+        name = pkg.__name__.split(".")[0]
+        key = (id(sc), name)
+        if key in _SHIPPED:
+            continue
+        top = sys.modules[name]
+        src = os.path.dirname(os.path.abspath(top.__file__))
+        out = os.path.join(tempfile.mkdtemp(prefix="ship-"), f"{name}.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            for folder, _, names in os.walk(src):
+                if "__pycache__" in folder:
+                    continue
+                for n in names:
+                    if n.endswith(".py") or n.endswith(".sql"):
+                        full = os.path.join(folder, n)
+                        z.write(full, os.path.join(name, os.path.relpath(full, src)))
+        sc.addPyFile(out)
+        _SHIPPED.add(key)

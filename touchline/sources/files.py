@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.session import ship_code
+
 CORRUPT_COLUMN = "corrupt_record"
 
 
@@ -52,6 +54,7 @@ def read_zipped_csv(spark: SparkSession, path: str, id_column: str, label_column
     in file order as doubles (an empty field gives a null element).  Members
     that are not ``.csv`` are skipped.
     """
+    ship_code(spark)
     out_schema = T.StructType([
         T.StructField(id_column, T.LongType() if id_type == "bigint" else T.StringType()),
         T.StructField(label_column, T.StringType()),
@@ -105,6 +108,7 @@ def read_sqlite_archives(spark: SparkSession, path: str, table: str,
     not valid zip files or hold no such table contribute no rows and get a
     line in the report.  Returns (rows typed by ``schema``, report).
     """
+    ship_code(spark)
     cols = [f.name for f in schema.fields]
     out = T.StructType([T.StructField("_kind", T.StringType()),
                         T.StructField("_path", T.StringType()),
