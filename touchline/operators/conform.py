@@ -84,6 +84,21 @@ def conform_conversions(raw: DataFrame, keep_arrival: bool = False) -> Conformed
     return Conformed(rows, quarantine)
 
 
+def landed_up_to(raw: DataFrame, date_col: str, end=None) -> DataFrame:
+    """Landed rows that can still conform to a date on or before ``end``.
+
+    The earliest valid row of an id decides its date, and a row written
+    after ``end`` can never be the earliest row of an id that conforms to
+    ``end`` or before.  For ``yyyy-MM-dd`` text, text order is date order,
+    so the test runs on the stored text and reaches the Parquet scan as a
+    pushed filter.  Malformed dates never conform, so dropping them here
+    loses nothing from a ranged result (a run's quarantine reads all rows).
+    """
+    if end is None:
+        return raw
+    return raw.where(F.col(date_col) <= F.lit(str(end)))
+
+
 def filter_date_range(df: DataFrame, date_col: str, start=None, end=None) -> DataFrame:
     """Rows whose date lies in the inclusive range; a missing bound is open."""
     cond = F.lit(True)

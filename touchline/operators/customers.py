@@ -16,6 +16,7 @@ from touchline.operators.conform import CONVERSIONS_CONFORMED_CTE as _CONV
 from touchline.operators.conform import SESSIONS_CONFORMED_CTE as _SESS
 from touchline.operators.journeys import JOURNEY_CREDIT_CTE as _CREDIT
 from touchline.operators.stats import exact_quantiles, quantile_columns
+from touchline.sources.store import stage
 
 
 def _first_purchase(conversions: DataFrame) -> DataFrame:
@@ -161,8 +162,12 @@ def _long_facts(facts: DataFrame) -> DataFrame:
 
 
 def journey_statistics(pairs: DataFrame) -> DataFrame:
-    """Count, mean, min, exact nearest-rank p50 and p90, and max per statistic."""
-    long = _long_facts(journey_facts(pairs))
+    """Count, mean, min, exact nearest-rank p50 and p90, and max per statistic.
+
+    The per-journey facts are written once because both the moments and the
+    quantiles read them.
+    """
+    long = _long_facts(stage(pairs.sparkSession, journey_facts(pairs), "journey-facts"))
     base = long.groupBy("statistic").agg(
         F.count("x").alias("journeys"), F.avg("x").alias("mean"),
         F.min("x").alias("min"), F.max("x").alias("max"))

@@ -48,13 +48,15 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     convs = conform_conversions(conversions)
     _write_quarantine(sessions.quarantine, tables.quarantine("session_sources"))
     _write_quarantine(convs.quarantine, tables.quarantine("conversions"))
+    session_rows = store.stage(spark, sessions.rows, "conformed-sessions")
+    conv_rows = store.stage(spark, convs.rows, "conformed-conversions")
 
-    in_range = filter_date_range(convs.rows, "conv_date", start, end)
-    pairs = store.stage(spark, journey_pairs(sessions.rows, in_range).select(*_PAIR_COLUMNS),
+    in_range = filter_date_range(conv_rows, "conv_date", start, end)
+    pairs = store.stage(spark, journey_pairs(session_rows, in_range).select(*_PAIR_COLUMNS),
                         "journey-pairs")
     store.upsert_attribution(spark, pairs, tables)
 
-    report = channel_report(attach_costs(sessions.rows, session_costs), pairs,
+    report = channel_report(attach_costs(session_rows, session_costs), pairs,
                             with_kpis=False)
     store.upsert_channel_report(report, tables)
     stored = add_report_kpis(store.read_channel_reporting(spark, tables))
@@ -73,8 +75,8 @@ def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
     table, so journey sessions before the range update earlier dates.
     """
     tables = store.create_result_tables(spark, root)
-    sessions = conform_sessions(session_sources).rows
-    convs = conform_conversions(conversions).rows
+    sessions = store.stage(spark, conform_sessions(session_sources).rows, "conformed-sessions")
+    convs = store.stage(spark, conform_conversions(conversions).rows, "conformed-conversions")
     in_range = filter_date_range(convs, "conv_date", start, end)
     pairs = store.stage(spark, journey_pairs(sessions, in_range).select(*_PAIR_COLUMNS),
                         "journey-pairs")

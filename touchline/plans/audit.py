@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.operators import quality
 from touchline.operators.conform import conform_conversions, conform_sessions
 from touchline.operators.journeys import unattributed_conversions
+from touchline.plans.common import Conformed
 from touchline.sources.tables import Tables
 
 AUDITED_TABLES = ["session_sources", "session_costs", "conversions",
@@ -111,8 +112,8 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     checks contribute only rows that signal a problem.
     """
     t = Tables(spark, data_dir)
-    sessions = conform_sessions(t.session_sources).rows
-    convs = conform_conversions(t.conversions).rows
+    c = Conformed(t)
+    sessions, convs = c.sessions, c.conversions
     raw = _raw_tables(t)
     coverage = quality.cost_coverage(t.adwords_costs, sessions, t.session_costs)
     tracked = t.conversions.select("conv_id", "user_id", "conv_date", "market", "revenue")

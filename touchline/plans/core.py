@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import conform, journeys, reporting
 from touchline.operators.attribution import channel_credit_shares, vendor_credit
 from touchline.plans.attribution import run_attribution
+from touchline.plans.common import Conformed
 from touchline.session import shared_dir
 from touchline.sources import store
 from touchline.sources.tables import Tables
@@ -39,26 +40,27 @@ def conformed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversions_in_range(spark: SparkSession, data_dir: str,
                          start: str = "2023-03-01", end: str = "2023-03-31") -> DataFrame:
     """Conformed conversions of an inclusive date range, the input of a ranged run."""
-    return conform.filter_date_range(_conversions(Tables(spark, data_dir)),
+    raw = conform.landed_up_to(Tables(spark, data_dir).conversions, "conv_date", end)
+    return conform.filter_date_range(conform.conform_conversions(raw).rows,
                                      "conv_date", start, end)
 
 
 def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All earlier sessions of the buyer per conversion, with position and length."""
-    t = Tables(spark, data_dir)
-    return journeys.customer_journeys(_sessions(t), _conversions(t))
+    c = Conformed(Tables(spark, data_dir))
+    return journeys.customer_journeys(c.sessions, c.conversions)
 
 
 def phase_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initializer, holder and closer credit per journey row, blended into ihc."""
-    t = Tables(spark, data_dir)
-    return journeys.phase_credits(_sessions(t), _conversions(t))
+    c = Conformed(Tables(spark, data_dir))
+    return journeys.phase_credits(c.sessions, c.conversions)
 
 
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions without any earlier session of their user."""
-    t = Tables(spark, data_dir)
-    return journeys.unattributed_conversions(_sessions(t), _conversions(t))
+    c = Conformed(Tables(spark, data_dir))
+    return journeys.unattributed_conversions(c.sessions, c.conversions)
 
 
 def session_costs_attached(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,8 @@ def session_costs_attached(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credited session with its share of the conversion's revenue."""
-    t = Tables(spark, data_dir)
-    pairs = journeys.journey_pairs(_sessions(t), _conversions(t))
+    c = Conformed(Tables(spark, data_dir))
+    pairs = journeys.journey_pairs(c.sessions, c.conversions)
     return pairs.select("conv_id", "session_id", "ihc", "revenue",
                         (F.col("ihc") * F.col("revenue")).alias("ihc_revenue"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import campaigns, customers
 from touchline.operators.attribution import channel_credit_shares
-from touchline.operators.conform import conform_conversions, conform_sessions
+from touchline.plans.common import Conformed
 from touchline.operators.journeys import journey_pairs, user_scan
 from touchline.operators.reporting import attach_costs
 from touchline.sources.tables import Tables
@@ -16,8 +16,15 @@ from touchline.sources.tables import Tables
 class _Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.t = Tables(spark, data_dir)
-        self.sessions = conform_sessions(self.t.session_sources).rows
-        self.conversions = conform_conversions(self.t.conversions).rows
+        self._c = Conformed(self.t)
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self._c.sessions
+
+    @property
+    def conversions(self) -> DataFrame:
+        return self._c.conversions
 
     def pairs(self) -> DataFrame:
         return journey_pairs(self.sessions, self.conversions)

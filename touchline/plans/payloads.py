@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.conform import conform_conversions, conform_sessions
+from touchline.plans.common import Conformed
 from touchline.operators.journeys import journey_pairs
 from touchline.operators.payloads import journey_payloads, pack_chunks
 from touchline.operators.scoring import phase_rule_scorer, score_chunks
@@ -13,9 +13,8 @@ from touchline.sources.tables import Tables
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    pairs = journey_pairs(conform_sessions(t.session_sources).rows,
-                          conform_conversions(t.conversions).rows)
+    c = Conformed(Tables(spark, data_dir))
+    pairs = journey_pairs(c.sessions, c.conversions)
     return journey_payloads(pairs)
 
 

@@ -89,6 +89,23 @@ def read_channel_reporting(spark: SparkSession, tables: ResultTables) -> DataFra
             .select("channel_name", "date", "cost", "ihc", "ihc_revenue"))
 
 
+def _source_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Bytes of the files a staged DataFrame reads (0 when unknown)."""
+    try:
+        folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    except Exception:
+        return 0
+    roots = {f for f in folders if not any(f != g and f.startswith(g + "/") for g in folders)}
+    return sum(stored_bytes(spark, f) for f in roots)
+
+
+def _is_staged(df: DataFrame) -> bool:
+    """True when the plan only reads files and projects columns (re-reading is cheap)."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return "Relation" in plan.nodeName() or (
+        plan.nodeName() == "Project" and "Relation" in plan.children().head().nodeName())
+
+
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write a DataFrame to a fresh folder of the shared work area and read it back.
 
@@ -100,9 +117,36 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _replace_partitions(df: DataFrame, path: str, part: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when missing)."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def _replace_partitions(df: DataFrame, path: str, part: str, size_bytes: int = 0,
+                        values: int = 366) -> None:
+    """Dynamic overwrite of the partitions present in ``df``.
+
+    Rows are hash-distributed by partition value and a salt, so each value
+    is written by ``spread`` tasks: one for small data (a few files per day
+    instead of one per task), more when the data is large, sized so a
+    file holds about TARGET_FILE_BYTES.
+    """
+    spark = df.sparkSession
+    spread = max(1, min(256, -(-size_bytes // (max(values, 1) * TARGET_FILE_BYTES))))
+    tasks = max(spark.sparkContext.defaultParallelism, 1) * spread
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    (df.repartition(tasks, F.col(part), salt).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+
+
+def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether a stored table exists and holds at least one row."""
+    return path_exists(spark, path) and bool(
+        spark.read.schema(schema).parquet(path).limit(1).count())
 
 
 def clear_partitions(spark: SparkSession, path: str, part: str,
@@ -124,10 +168,12 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     hold many rows).  Keys in ``replace_keys`` lose their stored rows even if
     ``new`` has none for them.  Only partitions holding a touched key are
     rewritten; the merge is staged first, so replaying it changes nothing.
-    Returns the list of touched partition values.
+    Returns the list of touched partition values (None on a first write).
     """
     cols = [f.name for f in schema.fields]
-    new = stage(spark, new.select(*cols), "merge-new")
+    new = new.select(*cols)
+    if not _is_staged(new):
+        new = stage(spark, new, "merge-new")
     if winner:
         rest = [c for c in cols if c not in key and c not in winner]
         best = F.min(F.struct(*[F.col(c) for c in winner + rest])).alias("_b")
@@ -138,10 +184,10 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     else:
         def resolve(df):
             return df
-    if not path_exists(spark, path):
+    if not has_rows(spark, path, schema):
         out = resolve(new)
-        _replace_partitions(out, path, part)
-        return [r[0] for r in out.select(part).distinct().collect()]
+        _replace_partitions(out, path, part, _source_bytes(spark, new))
+        return None
     old = spark.read.schema(schema).parquet(path)
     keys = new.select(*key)
     if replace_keys is not None:
@@ -153,7 +199,7 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     winners = resolve(old_hit.unionByName(new)) if winner else new
     kept = old.where(F.col(part).isin(touched)).join(keys, key, "left_anti")
     merged = stage(spark, kept.unionByName(winners), "merge-merged")
-    _replace_partitions(merged, path, part)
+    _replace_partitions(merged, path, part, _source_bytes(spark, merged), len(touched))
     present = {r[0] for r in merged.select(part).distinct().collect()}
     clear_partitions(spark, path, part, schema, [v for v in touched if v not in present])
     return touched
