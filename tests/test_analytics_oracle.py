@@ -53,3 +53,14 @@ def test_approx_journey_statistics(spark, duck):
         g = got[k]
         assert g[1] == e[1] and g[3] == e[3] and g[6] == e[6]
         assert abs(g[2] - e[2]) <= 1e-9 * max(1.0, abs(e[2]))
+
+
+def test_quarantine_summary_sql(spark, duck):
+    from touchline.operators import conform
+    assert_matches_sql(core.quarantine_summary(spark, sf_dir("0.01")), duck,
+                       conform.QUARANTINE_SUMMARY_SQL)
+
+
+def test_vendor_model_gap_sql(spark, duck):
+    assert_matches_sql(core.vendor_model_credit_gap(spark, sf_dir("0.01")), duck,
+                       customers.VENDOR_MODEL_CREDIT_GAP_SQL, tol=1e-9)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import (
-    blank_to_null, clean_label, flag01, strict_timestamp)
+    blank_to_null, clean_label, flag01, strict_date, strict_timestamp, valid_time)
 
 SESSION_COLUMNS = [
     "session_id", "user_id", "session_ts", "event_date", "channel_name",
@@ -32,6 +32,14 @@ class Conformed(NamedTuple):
     quarantine: DataFrame
 
 
+def quarantine_reason(date_col: str, time_col: str) -> F.Column:
+    """Why a landed row is quarantined: its date, its time or both are invalid."""
+    bad_date = strict_date(date_col).isNull()
+    bad_time = ~valid_time(time_col)
+    return (F.when(bad_date & bad_time, "invalid date and time")
+            .when(bad_date, "invalid date").otherwise("invalid time"))
+
+
 def _earliest_per_id(df: DataFrame, id_col: str, order_cols: list[str],
                      keep: list[str]) -> DataFrame:
     rest = [c for c in keep if c not in order_cols and c != id_col]
@@ -49,7 +57,7 @@ def conform_sessions(raw: DataFrame, keep_arrival: bool = False) -> Conformed:
     ts = strict_timestamp("event_date", "event_time")
     staged = raw.withColumn("_ts", ts)
     quarantine = (staged.where(F.col("_ts").isNull()).drop("_ts")
-                  .withColumn("reason", F.lit("invalid date or time")))
+                  .withColumn("reason", quarantine_reason("event_date", "event_time")))
     valid = staged.where(F.col("_ts").isNotNull()).select(
         "session_id", "user_id",
         F.col("_ts").alias("session_ts"),
@@ -73,7 +81,7 @@ def conform_conversions(raw: DataFrame, keep_arrival: bool = False) -> Conformed
     ts = strict_timestamp("conv_date", "conv_time")
     staged = raw.withColumn("_ts", ts)
     quarantine = (staged.where(F.col("_ts").isNull()).drop("_ts")
-                  .withColumn("reason", F.lit("invalid date or time")))
+                  .withColumn("reason", quarantine_reason("conv_date", "conv_time")))
     valid = staged.where(F.col("_ts").isNotNull()).select(
         "conv_id", "user_id", F.col("_ts").alias("conv_ts"), "loaded_at",
         "market", "revenue")
@@ -171,3 +179,22 @@ CONVERSION_CONFORM_SQL = f"WITH {CONVERSIONS_CONFORMED_CTE}\nSELECT * FROM conve
 CONVERSIONS_IN_RANGE_SQL = (
     f"WITH {CONVERSIONS_CONFORMED_CTE}\nSELECT * FROM conversions_c "
     "WHERE conv_date BETWEEN DATE '2023-03-01' AND DATE '2023-03-31'")
+
+
+def _quarantine_sql(table: str, date_col: str, time_col: str) -> str:
+    bad_date = (f"NOT (regexp_full_match({date_col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"AND try_cast({date_col} AS DATE) IS NOT NULL)")
+    bad_time = (f"NOT regexp_full_match({time_col}, "
+                r"'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')")
+    return (f"SELECT '{table}' AS table_name, CASE WHEN coalesce({bad_date}, true) AND "
+            f"coalesce({bad_time}, true) THEN 'invalid date and time' WHEN coalesce({bad_date}, true) "
+            f"THEN 'invalid date' ELSE 'invalid time' END AS reason, "
+            f"CAST(loaded_at AS DATE) AS arrival_date FROM {table} "
+            f"WHERE coalesce({bad_date}, true) OR coalesce({bad_time}, true)")
+
+
+QUARANTINE_SUMMARY_SQL = ("SELECT table_name, reason, arrival_date, count(*) AS rows FROM (\n"
+                          + _quarantine_sql("session_sources", "event_date", "event_time")
+                          + "\nUNION ALL\n"
+                          + _quarantine_sql("conversions", "conv_date", "conv_time")
+                          + "\n) GROUP BY 1, 2, 3")

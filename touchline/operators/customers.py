@@ -344,3 +344,27 @@ TOP_CHANNELS_PER_USER_SQL = _VENDOR + """, per AS (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY credit DESC, channel_name) AS rank FROM per
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, channel_name, credit FROM r WHERE rank <= 3"""
+
+VENDOR_MODEL_CREDIT_GAP_SQL = f"WITH {_SESS},\n{_CONV},\n{_CREDIT},\n" + """shares AS (
+    SELECT a.conv_id, s.channel_name,
+           coalesce(sum(a.ihc) FILTER (WHERE a.ihc IS NOT NULL AND (isfinite(a.ihc) OR isinf(a.ihc))), 0.0) AS ihc_conv
+    FROM attribution_customer_journey a LEFT JOIN sessions_c s USING (session_id) GROUP BY 1, 2
+),
+vendor AS (
+    SELECT CAST(date_trunc('month', c.conv_date) AS DATE) AS month, shares.channel_name,
+           sum(ihc_conv) AS vendor_ihc
+    FROM shares JOIN conversions_c c USING (conv_id) WHERE shares.channel_name IS NOT NULL GROUP BY 1, 2
+),
+model AS (
+    SELECT CAST(date_trunc('month', conv_date) AS DATE) AS month, channel_name, sum(ihc) AS model_ihc
+    FROM credit_ihc GROUP BY 1, 2
+),
+both_sides AS (
+    SELECT coalesce(v.month, m.month) AS month, coalesce(v.channel_name, m.channel_name) AS channel_name,
+           coalesce(vendor_ihc, 0.0) AS vendor_ihc, coalesce(model_ihc, 0.0) AS model_ihc
+    FROM vendor v FULL JOIN model m ON v.month = m.month AND v.channel_name = m.channel_name
+)
+SELECT month, channel_name, vendor_ihc, model_ihc, vendor_ihc - model_ihc AS ihc_gap,
+       vendor_ihc / nullif(sum(vendor_ihc) OVER (PARTITION BY month), 0) AS vendor_share,
+       model_ihc / nullif(sum(model_ihc) OVER (PARTITION BY month), 0) AS model_share
+FROM both_sides"""

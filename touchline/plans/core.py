@@ -7,7 +7,7 @@ sub-folder of the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import conform, journeys, reporting
@@ -108,3 +108,40 @@ def channel_credit_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor credit turned into the fraction of each conversion per channel."""
     t = Tables(spark, data_dir)
     return channel_credit_shares(t.attribution_customer_journey, _sessions(t))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined landed rows per table, reason and arrival day."""
+    t = Tables(spark, data_dir)
+    parts = [conform.conform_sessions(t.session_sources).quarantine.select(
+                 F.lit("session_sources").alias("table_name"), "reason", "loaded_at"),
+             conform.conform_conversions(t.conversions).quarantine.select(
+                 F.lit("conversions").alias("table_name"), "reason", "loaded_at")]
+    return (parts[0].unionByName(parts[1])
+            .groupBy("table_name", "reason", F.to_date("loaded_at").alias("arrival_date"))
+            .agg(F.count("*").alias("rows")))
+
+
+def vendor_model_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor credit against computed phase credit per channel and conversion month.
+
+    Both sides are reduced to (month, channel) before they meet; shares are
+    each side's fraction of that month's credit.
+    """
+    c = Conformed(Tables(spark, data_dir))
+    month = F.trunc("conv_date", "month").alias("month")
+    model = journeys.journey_pairs(c.sessions, c.conversions).groupBy(month, "channel_name").agg(
+        F.sum("ihc").alias("model_ihc"))
+    shares = channel_credit_shares(c.t.attribution_customer_journey, c.sessions).where(
+        F.col("channel_name").isNotNull())
+    vendor = (shares.join(c.conversions.select("conv_id", "conv_date"), "conv_id")
+              .groupBy(month, "channel_name").agg(F.sum("ihc_conv").alias("vendor_ihc")))
+    both = vendor.join(model, ["month", "channel_name"], "full").select(
+        "month", "channel_name", F.coalesce("vendor_ihc", F.lit(0.0)).alias("vendor_ihc"),
+        F.coalesce("model_ihc", F.lit(0.0)).alias("model_ihc"))
+    per_month = Window.partitionBy("month")
+    return both.select(
+        "month", "channel_name", "vendor_ihc", "model_ihc",
+        (F.col("vendor_ihc") - F.col("model_ihc")).alias("ihc_gap"),
+        F.try_divide(F.col("vendor_ihc"), F.sum("vendor_ihc").over(per_month)).alias("vendor_share"),
+        F.try_divide(F.col("model_ihc"), F.sum("model_ihc").over(per_month)).alias("model_share"))
