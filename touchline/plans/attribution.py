@@ -56,13 +56,15 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
                         "journey-pairs")
     store.upsert_attribution(spark, pairs, tables)
 
-    report = channel_report(attach_costs(session_rows, session_costs), pairs,
-                            with_kpis=False)
+    # One row per (channel, day): written once and used for the store, the
+    # export and the returned result instead of re-reading every day partition.
+    report = store.stage(spark, channel_report(attach_costs(session_rows, session_costs), pairs,
+                                               with_kpis=False), "report")
     store.upsert_channel_report(report, tables)
-    stored = add_report_kpis(store.read_channel_reporting(spark, tables))
+    result = add_report_kpis(report)
     if export:
-        store.export_report_csv(stored, tables.export)
-    return RunResult(stored, tables)
+        store.export_report_csv(result, tables.export)
+    return RunResult(result, tables)
 
 
 def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
