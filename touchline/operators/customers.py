@@ -203,12 +203,14 @@ def channel_trend(channel_rev: DataFrame) -> DataFrame:
     """Monthly revenue per channel with share, month-on-month change and 3-month average."""
     m = channel_rev.withColumn("month", F.trunc("conv_date", "month"))
     per = m.groupBy("month", "channel_name").agg(F.sum("channel_revenue").alias("revenue"))
-    everywhere = Window.partitionBy()
-    chans = (per.groupBy("channel_name").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-             .select("channel_name", F.min("lo").over(everywhere).alias("lo"),
-                     F.max("hi").over(everywhere).alias("hi")))
-    grid = chans.select("channel_name", F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    per = stage(per.sparkSession, per, "channel-month-revenue")
+    lo, hi = per.agg(F.min("month"), F.max("month")).first()
+    if lo is None:
+        return per.select("month", "channel_name", "revenue",
+                          *[F.lit(None).cast("double").alias(c)
+                            for c in ("share", "change", "moving_avg_3")])
+    grid = per.select("channel_name").distinct().select("channel_name", F.explode(
+        F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     g = grid.join(per, ["month", "channel_name"], "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0.0)))
     month_total = F.sum("revenue").over(Window.partitionBy("month"))

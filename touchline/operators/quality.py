@@ -7,6 +7,7 @@ so each scales with the tables without collecting anything.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -141,14 +142,14 @@ def channel_stability(sessions: DataFrame) -> DataFrame:
     """Daily sessions and share per channel with shift flags; absent days count 0.
 
     The grid of every date times every channel is built by exploding each
-    channel's row over the overall date span (one row per channel and day).
+    distinct channel over the overall date span, whose two bounds are read
+    first (one row per channel and day).
     """
-    everywhere = Window.partitionBy()
-    channels = (sessions.groupBy("channel_name").agg(F.min("event_date").alias("lo"),
-                                                     F.max("event_date").alias("hi"))
-                .select("channel_name", F.min("lo").over(everywhere).alias("lo"),
-                        F.max("hi").over(everywhere).alias("hi")))
-    grid = channels.select("channel_name", F.explode(F.sequence("lo", "hi")).alias("date"))
+    lo, hi = sessions.agg(F.min("event_date"), F.max("event_date")).first()
+    if lo is None:
+        lo = hi = datetime.date(1970, 1, 1)
+    grid = sessions.select("channel_name").distinct().select(
+        "channel_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
     daily = sessions.groupBy(F.col("event_date").alias("date"), "channel_name").agg(
         F.count("*").alias("sessions"))
     g = (grid.join(daily, ["date", "channel_name"], "left")
