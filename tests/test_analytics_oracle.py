@@ -64,3 +64,10 @@ def test_quarantine_summary_sql(spark, duck):
 def test_vendor_model_gap_sql(spark, duck):
     assert_matches_sql(core.vendor_model_credit_gap(spark, sf_dir("0.01")), duck,
                        customers.VENDOR_MODEL_CREDIT_GAP_SQL, tol=1e-9)
+
+
+def test_report_reconciliation_holds(spark):
+    rows = {r["law"]: r for r in core.channel_report_reconciliation(spark, sf_dir("0.01")).collect()}
+    assert set(rows) == {"total_cost", "total_ihc", "total_ihc_revenue"}
+    assert all(r["holds"] for r in rows.values())
+    assert rows["total_ihc"]["expected"] > 0

@@ -145,3 +145,47 @@ def vendor_model_credit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("vendor_ihc") - F.col("model_ihc")).alias("ihc_gap"),
         F.try_divide(F.col("vendor_ihc"), F.sum("vendor_ihc").over(per_month)).alias("vendor_share"),
         F.try_divide(F.col("model_ihc"), F.sum("model_ihc").over(per_month)).alias("model_share"))
+
+
+RECONCILIATION_TOLERANCE = 1e-6
+
+
+def _law_values(df: DataFrame, side: str, values: dict[str, str]) -> DataFrame:
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(law).alias("law"), F.lit(side).alias("side"),
+                 F.col(col).cast("double").alias("value"))
+        for law, col in values.items()])).alias("x")).select("x.*")
+
+
+def channel_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The laws of the daily report checked against independently computed totals.
+
+    One row per law: total report cost equals the cost of all conformed
+    sessions, total credit equals the number of credited conversions, and
+    credited revenue equals the revenue of those conversions.  Every side is
+    a single aggregate; ``holds`` allows a relative tolerance of 1e-6.
+    """
+    c = Conformed(Tables(spark, data_dir))
+    pairs = store.stage(spark, journeys.journey_pairs(c.sessions, c.conversions).select(
+        "conv_id", "ihc", "revenue", "channel_name", "event_date"), "reconcile-pairs")
+    costed = reporting.attach_costs(c.sessions, c.t.session_costs)
+    report = reporting.channel_report(costed, pairs, with_kpis=False)
+    actual = report.agg(F.sum("cost").alias("c"), F.sum("ihc").alias("i"),
+                        F.sum("ihc_revenue").alias("r"))
+    credited = pairs.select("conv_id").distinct().join(c.conversions, "conv_id")
+    expected_conv = credited.agg(F.count("*").alias("n"), F.sum("revenue").alias("r"))
+    expected_cost = costed.agg(F.sum("cost").alias("c"))
+    long = (_law_values(actual, "actual", {"total_cost": "c", "total_ihc": "i",
+                                           "total_ihc_revenue": "r"})
+            .unionByName(_law_values(expected_cost, "expected", {"total_cost": "c"}))
+            .unionByName(_law_values(expected_conv, "expected",
+                                     {"total_ihc": "n", "total_ihc_revenue": "r"})))
+    per = long.groupBy("law").agg(
+        F.coalesce(F.max(F.when(F.col("side") == "expected", F.col("value"))), F.lit(0.0))
+        .alias("expected"),
+        F.coalesce(F.max(F.when(F.col("side") == "actual", F.col("value"))), F.lit(0.0))
+        .alias("actual"))
+    diff = F.col("actual") - F.col("expected")
+    return per.select("law", "expected", "actual", diff.alias("difference"),
+                      (F.abs(diff) <= RECONCILIATION_TOLERANCE
+                       * F.greatest(F.lit(1.0), F.abs("expected"))).alias("holds"))
