@@ -95,10 +95,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Dates and times in the landed tables are UTC; parse and print them as UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 class Tables:
-    """Lazy accessor for the landed tables of one folder."""
+    """Lazy accessor for the landed tables of one folder (pins the session to UTC)."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        pin_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
 
