@@ -33,3 +33,21 @@ def test_scan_prunes_columns(spark):
     plan = _plan(t.session_costs.join(t.session_sources.select("session_id"), "session_id"))
     read = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert any("struct<session_id:string>" in line for line in read)
+
+
+def test_range_bound_reaches_the_scan(spark):
+    from touchline.plans import core
+    plan = _plan(core.conversions_in_range(spark, sf_dir("0.01")))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("LessThanOrEqual(conv_date,2023-03-31)" in line for line in pushed)
+
+
+def test_credit_does_not_depend_on_partitioning(spark):
+    from conftest import assert_same_rows, rows_of_spark
+    from touchline.operators.journeys import phase_credits
+    t = Tables(spark, sf_dir("0.01"))
+    s = conform_sessions(t.session_sources).rows
+    c = conform_conversions(t.conversions).rows
+    base = rows_of_spark(phase_credits(s, c))
+    shuffled = rows_of_spark(phase_credits(s.repartition(3, "session_id"), c.repartition(5)))
+    assert_same_rows(base, shuffled, tol=1e-12)
