@@ -159,7 +159,7 @@ def clear_partitions(spark: SparkSession, path: str, part: str,
 
 def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str], part: str,
                 schema: T.StructType, winner: list[str] | None = None,
-                replace_keys: DataFrame | None = None) -> list:
+                replace_keys: DataFrame | None = None, parts_hint: list | None = None) -> list:
     """Merge rows into a table partitioned by ``part`` and keyed by ``key``.
 
     With ``winner`` (order columns) one row per key survives among stored and
@@ -168,6 +168,8 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     hold many rows).  Keys in ``replace_keys`` lose their stored rows even if
     ``new`` has none for them.  Only partitions holding a touched key are
     rewritten; the merge is staged first, so replaying it changes nothing.
+    ``parts_hint`` lists every partition that may hold stored rows of the
+    touched keys; when given, only those partitions are read.
     Returns the list of touched partition values (None on a first write).
     """
     cols = [f.name for f in schema.fields]
@@ -189,11 +191,12 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
         _replace_partitions(out, path, part, _source_bytes(spark, new))
         return None
     old = spark.read.schema(schema).parquet(path)
+    lookup = old if parts_hint is None else old.where(F.col(part).isin(list(parts_hint)))
     keys = new.select(*key)
     if replace_keys is not None:
         keys = keys.unionByName(replace_keys.select(*key))
     keys = keys.distinct()
-    old_hit = old.join(keys, key, "left_semi")
+    old_hit = lookup.join(keys, key, "left_semi")
     # Partition values are calendar days, a bounded list.
     touched = [r[0] for r in new.select(part).union(old_hit.select(part)).distinct().collect()]
     winners = resolve(old_hit.unionByName(new)) if winner else new
@@ -206,7 +209,8 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
 
 
 def upsert_attribution(spark: SparkSession, credit: DataFrame, tables: ResultTables,
-                       replace_conversions: DataFrame | None = None) -> list:
+                       replace_conversions: DataFrame | None = None,
+                       dates_hint: list | None = None) -> list:
     """Store credit rows, replacing every stored row of the conversions they contain.
 
     ``credit`` has conv_id, session_id, ihc and conv_date.  Rows of other
@@ -216,7 +220,8 @@ def upsert_attribution(spark: SparkSession, credit: DataFrame, tables: ResultTab
     longer have any credit.  Repeating the same write changes nothing.
     """
     return merge_keyed(spark, credit, tables.attribution, ["conv_id"], "conv_date",
-                       ATTRIBUTION_SCHEMA, replace_keys=replace_conversions)
+                       ATTRIBUTION_SCHEMA, replace_keys=replace_conversions,
+                       parts_hint=dates_hint)
 
 
 def upsert_channel_report(report: DataFrame, tables: ResultTables) -> None:
