@@ -238,12 +238,15 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
                                   keep=["doc_id"]), "sets")
     known = rows.where("doc_id is not null and n_shingles > 0")
 
-    # equal sets: the smallest id stands for all
-    equal = known.groupBy("n_shingles", "print1", "print2").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = (known.join(equal.where("copies > 1"), ["n_shingles", "print1", "print2"])
-              .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).where("a != b"))
-    copies = staged(copies, "copies")
+    # equal sets: the smallest id stands for all of them
+    equal = staged(known.groupBy("n_shingles", "print1", "print2").agg(
+        F.min("doc_id").alias("first_id")), "equal")
+    classes = known.join(equal, ["n_shingles", "print1", "print2"]).select("doc_id", "first_id").distinct()
+    classes = staged(classes, "classes")
+    of_doc = classes.groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.count("*").alias("n"))
+    # an id that repeats with another text ties the groups of both texts together
+    tied = (classes.join(of_doc.where("n > 1").select("doc_id"), "doc_id")
+            .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
     # one scheme per size band, by the number of different sets in it
     largest = rows.agg(F.max("n_shingles")).first()[0] or 0
@@ -270,7 +273,7 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
     near = connected_components(near)
 
     # compare the different sets of each candidate group exactly, in blocks of bounded size
-    near = near.join(copies, near.node == copies.a, "left_anti")
+    near = near.join(equal.select("first_id").distinct(), near.node == F.col("first_id"), "left_semi")
     members = near.join(known.groupBy("doc_id").agg(F.max("n_shingles").alias("n")),
                         near.node == F.col("doc_id")).select("doc_id", "component", "n")
     blocks = members.groupBy("component").agg(
@@ -279,12 +282,15 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
         "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).drop("n")
     members = staged(members, "members")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    compared = (docs.join(members, "doc_id").select("doc_id", "text", "component", "own", other)
+    # a merge join at every size: the members aren't bounded, and neither is their text
+    compared = (docs.join(members.hint("merge"), "doc_id").select("doc_id", "text", "component", "own", other)
                 .select("doc_id", "text", "component",
                         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                         (F.col("own") > F.col("other")).alias("second"),
                         (F.col("own") == F.col("other")).alias("inner")))
     links = compared.groupBy("component", "i", "j").applyInArrow(_compare(n, exact), "a long, b long")
-    found = connected_components(links.unionByName(copies))
-    return (rows.join(found, rows.doc_id == found.node, "left")
-            .select(rows.doc_id, "n_shingles", F.coalesce("component", rows.doc_id).alias("component_id")))
+    found = connected_components(links.unionByName(tied))
+    component = (of_doc.join(found, of_doc.first_id == found.node, "left")
+                 .select("doc_id", F.coalesce("component", "first_id").alias("component_id")))
+    return (rows.join(component, "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
