@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.llm import decontaminate, jaccard_join
+from touchline.llm import decontaminate, jaccard_join, suffix_tree
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a suffix tree, next to a unigram baseline."""
+    return suffix_tree.language_model_scores(_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     return decontaminate.contamination_report(
