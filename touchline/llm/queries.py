@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.llm import decontaminate, jaccard_join, suffix_tree
+from touchline.llm import decontaminate, jaccard_join, quality_rules, suffix_tree, url_filter, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +25,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_tree.language_model_scores(_table(spark, folder, "documents"))
 
 
+def rule_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document, and whether it and its host pass."""
+    return quality_rules.quality_verdicts(_table(spark, folder, "documents"))
+
+
+def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, payloads stored once, and read them back."""
+    return warc.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.page_verdicts(_table(spark, folder, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     return decontaminate.contamination_report(
