@@ -6,9 +6,13 @@ beside this module do the work and have the wider interfaces.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.llm import decontaminate, jaccard_join, quality_rules, suffix_tree, url_filter, warc
+from touchline.llm import (
+    decontaminate, jaccard_join, language_mixture, pieces, quality_rules, rule_classifier, suffix_tree,
+    toxicity, url_filter, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +48,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     return decontaminate.contamination_report(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by learned rules over its statistics."""
+    return rule_classifier.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document."""
+    return language_mixture.predicted_languages(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, by the model in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.with_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model, keep=["doc_id"])
