@@ -102,7 +102,7 @@ def rfm_segments(conversions: DataFrame, as_of: str = "2024-01-01") -> DataFrame
     """
     users = conversions.groupBy("user_id").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("conv_date")).alias("recency_days"),
-        F.count("*").alias("frequency"), F.sum("revenue").alias("monetary"))
+        F.count("*").alias("frequency"), F.round(F.sum("revenue"), 6).alias("monetary"))
     long = users.select(F.explode(F.array(
         F.struct(F.lit("r").alias("m"), F.col("recency_days").cast("double").alias("x")),
         F.struct(F.lit("f").alias("m"), F.col("frequency").cast("double").alias("x")),
@@ -230,7 +230,7 @@ def top_channels_per_user(channel_rev: DataFrame, k: int = 3) -> DataFrame:
     before the shuffle.
     """
     per = channel_rev.groupBy("user_id", "channel_name").agg(F.sum("ihc_conv").alias("credit"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("credit"), F.asc("channel_name"))
+    w = Window.partitionBy("user_id").orderBy(F.desc(F.round("credit", 9)), F.asc("channel_name"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "channel_name", "credit"))
 
@@ -343,7 +343,7 @@ FROM g"""
 TOP_CHANNELS_PER_USER_SQL = _VENDOR + """, per AS (
     SELECT user_id, channel_name, sum(ihc_conv) AS credit FROM chrev GROUP BY 1, 2
 ), r AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY credit DESC, channel_name) AS rank FROM per
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(credit, 9) DESC, channel_name) AS rank FROM per
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, channel_name, credit FROM r WHERE rank <= 3"""
 

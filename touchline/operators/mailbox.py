@@ -27,7 +27,8 @@ def keyword_search(messages: DataFrame, keywords: list[str],
     """
     if match not in ("any", "all") or not fields:
         raise ValueError("match must be 'any' or 'all' and fields must not be empty")
-    texts = [F.lower(F.coalesce(F.col(f), F.lit(""))) for f in fields]
+    # Lower-casing a whole text gives a capital sigma at a word's end another form.
+    texts = [F.lower(F.translate(F.coalesce(F.col(f), F.lit("")), "Σ", "σ")) for f in fields]
     found = [F.when(_any_contains(texts, lower_chars(k)), F.lit(k)) for k in keywords]
     matched = F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
     out = messages.select("message_id", "sender", "subject", "sent_at", matched.alias("matched"))

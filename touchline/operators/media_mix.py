@@ -17,6 +17,7 @@ candidates drawn from their prior are weighted by evidence.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from functools import reduce
 
@@ -363,7 +364,7 @@ def _draw_parameters(posteriors: DataFrame, draws: int, seed: int, prior: bool)
 
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
         sid = str(pdf["series_id"].iloc[0])
-        rng = np.random.default_rng([seed, int.from_bytes(sid.encode()[:8].ljust(8, b"\0"), "little")])
+        rng = np.random.default_rng([seed, *hashlib.sha256(sid.encode()).digest()])
         pdf = pdf.sort_values("cand").reset_index(drop=True)
         w = np.full(len(pdf), 1.0 / len(pdf)) if prior else pdf["weight"].to_numpy()
         idx = rng.choice(len(pdf), size=draws, p=w / w.sum())

@@ -71,7 +71,7 @@ def pack_chunks(payloads: DataFrame, max_journeys: int, max_sessions: int,
         F.explode(F.arrays_zip(F.col("items.conv_id").alias("conv_id"),
                                F.col("idx").alias("idx"))).alias("z")
     ).select(F.col("z.conv_id").alias("conv_id"),
-             (F.col("bucket") * F.lit(1 << 40) + F.col("block") * F.lit(1 << 16)
+             (F.col("bucket") * F.lit(1 << 40) + F.col("block") * F.lit(max_journeys)
               + F.col("z.idx")).alias("chunk_id"))
     small_out = small.join(assigned, "conv_id").select(
         "conv_id", "journey", "n_sessions", "oversize", "chunk_id")

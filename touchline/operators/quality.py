@@ -87,8 +87,10 @@ def _flag(value: str, w: Window, idx: F.Column) -> tuple[F.Column, F.Column]:
     mean = F.avg(value).over(w)
     sd = F.stddev_samp(value).over(w)
     diff = F.abs(F.col(value) - mean)
+    # The mean of equal values may be off by a rounding error, so compare with the value itself.
+    low, high = F.min(value).over(w), F.max(value).over(w)
     flag = (idx > STABILITY_WINDOW) & F.when(
-        sd == 0, diff > 0).otherwise(diff > STABILITY_SIGMAS * sd)
+        low == high, F.col(value) != low).otherwise(diff > STABILITY_SIGMAS * sd)
     return mean, F.coalesce(flag, F.lit(False))
 
 

@@ -42,7 +42,11 @@ def _write_quarantine(quarantine: DataFrame, path: str) -> None:
 def run_attribution(spark: SparkSession, session_sources: DataFrame,
                     session_costs: DataFrame, conversions: DataFrame, root: str,
                     start=None, end=None, export: bool = True) -> RunResult:
-    """Daily end-to-end run; returns the report of this run with CPO and ROAS."""
+    """Daily end-to-end run; returns the report of this run with CPO and ROAS.
+
+    With a date range, only its conversions are attributed and reported.  The
+    stored report keeps the credit of all others.
+    """
     tables = store.create_result_tables(spark, root)
     sessions = conform_sessions(session_sources)
     convs = conform_conversions(conversions)
@@ -54,19 +58,47 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     in_range = filter_date_range(conv_rows, "conv_date", start, end)
     pairs = store.stage(spark, journey_pairs(session_rows, in_range).select(*_PAIR_COLUMNS),
                         "journey-pairs")
-    store.upsert_attribution(spark, pairs, tables)
+    ranged = start is not None or end is not None
+    affected = _affected_dates(spark, tables, in_range, pairs, session_rows) if ranged else []
+    store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
 
     # One row per (channel, day): written once and used for the store, the
     # export and the returned result instead of re-reading every day partition.
     report = store.stage(spark, channel_report(attach_costs(session_rows, session_costs), pairs,
                                                with_kpis=False), "report")
-    store.upsert_channel_report(report, tables)
+    if ranged:
+        _rebuild_report(spark, tables, session_rows, session_costs, conv_rows, affected)
+    else:
+        store.upsert_channel_report(report, tables)
     result = add_report_kpis(report)
     if export:
         store.export_report_csv(result, tables.export)
     return RunResult(result, tables)
 
 
+def _affected_dates(spark: SparkSession, tables: store.ResultTables, in_range: DataFrame,
+                    pairs: DataFrame, sessions: DataFrame) -> list:
+    """Session dates whose report changes when the range's conversions get new credit."""
+    old = store.read_attribution(spark, tables).join(
+        in_range.select("conv_id"), "conv_id", "left_semi")
+    old_dates = old.join(sessions.select("session_id", "event_date"), "session_id")
+    # Session dates are calendar days, a bounded list.
+    return [r[0] for r in old_dates.select("event_date")
+            .union(pairs.select("event_date")).distinct().collect()]
+
+
+def _rebuild_report(spark: SparkSession, tables: store.ResultTables, sessions: DataFrame,
+                    session_costs: DataFrame, convs: DataFrame, dates: list) -> DataFrame:
+    """Report of the whole stored credit; its rows of the given dates replace the stored ones."""
+    credit = credit_with_session_and_revenue(
+        store.read_attribution(spark, tables), sessions, convs)
+    report = store.stage(
+        spark, channel_report(attach_costs(sessions, session_costs), credit, with_kpis=False),
+        "report")
+    store.upsert_channel_report(report.where(F.col("date").isin(dates)), tables)
+    return report
+
+
 def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
                             session_costs: DataFrame, conversions: DataFrame,
                             root: str, start, end) -> RunResult:
@@ -83,20 +115,9 @@ def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
     pairs = store.stage(spark, journey_pairs(sessions, in_range).select(*_PAIR_COLUMNS),
                         "journey-pairs")
 
-    old = store.read_attribution(spark, tables).join(
-        in_range.select("conv_id"), "conv_id", "left_semi")
-    old_dates = old.join(sessions.select("session_id", "event_date"), "session_id")
-    # Session dates are calendar days, a bounded list.
-    affected = [r[0] for r in old_dates.select("event_date")
-                .union(pairs.select("event_date")).distinct().collect()]
-
-    store.upsert_attribution(spark, pairs, tables)
-    credit = credit_with_session_and_revenue(
-        store.read_attribution(spark, tables), sessions, convs)
-    report = store.stage(
-        spark, channel_report(attach_costs(sessions, session_costs), credit, with_kpis=False),
-        "report")
-    store.upsert_channel_report(report.where(F.col("date").isin(affected)), tables)
+    affected = _affected_dates(spark, tables, in_range, pairs, sessions)
+    store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
+    report = _rebuild_report(spark, tables, sessions, session_costs, convs, affected)
     return RunResult(add_report_kpis(report), tables)
 
 

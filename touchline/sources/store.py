@@ -89,16 +89,6 @@ def read_channel_reporting(spark: SparkSession, tables: ResultTables) -> DataFra
             .select("channel_name", "date", "cost", "ihc", "ihc_revenue"))
 
 
-def _source_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Bytes of the files a staged DataFrame reads (0 when unknown)."""
-    try:
-        folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
-    except Exception:
-        return 0
-    roots = {f for f in folders if not any(f != g and f.startswith(g + "/") for g in folders)}
-    return sum(stored_bytes(spark, f) for f in roots)
-
-
 def _is_staged(df: DataFrame) -> bool:
     """True when the plan only reads files and projects columns (re-reading is cheap)."""
     plan = df._jdf.queryExecution().optimizedPlan()
@@ -117,29 +107,13 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when missing)."""
-    fs, p = _fs_path(spark, path)
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def _replace_partitions(df: DataFrame, path: str, part: str, size_bytes: int = 0,
-                        values: int = 366) -> None:
+def _replace_partitions(df: DataFrame, path: str, part: str) -> None:
     """Dynamic overwrite of the partitions present in ``df``.
 
-    Rows are hash-distributed by partition value and a salt, so each value
-    is written by ``spread`` tasks: one for small data (a few files per day
-    instead of one per task), more when the data is large, sized so a
-    file holds about TARGET_FILE_BYTES.
+    Rows of a partition value are brought together, so a day gets a few files
+    instead of one per task; adaptive execution splits values that are large.
     """
-    spark = df.sparkSession
-    spread = max(1, min(256, -(-size_bytes // (max(values, 1) * TARGET_FILE_BYTES))))
-    tasks = max(spark.sparkContext.defaultParallelism, 1) * spread
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition(tasks, F.col(part), salt).write.mode("overwrite")
+    (df.hint("rebalance", part).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
 
@@ -188,7 +162,7 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
             return df
     if not has_rows(spark, path, schema):
         out = resolve(new)
-        _replace_partitions(out, path, part, _source_bytes(spark, new))
+        _replace_partitions(out, path, part)
         return None
     old = spark.read.schema(schema).parquet(path)
     lookup = old if parts_hint is None else old.where(F.col(part).isin(list(parts_hint)))
@@ -202,7 +176,7 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     winners = resolve(old_hit.unionByName(new)) if winner else new
     kept = old.where(F.col(part).isin(touched)).join(keys, key, "left_anti")
     merged = stage(spark, kept.unionByName(winners), "merge-merged")
-    _replace_partitions(merged, path, part, _source_bytes(spark, merged), len(touched))
+    _replace_partitions(merged, path, part)
     present = {r[0] for r in merged.select(part).distinct().collect()}
     clear_partitions(spark, path, part, schema, [v for v in touched if v not in present])
     return touched

@@ -70,29 +70,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _file_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read one landed table with its declared schema.
 
-    A table landed as a few large unsplittable files scans in fewer tasks
-    than the cluster has cores; its rows are then spread round-robin before
-    any per-row work.  Tables landed as many files are read as they are.
+    ``tasks`` deals the rows to so many tasks before any per-row work; it
+    helps with tables landed as a few files that Spark can't split.
     """
-    path = table_path(data_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _file_bytes(spark, path) >= SPREAD_MIN_BYTES:
-        df = df.repartition(cores)
-    return df
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df.repartition(tasks) if tasks else df
 
 
 def pin_utc(spark: SparkSession) -> None:
