@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from touchline.llm import text as tx
 from touchline.session import ship_code
 
+#: Bytes of text segmented at once; each byte takes part in several candidate pieces.
+CHUNK_BYTES = 2 << 20
 _SPACE, _LINE = 0x20, 0x0A
 _MARK = "▁"
 
@@ -260,7 +262,7 @@ def with_pieces(docs: DataFrame, model_path: str, text_column: str = "text",
         return [ids, pc.list_value_length(ids).cast(pa.int64()), whole]
 
     return tx.with_columns(docs, run, "piece_ids array<int>, n_pieces long, round_trip boolean",
-                           text_column, keep)
+                           text_column, keep, CHUNK_BYTES)
 
 
 def decoded(encoded: DataFrame, model_path: str, ids_column: str = "piece_ids") -> DataFrame:

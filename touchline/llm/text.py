@@ -147,12 +147,12 @@ def chunked(batches: Iterable[pa.RecordBatch], text_column: str = "text",
 
 
 def with_columns(docs, compute, columns: str, text_column: str = "text",
-                 keep: list[str] | None = None):
+                 keep: list[str] | None = None, limit: int = CHUNK_BYTES):
     """Append columns that `compute` derives from each chunk of rows.
 
     `compute(batch)` returns one Arrow array per column of the DDL string
     `columns`.  New columns replace columns of the same name.  `keep` names the
-    columns to carry through; by default all.
+    columns to carry through; by default all.  `limit` is the text per chunk.
     """
     from pyspark.sql.types import StructType
 
@@ -164,7 +164,7 @@ def with_columns(docs, compute, columns: str, text_column: str = "text",
     kept = [f.name for f in old]
 
     def run(batches):
-        for batch in chunked(batches, text_column):
+        for batch in chunked(batches, text_column, limit):
             made = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in kept] + list(made), names=kept + names)
