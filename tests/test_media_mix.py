@@ -93,5 +93,22 @@ def test_predictive_and_backtest_shapes(spark):
     cov = fitted.agg(F.avg(F.col("covered").cast("double"))).first()[0]
     assert cov > 0.7
     assert prior.agg(F.avg("width")).first()[0] > fitted.agg(F.avg("width")).first()[0]
-    bt = mm.backtest(mm.design(weekly), [52, 78], 8).collect()
+    bt = mm.backtest(weekly, [52, 78], 8, 8, 3).collect()
     assert len(bt) == 2 and all(r["mape"] < 0.05 for r in bt)
+
+
+def test_backtest_refits_the_seasonal_model(spark):
+    weekly = mm.weekly_series(_planted(spark)).withColumn(
+        "revenue", F.expr("revenue + 15000 * sin(2 * pi() * datediff(week, date'2021-01-03') / 365.25)"))
+    assert mm.backtest(weekly, [78], 8, 8, 3).first()["mape"] < 0.03
+
+
+def test_prior_intervals_ignore_revenue(spark):
+    weekly = mm.weekly_series(_planted(spark))
+
+    def prior(series):
+        post = mm.candidate_posteriors(series, 8, 3)
+        found = mm.predictive_intervals(series, post, 50, prior=True, candidates=8, cand_seed=3)
+        return found.orderBy("week").select("lower", "median", "upper").toPandas().to_numpy()
+
+    np.testing.assert_allclose(prior(weekly), prior(weekly.withColumn("revenue", F.expr("9 * revenue + 7"))))

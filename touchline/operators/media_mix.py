@@ -236,19 +236,29 @@ def candidate_design(weekly: DataFrame, candidates: int, seed: int,
 
 
 POSTERIOR_SCHEMA = ("series_id string, cand int, log_evidence double, weight double, "
-                    "a_n double, b_n double, a0 double, b0 double, ybar double, "
+                    "a_n double, b_n double, a0 double, b0 double, "
+                    "level double, level_var double, prior_level double, "
                     "xbar array<double>, mean array<double>, cov array<double>, "
                     "prior_scale array<double>, decays array<double>, n double")
 
+# Priors in units of a series' mean weekly spend, so that they never depend on revenue.
+PRIOR_NOISE = 0.25         # noise sd
+PRIOR_LEVEL = 5.0          # revenue of an average week ...
+PRIOR_LEVEL_SPREAD = 20.0  # ... and its sd, in noise sds
 
-def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float) -> pd.DataFrame:
+
+def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float,
+                    spend: float) -> pd.DataFrame:
     """Closed-form NIG posterior and evidence for each candidate of one series.
 
-    Features are centred, so the intercept has a flat prior and drops out of
-    the evidence; effects get a Zellner-style prior N(0, sigma² g diag(Sxx)⁻¹)
-    and the noise variance IG(a0, b0) with prior mean equal to var(y).
+    Features are centred, which keeps the level (revenue of an average week)
+    apart from the effects.  Effects get a Zellner-style prior
+    N(0, sigma² g diag(Sxx)⁻¹); the level and the noise variance IG(a0, b0)
+    have priors in units of ``spend``.
     """
     rows = []
+    b0 = (PRIOR_NOISE * spend) ** 2 * (a0 - 1)
+    prior_level, prior_var = PRIOR_LEVEL * spend, PRIOR_LEVEL_SPREAD ** 2
     for _, row in pdf.iterrows():
         xx, xy, sx, sy, syy, n = _unpack(row, p)
         xbar, ybar = sx / n, sy / n
@@ -260,21 +270,24 @@ def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float) -> pd.
         lam_n = sxx + lam0
         cov_n = np.linalg.pinv(lam_n)
         mu_n = cov_n @ sxy
-        b0 = max(syy_c / max(n - 1, 1.0), 1e-12) * (a0 - 1)
-        a_n = a0 + (n - 1) / 2
-        b_n = b0 + 0.5 * max(syy_c - mu_n @ lam_n @ mu_n, 1e-12)
+        level_var = 1 / (n + 1 / prior_var)
+        level = level_var * (n * ybar + prior_level / prior_var)
+        surprise = (ybar - prior_level) ** 2 / (prior_var + 1 / n)
+        a_n = a0 + n / 2
+        b_n = b0 + 0.5 * (max(syy_c - mu_n @ lam_n @ mu_n, 1e-12) + surprise)
         _, logdet0 = np.linalg.slogdet(lam0)
         _, logdet_n = np.linalg.slogdet(lam_n)
-        log_ev = (-(n - 1) / 2 * math.log(2 * math.pi) + 0.5 * logdet0 - 0.5 * logdet_n
+        log_ev = (-n / 2 * math.log(2 * math.pi) + 0.5 * logdet0 - 0.5 * logdet_n
+                  + 0.5 * math.log(level_var / prior_var)
                   + a0 * math.log(b0) - a_n * math.log(b_n)
                   + math.lgamma(a_n) - math.lgamma(a0))
         decays = [float(row[f"decay_{c}"]) for c in CHANNELS]
         rows.append([row["series_id"], int(row["cand"]), log_ev, 0.0, a_n, b_n, a0, b0,
-                     float(ybar), xbar.tolist(), mu_n.tolist(), cov_n.ravel().tolist(),
-                     np.sqrt(g_prior / scale).tolist(), decays, n])
+                     level, level_var, prior_level, xbar.tolist(), mu_n.tolist(),
+                     cov_n.ravel().tolist(), np.sqrt(g_prior / scale).tolist(), decays, n])
     out = pd.DataFrame(rows, columns=["series_id", "cand", "log_evidence", "weight", "a_n", "b_n",
-                                      "a0", "b0", "ybar", "xbar", "mean", "cov", "prior_scale",
-                                      "decays", "n"])
+                                      "a0", "b0", "level", "level_var", "prior_level", "xbar",
+                                      "mean", "cov", "prior_scale", "decays", "n"])
     if len(out):
         le = out["log_evidence"].to_numpy()
         w = np.exp(le - le.max())
@@ -285,9 +298,12 @@ def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float) -> pd.
 def candidate_posteriors(weekly: DataFrame, candidates: int = 64, seed: int = 11,
                          g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
     """Posterior of effects and noise per (series, decay candidate), weighted by evidence."""
-    ship_code(weekly.sparkSession)
-    cd = candidate_design(weekly, candidates, seed).where(
-        F.col("observed") & F.col("revenue").isNotNull())
+    return _fit_candidates(candidate_design(weekly, candidates, seed), g_prior, a0)
+
+
+def _fit_candidates(cd: DataFrame, g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
+    ship_code(cd.sparkSession)
+    cd = cd.where(F.col("observed") & F.col("revenue").isNotNull())
     g = _gram(cd, ["series_id", "cand"], BAYES_FEATURES, "revenue")
     decay_cols = [F.first(f"decay_{c}").alias(f"decay_{c}") for c in CHANNELS]
     decays = cd.groupBy("series_id", "cand").agg(*decay_cols)
@@ -296,7 +312,9 @@ def candidate_posteriors(weekly: DataFrame, candidates: int = 64, seed: int = 11
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         gp = g_prior if g_prior is not None else float(pdf["n"].max())
-        return _nig_posteriors(pdf, p, gp, a0)
+        # carried-over spend of all channels in a mean week, one value for all candidates
+        spend = sum(pdf[f"s_{BAYES_FEATURES.index(f'adstock_{c}')}"] for c in CHANNELS) / pdf["n"]
+        return _nig_posteriors(pdf, p, gp, a0, max(float(spend.mean()), 1.0))
 
     return g.groupBy("series_id").applyInPandas(fit, POSTERIOR_SCHEMA)
 
@@ -352,15 +370,15 @@ def _normal(seed: int, *cols: F.Column) -> F.Column:
 
 
 def _draw_parameters(posteriors: DataFrame, draws: int, seed: int, prior: bool) -> DataFrame:
-    """Seeded draws per series of (decay candidate, effects, noise sd).
+    """Seeded draws per series of (decay candidate, level, effects, noise sd).
 
     Posterior draws pick a candidate by evidence weight, then sigma² from its
-    inverse gamma and the effects from the conditional normal.  Prior draws
-    pick candidates uniformly and use the prior of the same model.
+    inverse gamma and level and effects from their conditional normals.  Prior
+    draws pick candidates uniformly and use the prior of the same model.
     """
     ship_code(posteriors.sparkSession)
     p = len(BAYES_FEATURES)
-    schema = "series_id string, draw int, cand int, beta array<double>, sigma double"
+    schema = "series_id string, draw int, cand int, level double, beta array<double>, sigma double"
 
     def sample(pdf: pd.DataFrame) -> pd.DataFrame:
         sid = str(pdf["series_id"].iloc[0])
@@ -372,36 +390,43 @@ def _draw_parameters(posteriors: DataFrame, draws: int, seed: int, prior: bool)
         for d, k in enumerate(idx):
             r = pdf.iloc[k]
             if prior:
-                sigma2 = float(r["b0"]) / rng.gamma(float(r["a0"]), 1.0)
-                beta = rng.normal(0.0, 1.0, p) * np.asarray(r["prior_scale"]) * math.sqrt(sigma2)
+                sigma = math.sqrt(float(r["b0"]) / rng.gamma(float(r["a0"]), 1.0))
+                beta = rng.normal(0.0, 1.0, p) * np.asarray(r["prior_scale"]) * sigma
+                level = rng.normal(r["prior_level"], PRIOR_LEVEL_SPREAD * sigma)
             else:
-                sigma2 = float(r["b_n"]) / rng.gamma(float(r["a_n"]), 1.0)
-                cov = np.asarray(r["cov"]).reshape(p, p) * sigma2
+                sigma = math.sqrt(float(r["b_n"]) / rng.gamma(float(r["a_n"]), 1.0))
+                cov = np.asarray(r["cov"]).reshape(p, p) * sigma ** 2
                 beta = rng.multivariate_normal(np.asarray(r["mean"]), cov, method="eigh")
-            rows.append([sid, d, int(r["cand"]), beta.tolist(), math.sqrt(sigma2)])
-        return pd.DataFrame(rows, columns=["series_id", "draw", "cand", "beta", "sigma"])
+                level = rng.normal(r["level"], math.sqrt(r["level_var"]) * sigma)
+            rows.append([sid, d, int(r["cand"]), float(level), beta.tolist(), sigma])
+        return pd.DataFrame(rows, columns=["series_id", "draw", "cand", "level", "beta", "sigma"])
 
     return posteriors.groupBy("series_id").applyInPandas(sample, schema)
 
 
+def _expected_revenue(effects: str) -> F.Column:
+    """level + (x - xbar)·effects of a design row."""
+    feats = F.array(*[F.col(f).cast("double") for f in BAYES_FEATURES])
+    return F.aggregate(F.arrays_zip(feats.alias("x"), F.col(effects).alias("b"),
+                                    F.col("xbar").alias("m")),
+                       F.col("level"), lambda acc, z: acc + (z["x"] - z["m"]) * z["b"])
+
+
 def predictive_intervals(weekly: DataFrame, posteriors: DataFrame, draws: int = 200,
                          seed: int = 23, prior: bool = False, candidates: int = 64,
                          cand_seed: int = 11, level: float = 0.9) -> DataFrame:
     """Weekly revenue intervals from prior or posterior draws, per (series, week).
 
-    A draw predicts ybar + (x - xbar)·beta + sigma·z for every week of its
+    A draw predicts level + (x - xbar)·beta + sigma·z for every week of its
     decay candidate; draws meet the design by a join on (series, candidate),
-    so weeks are never collected per series.
+    so weeks are never collected per series.  Prior intervals follow from
+    spend and calendar alone, whatever revenue was observed.
     """
     params = _draw_parameters(posteriors, draws, seed, prior)
-    centre = posteriors.select("series_id", "cand", "ybar", "xbar")
+    centre = posteriors.select("series_id", "cand", "xbar")
     cd = candidate_design(weekly, candidates, cand_seed)
-    feats = F.array(*[F.col(f).cast("double") for f in BAYES_FEATURES])
     j = cd.join(params, ["series_id", "cand"]).join(centre, ["series_id", "cand"])
-    lin = F.aggregate(F.arrays_zip(feats.alias("x"), F.col("beta").alias("b"),
-                                   F.col("xbar").alias("m")),
-                      F.lit(0.0), lambda acc, z: acc + (z["x"] - z["m"]) * z["b"])
-    pred = F.col("ybar") + lin + F.col("sigma") * _normal(
+    pred = _expected_revenue("beta") + F.col("sigma") * _normal(
         seed, F.col("series_id"), F.col("week"), F.col("draw"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     q = F.percentile_approx(pred, [lo, 0.5, hi], 1000)
@@ -417,27 +442,29 @@ def predictive_intervals(weekly: DataFrame, posteriors: DataFrame, draws: int =
 
 # ---------------------------------------------------------------- backtest
 
-def backtest(design_df: DataFrame, cutoffs: list[int], horizon: int = 8,
-             features: list[str] = OLS_FEATURES) -> DataFrame:
-    """Refit OLS on weeks t <= cutoff and score the next ``horizon`` weeks per series.
+def backtest(weekly: DataFrame, cutoffs: list[int], horizon: int = 8,
+             candidates: int = 64, seed: int = 11) -> DataFrame:
+    """Refit the Bayesian model on weeks t <= cutoff and score the next ``horizon`` weeks.
 
-    Each cutoff becomes its own copy of the design rows (explode over the
-    cutoff list), so all refits run as one grouped job keyed by
-    (series, cutoff).
+    A forecast is the posterior mean over all decay candidates, weighted by
+    their evidence up to the cutoff.  Each cutoff becomes its own copy of the
+    design rows (explode over the cutoff list), so all refits run as one
+    grouped job keyed by (series, cutoff).
     """
-    d = design_df.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs])))
-    train = d.where(F.col("t") <= F.col("cutoff")).withColumn(
-        "series_key", F.concat_ws("#", "series_id", F.col("cutoff").cast("string")))
-    coefs = ols_coefficients(train.drop("series_id").withColumnRenamed("series_key", "series_id"),
-                             features)
-    test = d.where((F.col("t") > F.col("cutoff")) & (F.col("t") <= F.col("cutoff") + horizon)
-                   & F.col("observed") & F.col("revenue").isNotNull()).withColumn(
-        "series_key", F.concat_ws("#", "series_id", F.col("cutoff").cast("string")))
-    j = test.join(coefs.withColumnRenamed("series_id", "series_key"), "series_key")
-    pred = reduce(lambda a, b: a + b, [F.col(f"b_{f}") * F.col(f) for f in features],
-                  F.col("intercept"))
-    err = F.col("revenue") - pred
-    return j.groupBy("series_id", "cutoff").agg(
+    d = candidate_design(weekly, candidates, seed).where(
+        F.col("observed") & F.col("revenue").isNotNull())
+    d = d.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs]))).withColumn(
+        "refit", F.concat_ws("#", F.col("cutoff").cast("string"), "series_id"))
+    train = d.where(F.col("t") <= F.col("cutoff")).drop("series_id").withColumnRenamed(
+        "refit", "series_id")
+    fits = _fit_candidates(train).select(F.col("series_id").alias("refit"), "cand", "weight",
+                                         "level", "xbar", "mean")
+    test = d.where((F.col("t") > F.col("cutoff")) & (F.col("t") <= F.col("cutoff") + horizon))
+    weeks = test.join(fits, ["refit", "cand"]).groupBy("series_id", "cutoff", "week").agg(
+        F.sum(F.col("weight") * _expected_revenue("mean")).alias("forecast"),
+        F.first("revenue").alias("revenue"))
+    err = F.col("revenue") - F.col("forecast")
+    return weeks.groupBy("series_id", "cutoff").agg(
         F.count("*").alias("weeks"),
         F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
         F.avg(F.when(F.col("revenue") > 0, F.abs(err) / F.col("revenue"))).alias("mape"))

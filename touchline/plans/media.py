@@ -87,8 +87,8 @@ def posterior_predictive_intervals(spark: SparkSession, data_dir: str) -> DataFr
 def media_mix_backtest(spark: SparkSession, data_dir: str,
                        cutoffs: tuple[int, ...] = (52, 65, 78, 91), horizon: int = 8) -> DataFrame:
     """Forecast error of refits up to each cutoff week on the following weeks."""
-    d = store.stage(spark, mm.design(_weekly(spark, data_dir)), "design")
-    return mm.backtest(d, list(cutoffs), horizon)
+    weekly = store.stage(spark, _weekly(spark, data_dir), "weekly")
+    return mm.backtest(weekly, list(cutoffs), horizon, CANDIDATES, CANDIDATE_SEED)
 
 
 def media_mix_modelling_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def media_mix_modelling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = mm.posterior_summary(post)
     intervals = mm.predictive_intervals(weekly, post, DRAWS, prior=False,
                                         candidates=CANDIDATES, cand_seed=CANDIDATE_SEED)
-    bt = mm.backtest(d, [52, 65, 78, 91], 8)
+    bt = mm.backtest(weekly, [52, 65, 78, 91], 8, CANDIDATES, CANDIDATE_SEED)
     for name, df in (("contributions", contrib), ("roi", roi), ("posterior", summary),
                      ("intervals", intervals), ("backtest", bt)):
         df.write.mode("overwrite").parquet(f"{root}/{name}")
