@@ -59,7 +59,13 @@ def test_sqlite_archives_and_report(spark):
         fh.write(buf.getvalue())
     with open(f"{root}/bad.zip", "wb") as fh:
         fh.write(b"nope")
+    # deliberately corrupted for the test: the list of members is whole, one member's bytes are not
+    damaged = bytearray(buf.getvalue())
+    damaged[200:220] = b"x" * 20
+    with open(f"{root}/damaged.zip", "wb") as fh:
+        fh.write(damaged)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.DoubleType())])
     rows, report = files.read_sqlite_archives(spark, root, "t", schema)
     assert sorted(tuple(r) for r in rows.collect()) == [("a", 1.5), ("b", None)]
-    assert [r["problem"] for r in report.collect()] == ["not a zip archive"]
+    assert sorted((r["path"].rsplit("/", 1)[1], r["problem"]) for r in report.collect()) == [
+        ("bad.zip", "not a zip archive"), ("damaged.zip", "not a zip archive")]

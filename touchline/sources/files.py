@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import sqlite3
 import zipfile
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -42,17 +43,31 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
+#: Rows of an archived table decoded at once.
+CHUNK_ROWS = 20_000
+
+
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
+def _open_archive(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or None when it is no zip file or any member of it is damaged."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return None if archive.testzip() else archive
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
+        return None
+
+
 def read_zipped_csv(spark: SparkSession, path: str, id_column: str, label_column: str,
                     id_type: str = "bigint") -> DataFrame:
     """Every data line of every CSV member of the zip archives under ``path``.
 
     Output: the id, the label and ``features`` holding the remaining columns
     in file order as doubles (an empty field gives a null element).  Members
-    that are not ``.csv`` are skipped.
+    that are not ``.csv`` or have no header are skipped, and so are damaged
+    archives.
     """
     ship_code(spark)
     out_schema = T.StructType([
@@ -66,31 +81,33 @@ def read_zipped_csv(spark: SparkSession, path: str, id_column: str, label_column
         pa.field("features", pa.list_(pa.float64())),
     ])
 
+    def typed(frame: pd.DataFrame) -> pa.RecordBatch:
+        feats = [c for c in frame.columns if c not in (id_column, label_column)]
+        text = frame[feats].to_numpy(dtype=object)
+        empty = text == ""
+        values = np.where(empty, "nan", text).astype(np.float64)
+        flat = pa.array(values.ravel(), mask=empty.ravel())
+        offsets = pa.array(np.arange(0, values.size + 1, len(feats), dtype=np.int32))
+        ids = frame[id_column].replace("", None)
+        ids = pa.array(pd.to_numeric(ids).astype("Int64")) if id_type == "bigint" \
+            else pa.array(ids)
+        labels = pa.array(frame[label_column].replace("", None))
+        return pa.RecordBatch.from_arrays(
+            [ids, labels, pa.ListArray.from_arrays(offsets, flat)], schema=arrow_schema)
+
     def decode(batches):
         for batch in batches:
             for content in batch.column("content").to_pylist():
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
-                    continue
-                for name in archive.namelist():
+                archive = _open_archive(content)
+                for name in archive.namelist() if archive else []:
                     if not name.lower().endswith(".csv"):
                         continue
-                    frame = pd.read_csv(archive.open(name), dtype=str, keep_default_na=False)
-                    if frame.empty:
+                    try:
+                        frames = pd.read_csv(archive.open(name), dtype=str, keep_default_na=False,
+                                             chunksize=CHUNK_ROWS)
+                    except pd.errors.EmptyDataError:
                         continue
-                    feats = [c for c in frame.columns if c not in (id_column, label_column)]
-                    text = frame[feats].to_numpy(dtype=object)
-                    empty = text == ""
-                    values = np.where(empty, "nan", text).astype(np.float64)
-                    flat = pa.array(values.ravel(), mask=empty.ravel())
-                    offsets = pa.array(np.arange(0, values.size + 1, len(feats), dtype=np.int32))
-                    ids = frame[id_column].replace("", None)
-                    ids = pa.array(pd.to_numeric(ids).astype("Int64")) if id_type == "bigint" \
-                        else pa.array(ids)
-                    labels = pa.array(frame[label_column].replace("", None))
-                    yield pa.RecordBatch.from_arrays(
-                        [ids, labels, pa.ListArray.from_arrays(offsets, flat)], schema=arrow_schema)
+                    yield from (typed(f) for f in frames if not f.empty)
 
     return _archives(spark, path).mapInArrow(decode, out_schema)
 
@@ -105,8 +122,9 @@ def read_sqlite_archives(spark: SparkSession, path: str, table: str,
 
     Each archive is opened in a task; its database members are loaded into
     an in-memory SQLite connection (no temporary files).  Archives that are
-    not valid zip files or hold no such table contribute no rows and get a
-    line in the report.  Returns (rows typed by ``schema``, report).
+    not valid zip files, have a damaged member or hold no such table
+    contribute no rows and get a line in the report.  Returns (rows typed by
+    ``schema``, report).
     """
     ship_code(spark)
     cols = [f.name for f in schema.fields]
@@ -124,13 +142,18 @@ def read_sqlite_archives(spark: SparkSession, path: str, table: str,
         data.update({c: [None] for c in cols})
         return pa.RecordBatch.from_pydict(data, schema=arrow_out)
 
+    def typed(p, rows):
+        payload = {"_kind": ["row"] * len(rows), "_path": [p] * len(rows),
+                   "_problem": [None] * len(rows)}
+        payload.update({c: list(v) for c, v in zip(cols, zip(*rows))})
+        return pa.RecordBatch.from_pydict(payload, schema=arrow_out)
+
     def decode(batches):
         for batch in batches:
             for p, content in zip(batch.column("path").to_pylist(),
                                   batch.column("content").to_pylist()):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
+                archive = _open_archive(content)
+                if archive is None:
                     yield report(p, "not a zip archive")
                     continue
                 found = False
@@ -141,17 +164,16 @@ def read_sqlite_archives(spark: SparkSession, path: str, table: str,
                     con = sqlite3.connect(":memory:")
                     try:
                         con.deserialize(data)
-                        rows = con.execute(select).fetchall()
+                        found_rows = con.execute(select)
+                        # all or nothing: a broken page may only show up at the end
+                        decoded = [typed(p, rows) for rows in
+                                   iter(lambda: found_rows.fetchmany(CHUNK_ROWS), [])]
                     except sqlite3.Error:
                         continue
                     finally:
                         con.close()
                     found = True
-                    columns = list(zip(*rows)) if rows else [[] for _ in cols]
-                    payload = {"_kind": ["row"] * len(rows), "_path": [p] * len(rows),
-                               "_problem": [None] * len(rows)}
-                    payload.update({c: list(v) for c, v in zip(cols, columns)})
-                    yield pa.RecordBatch.from_pydict(payload, schema=arrow_out)
+                    yield from decoded
                 if not found:
                     yield report(p, f"no table {table}")
 
