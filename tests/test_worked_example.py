@@ -47,6 +47,20 @@ def test_credit(example):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_weighted_holder_credit(spark, example):
+    s, _, c = example
+    schema = "channel_name string, weight double"
+    plain = {(r["conv_id"], r["session_id"]): r["ihc"] for r in journey_pairs(s, c).collect()}
+    equal = spark.createDataFrame([(x, 0.3) for x in ("display", "email", "paid search")], schema)
+    same = {(r["conv_id"], r["session_id"]): r["ihc"] for r in journey_pairs(s, c, weights=equal).collect()}
+    assert same == pytest.approx(plain)
+    # "paid search" isn't named, so it weighs 0.5 against 0.25
+    few = spark.createDataFrame([("email", 0.25)], schema)
+    got = {(r["conv_id"], r["session_id"]): r["holder"] for r in journey_pairs(s, c, weights=few).collect()}
+    assert got == pytest.approx({("c1", "s1"): 0, ("c1", "s2"): 1,
+                                 ("c2", "s1"): 0, ("c2", "s2"): 1 / 3, ("c2", "s3"): 2 / 3})
+
+
 def test_report(example):
     s, costs, c = example
     rows = {r["channel_name"]: r for r in

@@ -45,7 +45,11 @@ CREDIT_COLUMNS = ["conv_id", "session_id", "initializer", "holder", "closer", "i
 
 _SESSION_CARRY = ["channel_name", "event_date", "campaign_id", "campaign_name",
                   "market", "device", "holder_engagement", "closer_engagement",
-                  "impression_interaction"]
+                  "impression_interaction", "holder_weight"]
+
+#: Weight of a channel that the given weights don't name: what a rate of
+#: (converted + 1) / (exposed + 2) gives without any journey.
+UNSEEN_WEIGHT = 0.5
 
 
 def _touch_key(ts: str, sid: str) -> F.Column:
@@ -60,9 +64,13 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
     sessions), ``c_upto`` (conversions at or before it), ``user_conversions``
     and ``engagement_phase`` (return when the user bought strictly earlier).  Conversion rows (kind 0) get ``journey_length``,
     ``conv_rank``, ``holders`` and the (ts, id) keys of the last closer
-    candidate, last non-impression touch and last touch before them.
+    candidate, last non-impression touch and last touch before them.  If
+    sessions carry a ``holder_weight``, its running sums over all touches
+    (``w_upto``) and over holder touches (``hw_upto``) are added.
     """
     s_cols = sessions.columns
+    weight = F.col("holder_weight")
+    weights = {"w": weight, "hw": F.col("h") * weight} if "holder_weight" in s_cols else {}
     sess = sessions.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("session_ts").alias("ts"), F.lit(1).alias("kind"),
         F.col("session_id").alias("eid"),
@@ -90,7 +98,8 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.max(F.when(F.col("cl") == 1, key)).alias("b_cl"),
         F.max(F.when(F.col("ni") == 1, key)).alias("b_ni"),
         F.max(F.when(is_s, key)).alias("b_any"),
-        F.min(F.when(~is_s, F.col("ts"))).alias("b_first_conv"))
+        F.min(F.when(~is_s, F.col("ts"))).alias("b_first_conv"),
+        *[F.sum(x).alias(f"b_{k}") for k, x in weights.items()])
     before = (Window.partitionBy("user_id").orderBy("seg")
               .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy("user_id")
@@ -103,7 +112,8 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.max("b_ni").over(before).alias("o_ni"),
         F.max("b_any").over(before).alias("o_any"),
         F.sum("b_c").over(whole).alias("user_conversions"),
-        F.min("b_first_conv").over(whole).alias("first_conv_ts"))
+        F.min("b_first_conv").over(whole).alias("first_conv_ts"),
+        *[F.coalesce(F.sum(f"b_{k}").over(before), F.lit(0.0)).alias(f"o_{k}") for k in weights])
 
     run = (Window.partitionBy("user_id", "seg").orderBy("ts", "kind", "eid")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -116,7 +126,9 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.greatest(F.col("o_ni"), F.max(F.when(F.col("ni") == 1, key)).over(run)).alias("k_ni"),
         F.greatest(F.col("o_any"), F.max(F.when(is_s, key)).over(run)).alias("k_any"),
         F.when(F.col("first_conv_ts") < F.col("ts"), F.lit("return"))
-         .otherwise(F.lit("new")).alias("engagement_phase"))
+         .otherwise(F.lit("new")).alias("engagement_phase"),
+        *[(F.col(f"o_{k}") + F.coalesce(F.sum(x).over(run), F.lit(0.0))).alias(f"{k}_upto")
+          for k, x in weights.items()])
     return scanned
 
 
@@ -146,6 +158,7 @@ def _pairs(scanned: DataFrame, grid_chunk: int) -> DataFrame:
         F.col("c_upto").alias("conv_rank"),
         F.col("h_upto").alias("holders"),
         F.coalesce("k_cl", "k_ni", "k_any").alias("closer_key"),
+        *[c for c in ("w_upto", "hw_upto") if c in scanned.columns],
         F.floor((F.col("c_upto") - 1) / g).alias("c_chunk"),
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              F.floor((F.col("s_upto") - 1) / g))).alias("s_chunk"))
@@ -156,18 +169,33 @@ def _pairs(scanned: DataFrame, grid_chunk: int) -> DataFrame:
 
 def journey_pairs(sessions: DataFrame, conversions: DataFrame,
                   segment: str = DEFAULT_SEGMENT,
-                  grid_chunk: int = DEFAULT_GRID_CHUNK) -> DataFrame:
+                  grid_chunk: int = DEFAULT_GRID_CHUNK,
+                  weights: DataFrame | None = None) -> DataFrame:
     """Every (conversion, earlier session of the same user) pair with its credit.
 
     Besides the journey columns it carries the session's date, campaign,
     market and device, the conversion's time, date and revenue, and the phase
     credit, so reports aggregate straight from it.
+
+    ``weights`` (channel_name, weight > 0; one row per channel) shares holder
+    credit in proportion to the weights of the touched channels instead of
+    equally.
     """
+    # visitors who never buy have no journey; they needn't pass through the scan
+    sessions = sessions.join(conversions.select("user_id"), "user_id", "left_semi")
+    if weights is not None:
+        weights = weights.select("channel_name", F.col("weight").alias("holder_weight"))
+        sessions = sessions.join(weights, "channel_name", "left").withColumn(
+            "holder_weight", F.coalesce("holder_weight", F.lit(UNSEEN_WEIGHT)))
     pairs = _pairs(user_scan(sessions, conversions, segment), grid_chunk)
     initializer = (F.col("position") == 1).cast("double")
-    holder = F.when(F.col("holders") > 0,
-                    F.col("holder_engagement") / F.col("holders")
-                    ).otherwise(1.0 / F.col("journey_length"))
+    if weights is None:
+        among_holders = F.col("holder_engagement") / F.col("holders")
+        among_all = 1.0 / F.col("journey_length")
+    else:
+        among_holders = F.col("holder_engagement") * F.col("holder_weight") / F.col("hw_upto")
+        among_all = F.col("holder_weight") / F.col("w_upto")
+    holder = F.when(F.col("holders") > 0, among_holders).otherwise(among_all)
     closer = ((F.col("session_ts") == F.col("closer_key.ts"))
               & (F.col("session_id") == F.col("closer_key.sid"))).cast("double")
     return (pairs
@@ -175,7 +203,7 @@ def journey_pairs(sessions: DataFrame, conversions: DataFrame,
             .withColumn("holder", holder.cast("double"))
             .withColumn("closer", closer)
             .withColumn("ihc", (F.col("initializer") + F.col("holder") + F.col("closer")) / 3.0)
-            .drop("closer_key", "holders"))
+            .drop("closer_key", "holders", "holder_weight", "w_upto", "hw_upto"))
 
 
 def customer_journeys(sessions: DataFrame, conversions: DataFrame, **kw) -> DataFrame:
@@ -188,7 +216,7 @@ def phase_credits(sessions: DataFrame, conversions: DataFrame, **kw) -> DataFram
 
     Each phase hands out one unit per conversion: the first touch initialises;
     holder credit is shared by touches with holder engagement, or by all
-    touches when none has it; the closer is the last non-impression touch with
+    touches when none has it, equally or by ``weights``; the closer is the last non-impression touch with
     closer engagement, else the last non-impression touch, else the last touch.
     ihc is the mean of the three.
     """

@@ -48,16 +48,15 @@ def split_by_user(journeys: DataFrame, test_fraction: float = 0.2, seed: int = 7
     hash, so the test share of users equals the fraction up to one user and
     does not depend on partitioning.
     """
-    users = journeys.select("user_id").distinct().withColumn(
-        "h", F.xxhash64(F.lit(seed), "user_id"))
+    place = F.xxhash64(F.lit(seed), "user_id")
+    users = journeys.select("user_id").distinct().withColumn("h", place)
     cut = exact_quantiles(users.withColumn("g", F.lit(0)), "h", ["g"], [test_fraction])
     cut_value = [r["q"] for r in cut.collect()]
     if not cut_value or test_fraction <= 0:
         side = F.lit("train")
     else:
-        side = F.when(F.col("h") <= F.lit(cut_value[0]), "test").otherwise("train")
-    assigned = users.select("user_id", side.alias("split"))
-    return journeys.join(assigned, "user_id").select("journey_id", "user_id", "split")
+        side = F.when(place <= F.lit(cut_value[0]), "test").otherwise("train")
+    return journeys.where(F.col("user_id").isNotNull()).select("journey_id", "user_id", side.alias("split"))
 
 
 def channel_weights(journeys: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import learned
+from touchline.operators.journeys import phase_credits
+from touchline.plans.common import Conformed
 from touchline.session import shared_dir
 from touchline.sources.tables import Tables
 
@@ -28,6 +30,21 @@ def channel_conversion_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.channel_weights(Tables(spark, data_dir).journey_samples)
 
 
+def learned_phase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phase credit whose holder part follows the channels' learned conversion rates.
+
+    The rates come from all journey samples, whatever their conversion type,
+    with channel names cleaned as those of sessions are.
+    """
+    t = Tables(spark, data_dir)
+    clean = F.transform("sessions", lambda s: s.withField(
+        "channel_name", F.lower(F.trim(s["channel_name"]))))
+    samples = t.journey_samples.withColumn("sessions", clean).withColumn(
+        "conversion_type", F.lit("all"))
+    c = Conformed(t)
+    return phase_credits(c.sessions, c.conversions, weights=learned.channel_weights(samples))
+
+
 def attribution_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights fitted on users not ending in 0-2, scored on those that do."""
     j = Tables(spark, data_dir).journey_samples
