@@ -1,4 +1,4 @@
-"""Connected components of an edge table, by joins and aggregates only."""
+"""Joins that withstand hot keys, and connected components of an edge table built on them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.session import shared_dir
 
+#: Most keys that can count as hot; each holds at least 1 / HOT_KEYS of all rows.
+HOT_KEYS = 1000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
@@ -19,6 +22,26 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def attach(rows: DataFrame, key: str, table: DataFrame, value: str, total: int, spread: str) -> DataFrame:
+    """Append the column `value` of `table` to every row, or null where its key is missing.
+
+    `table` holds (key, value, n), one row per key, where n counts the key's
+    rows and `total` all rows.  Keys with at least 1 / HOT_KEYS of all rows are
+    broadcast, and there are at most HOT_KEYS of them.  Their rows, and those
+    with a null key, are spread by the column `spread`, so none meet in one task.
+    """
+    hot = F.col("n") * HOT_KEYS >= total
+    often = table.where(hot).select(F.col(key).alias("_hot_key"), F.col(value).alias("_hot_value"))
+    others = table.where(~hot).select(F.col(key).alias("_key"), F.col(value).alias("_value"),
+                                      F.lit(0).cast("long").alias("_salt"))
+    met = rows.join(F.broadcast(often), F.col(key) == F.col("_hot_key"), "left")
+    met = met.withColumn("_rest", F.when(F.col("_hot_key").isNull(), F.col(key)))
+    met = met.withColumn("_spread", F.when(F.col("_rest").isNull(), F.xxhash64(spread)).otherwise(F.lit(0)))
+    return (met.join(others, (F.col("_rest") == F.col("_key")) & (F.col("_spread") == F.col("_salt")), "left")
+            .withColumn(value, F.coalesce("_hot_value", "_value"))
+            .drop("_hot_key", "_hot_value", "_key", "_value", "_salt", "_rest", "_spread"))
+
+
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Return (node, component) for every node with an edge; component is its smallest node.
 
@@ -33,10 +56,10 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     links = staged(links, "links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select(
-            "a", F.least("a", "m").alias("m"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select(
+            "a", F.least("a", "m").alias("m"), "n")
         # every larger neighbour of a node moves to the smallest node around it
-        large = (both.where("b > a").join(lowest, "a")
+        large = (attach(both.where("b > a"), "a", lowest, "m", 2 * links.count(), "b")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         small_min = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(small_min, "a")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.graph import staged
+from touchline.llm.graph import attach, staged
 
 _BLANKS = r"[\x20\x09-\x0D]+"
 _BLANK_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -88,20 +88,22 @@ def host_failures(judged: DataFrame, host: str = "source") -> DataFrame:
                             / (F.col("documents") + strength))
 
 
-def judge(documents: DataFrame, host: str = "source",
-          max_host_failures: float = MAX_HOST_FAILURES) -> DataFrame:
+def judge(documents: DataFrame, host: str = "source", max_host_failures: float = MAX_HOST_FAILURES,
+          row_id: str = "doc_id") -> DataFrame:
     """Append base_failed and kept to rows that have the statistics.
 
     kept is false for a document that fails a rule or whose host is dropped.  A
     document without a host is judged by its own rules.  Existing columns with
-    the names of appended ones are replaced.
+    the names of appended ones are replaced.  Rows of a very large host are
+    spread over tasks by `row_id`.
     """
     judged = documents.withColumn("base_failed", base_failed())
-    dropped = (host_failures(judged, host).where(F.col("failure_rate") > max_host_failures)
-               .select(F.col("host").alias("_host"), F.lit(True).alias("_dropped")))
-    return (judged.drop("kept").join(dropped, F.col(host) == F.col("_host"), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("_dropped").isNull())
-            .drop("_host", "_dropped"))
+    hosts = host_failures(judged, host).select(
+        F.col("host").alias(host), (F.col("failure_rate") > max_host_failures).alias("_dropped"),
+        F.col("documents").alias("n"))
+    return (attach(judged.drop("kept"), host, hosts, "_dropped", judged.count(), row_id)
+            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_dropped", F.lit(False)))
+            .drop("_dropped"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
