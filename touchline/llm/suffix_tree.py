@@ -8,8 +8,9 @@ Each token is scored at the longest suffix of its past that is a state.
 Distributions are smoothed by absolute discounting towards the shorter suffix
 and end in add-one unigram counts, so every text has a probability above zero.
 
-All training text is counted.  An entry of the tree needs a stated share of all
-tokens, which bounds the tree whatever the corpus size, and lets longer runs be
+All training text is counted.  The occurrences that an entry of the tree needs
+grow with the square root of all tokens, and so does the number of entries: a
+larger corpus gives a larger tree that still fits every task.  Longer runs are
 counted only where their parts are frequent: none is missed.  Word counts
 aren't bounded.  They stay distributed; only those of common words, again by
 share, are sent to every task, and texts meet the rest in a join.
@@ -31,9 +32,9 @@ from touchline.session import ship_code
 DEPTH = 2
 #: Least share of all tokens for a common word: at most 1 / COMMON_SHARE exist.
 COMMON_SHARE = 2e-6
-#: Least share of all tokens for a run of words in the tree: at most
-#: DEPTH / MIN_SHARE exist.
-MIN_SHARE = 5e-6
+#: A run of words in the tree occurs at least sqrt(tokens) / TREE_GROWTH times, so
+#: each depth has at most TREE_GROWTH * sqrt(tokens) runs.
+TREE_GROWTH = 100.0
 #: Nats of training likelihood that a context must gain per listed next word.
 MIN_GAIN = 4.0
 _DISCOUNT = 0.5
@@ -207,7 +208,7 @@ def _score(shared):
 _PART_NAMES = ["row", "doc_id", "n_tokens", "n_common", "base", "gain", "word", "times"]
 
 
-def score_texts(docs: DataFrame, training: DataFrame, min_share: float = MIN_SHARE,
+def score_texts(docs: DataFrame, training: DataFrame, tree_growth: float = TREE_GROWTH,
                 common_share: float = COMMON_SHARE, min_gain: float = MIN_GAIN) -> DataFrame:
     """Score every row of (doc_id, text) with a tree learned from the texts of `training`.
 
@@ -233,7 +234,7 @@ def score_texts(docs: DataFrame, training: DataFrame, min_share: float = MIN_SHA
         shared = spark.sparkContext.broadcast((common, frequent))
         runs = (training.mapInArrow(_count_runs(shared, k), "run long, n long")
                 .groupBy("run").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= max(2, min_share * tokens)).toPandas())
+                .where(F.col("n") >= max(2.0, tokens ** 0.5 / tree_growth)).toPandas())
         levels.append((runs["run"].to_numpy(np.int64), runs["n"].to_numpy(np.int64)))
         frequent = np.sort(levels[-1][0])
     shared = spark.sparkContext.broadcast((build_tree(levels, common, tokens, vocabulary, min_gain), common))
