@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from touchline.llm import text as tx
 from touchline.session import ship_code
 
-#: Bytes of text segmented at once; each byte takes part in several candidate pieces.
+#: Bytes of text encoded at once.
 CHUNK_BYTES = 2 << 20
+#: Bytes of distinct words whose candidate pieces are held together.
+SEGMENT_BYTES = 256 << 10
 _SPACE, _LINE = 0x20, 0x0A
 _MARK = "▁"
 
@@ -202,6 +204,22 @@ def segment(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
     return np.where(flat >= 0, flat, as_bytes), cuts
 
 
+def segment_spans(model: Model, data: np.ndarray, starts: np.ndarray,
+                  lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `segment`, for words given as spans; works through SEGMENT_BYTES of them at a time."""
+    total = np.cumsum(lengths)
+    ids, counts, at = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
+    while at < len(lengths):
+        done = total[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(total, done + SEGMENT_BYTES, side="right")))
+        size = lengths[at:end]
+        some, cuts = segment(model, data[_ranges(starts[at:end], size)], np.concatenate([[0], np.cumsum(size)]))
+        ids.append(some)
+        counts.append(np.diff(cuts))
+        at = end
+    return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+
 def encode(model: Model, texts: pa.Array) -> pa.ListArray:
     """Piece ids of each text; null and empty texts have none."""
     data, cuts = tx.text_bytes(texts)
@@ -217,8 +235,7 @@ def encode(model: Model, texts: pa.Array) -> pa.ListArray:
     ends = np.append(starts[1:], len(data))[:len(starts)]
     hashes = tx.span_hashes(data, starts, ends)
     _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-    lengths = ends[first] - starts[first]
-    ids, at = segment(model, data[_ranges(starts[first], lengths)], np.concatenate([[0], np.cumsum(lengths)]))
+    ids, at = segment_spans(model, data, starts[first], ends[first] - starts[first])
     counts = np.diff(at)[word]
     total = np.concatenate([[0], np.cumsum(counts)])
     return tx.list_array(pa.array(ids[_ranges(at[:-1][word], counts)].astype(np.int32)),
