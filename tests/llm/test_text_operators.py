@@ -77,6 +77,12 @@ def test_budget_two_segments_find_sets_that_differ_in_one_element():
     scheme = jaccard_join.Scheme(segments=1, wide=1)
     a = np.arange(1, 12, dtype=np.uint64)
     assert np.intersect1d(jaccard_join.signatures(a, 3, scheme), jaccard_join.signatures(a[1:], 3, scheme)).size
+    rng = np.random.default_rng(3)
+    spare = jaccard_join.Scheme(segments=24, wide=0, spare=6)
+    for _ in range(300):  # sets that differ in 17 elements share a signature, however many segments are empty
+        b = rng.integers(0, 2**62, int(rng.integers(18, 60))).astype(np.uint64)
+        other = np.concatenate([b[9:], rng.integers(0, 2**62, 8).astype(np.uint64)])
+        assert np.intersect1d(jaccard_join.signatures(b, 2, spare), jaccard_join.signatures(other, 2, spare)).size
     many = jaccard_join.choose_scheme(3, 20, 10**12)
     few = jaccard_join.choose_scheme(3, 20, 10)
     assert many.segments + many.wide == few.segments + few.wide == 4 and many.wide > few.wide
@@ -90,6 +96,16 @@ def test_jaccard_null_and_repeated_ids_and_empty_table(spark):
     assert jaccard_join.jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_attach_finds_hot_rare_missing_and_null_keys(spark):
+    keys = [1] * 900 + list(range(2, 2002)) + [None, 9999]
+    rows = spark.createDataFrame(list(enumerate(keys)), "i long, k long")
+    table = spark.createDataFrame([(k, -k, 900 if k == 1 else 1) for k in range(1, 2002)], "k long, v long, n long")
+    got = graph.attach(rows, "k", table, "v", len(keys), "i")
+    assert got.columns == ["i", "k", "v"]
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (i, k, -k if k and k < 2002 else None) for i, k in enumerate(keys)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, None)], "a long, b long")
     got = dict(graph.connected_components(edges).collect())
@@ -240,7 +256,7 @@ def test_language_shares_of_mixed_texts(spark):
     assert {got[i].lang_pred for i in (101, 102, 103)} == {"und"}
 
 
-def test_pieces_are_best_and_decode_to_the_text():
+def test_pieces_are_best_and_decode_to_the_text(monkeypatch):
     names = [b"", *(bytes([b]) for b in range(256)), *(c.encode() for c in (
         " a", "ab", "b", "abc", "c", " ", "  ", "é", "a", "bca"))]
     scores = np.concatenate([np.zeros(257), -np.array([1.0, 1.5, 1.2, 2.2, 1.1, 3, 4, 2, 1.4, 2.9])])
@@ -248,6 +264,8 @@ def test_pieces_are_best_and_decode_to_the_text():
     rng = random.Random(4)
     texts = ["".join(rng.choices("abcé \n日", k=rng.randint(0, 14))) for _ in range(300)] + [None, "x" * 500]
     ids = pieces.encode(model, pa.array(texts))
+    monkeypatch.setattr(pieces, "SEGMENT_BYTES", 5)
+    assert pieces.encode(model, pa.array(texts)).equals(ids)
     assert pieces.decode(model, ids).to_pylist() == [t or "" for t in texts]
     table = {names[i]: scores[i] for i in range(257, len(names))}
     for t, found in zip(texts, ids.to_pylist()):

@@ -9,7 +9,8 @@ found: otherwise they would differ in at least sum(v_i) elements.
 
 Sets are dealt into size bands, so that partners share a band or lie in
 neighbouring ones.  Per band, a cost model with the band's true row count picks
-how many segments get budget 2.
+how many segments get budget 2, or how many spare segments make empty ones
+needless.
 
 Rows that share a segment signature become candidates for each other.  Instead
 of all pairs, each row is linked to one neighbour with the same signature,
@@ -21,6 +22,7 @@ leave a block.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -42,6 +44,7 @@ class Scheme(NamedTuple):
 
     segments: int   # number of segments
     wide: int       # the first so many segments have budget 2
+    spare: int = 0  # segments beyond those needed; sets with no more empty ones leave these out
 
 
 class Bands:
@@ -65,27 +68,43 @@ class Bands:
 
 
 def choose_scheme(difference: int, size: int, rows: int) -> Scheme:
-    """Cheapest cut whose budgets sum to difference + 1, for `rows` sets of about `size`.
-
-    Budget 1 costs one signature per set, budget 2 one more per element of the
-    segment.  Segments that are empty in both sets of an unrelated pair match
-    by chance; small segments make that likelier, which matters in large bands.
+    """Cheapest cut that finds all pairs differing in `difference` elements, for `rows` sets of about `size`.
+
+    A set has one signature per segment, and one more per element of each
+    segment with budget 2.  Segments that are empty in both sets of an unrelated
+    pair match by chance, and every such pair costs a comparison of `size`
+    elements.  Either budgets of 2 or spare segments make that rarer: with s
+    spare segments, s + 1 are equal in a similar pair, so a set with at most s
+    empty segments needs no signatures for them.
     """
     best = None
     for wide in range((difference + 1) // 2 + 1):
         segments = difference + 1 - wide
         per_segment = size / segments
-        signatures = segments + wide * per_segment
-        chance = (segments - wide) * np.exp(-2 * per_segment) + wide * (
-            1 + 2 * per_segment) * np.exp(-2 * per_segment)
-        cost = rows * signatures + float(rows) ** 2 * chance
+        chance = (segments - wide + wide * (1 + 2 * per_segment)) * math.exp(-2 * per_segment)
+        cost = rows * (segments + wide * per_segment) + float(rows) ** 2 * chance * size
         if best is None or cost < best[0]:
-            best = cost, Scheme(segments, wide)
+            best = cost, Scheme(segments, wide, 0)
         elif cost > 4 * best[0]:
             break
+    for spare in range(1, difference + 2):
+        segments = difference + 1 + spare
+        if rows * segments > best[0]:
+            break
+        # at most this likely, more than `spare` segments of a set are empty
+        crowded = math.exp(min(0.0, _log_choices(segments, spare + 1)
+                               + size * math.log1p(-(spare + 1) / segments))) if spare + 1 < segments else 0.0
+        cost = rows * segments + float(rows) ** 2 * crowded ** 2 * size
+        if cost < best[0]:
+            best = cost, Scheme(segments, 0, spare)
     return best[1]
 
 
+def _log_choices(n: int, k: int) -> float:
+    """Logarithm of the number of ways to choose k of n."""
+    return math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+
+
 def shingle_sets(found: tx.Words, n: int) -> list[np.ndarray]:
     """Sorted distinct hashes of n-word shingles per text; a shorter text is one shingle."""
     runs = tx.sequence_hashes(found.hashes, n)
@@ -109,7 +128,8 @@ def signatures(elements: np.ndarray, band: int, scheme: Scheme) -> np.ndarray:
     salt = tx._mix(np.arange(scheme.segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
     whole = tx._mix(sums ^ salt)
     if not scheme.wide:
-        return whole
+        filled = np.bincount(segment.astype(np.int64), minlength=scheme.segments) > 0
+        return whole[filled] if (~filled).sum() <= scheme.spare else whole
     near = segment < scheme.wide
     at = segment[near]
     return np.unique(np.concatenate([whole, tx._mix((sums[at] - spread[near]) ^ salt[at])]))
@@ -260,7 +280,7 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
     schemes = {}
     for k in range(len(bands.edges) - 1):
         if (difference := bands.most_different(k)) and per_band.get(k):
-            schemes[k] = choose_scheme(difference, int(bands.edges[k]),
+            schemes[k] = choose_scheme(difference, int(bands.edges[max(k - 1, 0)]),
                                        per_band[k] + per_band.get(k - 1, 0))
 
     docs = docs.where("doc_id is not null")
