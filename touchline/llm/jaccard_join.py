@@ -238,6 +238,18 @@ def _compare(n: int, threshold: Fraction):
     return run
 
 
+def _candidate_groups(texts: DataFrame, n: int, threshold: Fraction, schemes: dict[int, Scheme],
+                      edges: np.ndarray) -> DataFrame:
+    """Groups (node, component) of documents that are connected by shared signatures."""
+    marked = texts.select("doc_id", "text").mapInArrow(
+        _candidate_rows(n, threshold, schemes, edges), "signature long, doc_id long, neighbour long")
+    before = F.lag("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
+    return connected_components(
+        marked.withColumn("before", before)
+        .select(F.col("doc_id").alias("a"), F.explode(F.array("neighbour", "before")).alias("b"))
+        .where("b is not null and a != b").distinct())
+
+
 def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
                        block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every row of (doc_id, text).
@@ -284,22 +296,29 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
                                        per_band[k] + per_band.get(k - 1, 0))
 
     docs = docs.where("doc_id is not null")
-    marked = docs.mapInArrow(_candidate_rows(n, exact, schemes, bands.edges),
-                               "signature long, doc_id long, neighbour long")
-    before = F.lag("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
-    near = (marked.withColumn("before", before)
-            .select(F.col("doc_id").alias("a"), F.explode(F.array("neighbour", "before")).alias("b"))
-            .where("b is not null and a != b").distinct())
-    near = connected_components(near)
+    different = equal.select("first_id").distinct()
+    sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+
+    def candidates(texts: DataFrame, schemes: dict[int, Scheme]) -> DataFrame:
+        """Members of candidate groups, one per different set, with the elements of the group."""
+        near = _candidate_groups(texts, n, exact, schemes, bands.edges)
+        near = near.join(different, near.node == F.col("first_id"), "left_semi")
+        near = near.join(sizes, near.node == F.col("doc_id")).select("doc_id", "component", "n")
+        near = staged(near, "candidates")
+        return near.join(near.groupBy("component").agg(F.sum("n").alias("elements")), "component")
+
+    # Unrelated sets that share a few elements can chain into large groups.  Their
+    # members are cut again with budget 2 everywhere, which such sets seldom pass.
+    # Both cuts keep similar sets together, so no link is lost.
+    members = staged(candidates(docs, schemes), "members")
+    large = F.col("elements") > block_elements
+    strict = {k: Scheme((bands.most_different(k) + 2) // 2, (bands.most_different(k) + 2) // 2) for k in schemes}
+    again = docs.join(members.where(large).select("doc_id").hint("merge"), "doc_id", "left_semi")
+    members = members.where(~large).unionByName(candidates(again, strict))
 
     # compare the different sets of each candidate group exactly, in blocks of bounded size
-    near = near.join(equal.select("first_id").distinct(), near.node == F.col("first_id"), "left_semi")
-    members = near.join(known.groupBy("doc_id").agg(F.max("n_shingles").alias("n")),
-                        near.node == F.col("doc_id")).select("doc_id", "component", "n")
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / block_elements).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").withColumn(
-        "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).drop("n")
+    members = members.withColumn("blocks", F.ceil(F.col("elements") / block_elements).cast("int"))
+    members = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).drop("n", "elements")
     members = staged(members, "members")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     # a merge join at every size: the members aren't bounded, and neither is their text
