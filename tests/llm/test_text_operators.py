@@ -132,14 +132,52 @@ def test_language_model_baseline_and_held_out_gain(spark):
     assert sum(got[i].score - got[i].base_score for i in range(120, 150)) > 30 * 10
 
 
-def test_suffix_tree_distributions_sum_to_one():
-    common = suffix_tree.Common(np.array([0, 5, 9]), np.array([10, 60, 30]))
-    runs = np.array([(1 << 60) | 2 << 20 | 3, (1 << 60) | 2 << 20 | 2])
-    tree = suffix_tree.build_tree([(runs, np.array([20, 30]))], common, 100, 3)
-    numbers = np.array([[2, w] for w in (0, 1, 2, 3)]).ravel()
-    gain = suffix_tree.context_gain(tree, numbers, np.tile([0, 1], 4))[1::2]
-    unigram = np.array([1, 11, 61, 31]) / 104
-    assert (unigram * 10 ** gain).sum() == pytest.approx(1, abs=1e-6)
+def suffix_model(texts, min_gain=4.0):
+    """P(next word | past) of a suffix tree over all runs, by brute force; and its words."""
+    follow = [collections.defaultdict(collections.Counter) for _ in range(3)]
+    for t in texts:
+        tokens = [*WORD.findall(lower(t)), None]
+        for i, w in enumerate(tokens):
+            for k in range(min(i, 2) + 1):
+                follow[k][tuple(tokens[i - k:i])][w] += 1
+    words = follow[0][()]
+    states = {}
+
+    def probability(past, w):
+        if not past:
+            return (words[w] + 1) / (sum(words.values()) + len(words) + 1)
+        below, listed = probability(past[1:], w), follow[len(past)].get(past)
+        if not listed:
+            return below
+        seen = sum(listed.values())
+        smooth = lambda n, p: (max(n - 0.5, 0) + 0.5 * len(listed) * p) / seen
+        if past not in states:
+            shorter = {x: probability(past[1:], x) for x in listed}
+            states[past] = sum(n * math.log(smooth(n, shorter[x]) / shorter[x])
+                               for x, n in listed.items()) > min_gain * len(listed)
+        return smooth(listed[w], below) if states[past] else below
+
+    return probability, words
+
+
+@pytest.mark.parametrize("common_share", [1.0, 0.002, 0.0])
+def test_suffix_tree_holds_every_run_and_its_distributions_sum_to_one(spark, common_share):
+    phrases = [" ".join(made_up(s, 5)) for s in range(12)]
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(phrases, k=9)) for _ in range(60)] + ["rare pair once", "one rare pair", "", None]
+    probability, words = suffix_model(texts)
+    some = WORD.findall(phrases[0])
+    for past in [(), ("rare",), ("rare", "pair"), (some[0],), tuple(some[:2]), ("unseen", some[0])]:
+        assert sum(probability(past, w) for w in [*words, "unseen"]) == pytest.approx(1)
+    assert probability(("rare",), "pair") > 50 * probability((), "pair")
+    rows = list(enumerate(texts + ["a rare pair", "unseen rare", phrases[3] + " unseen " + phrases[4]]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(
+        docs, docs.where(f"doc_id < {len(texts)}"), common_share=common_share).collect()}
+    for i, t in rows:
+        tokens = [*WORD.findall(lower(t)), None]
+        assert got[i] == pytest.approx(sum(math.log10(probability(tuple(tokens[max(0, k - 2):k]), w))
+                                           for k, w in enumerate(tokens)))
 
 
 def test_rule_statistics_and_host_verdicts(spark):

@@ -1,19 +1,19 @@
 """Language model scoring with a probabilistic suffix tree over words.
 
 A text is a sequence of words and one end token.  The tree holds contexts of up
-to two preceding words.  A context becomes a state if it is frequent enough and
-if its next-word distribution diverges from that of its longest shorter suffix:
-the likelihood gained on the training text must pay for the parameters it adds.
-Each token is scored at the longest suffix of its past that is a state.
-Distributions are smoothed by absolute discounting towards the shorter suffix
-and end in add-one unigram counts, so every text has a probability above zero.
-
-All training text is counted.  The occurrences that an entry of the tree needs
-grow with the square root of all tokens, and so does the number of entries: a
-larger corpus gives a larger tree that still fits every task.  Longer runs are
-counted only where their parts are frequent: none is missed.  Word counts
-aren't bounded.  They stay distributed; only those of common words, again by
-share, are sent to every task, and texts meet the rest in a join.
+to two preceding words.  A context becomes a state if its next-word distribution
+diverges from that of its longest shorter suffix: the likelihood gained on the
+training text must pay for the parameters it adds.  Each token is scored at the
+longest suffix of its past that is a state.  Distributions are smoothed by
+absolute discounting towards the shorter suffix and end in add-one unigram
+counts, so every text has a probability above zero.
+
+All runs of words in the training text are counted, however rare, and the tree
+stays a distributed table.  The log probability of a text is a sum of one weight
+per word run in it: a context adds the weight of its shorter suffix, and a run
+that was seen replaces it.  So texts meet the tree in one join on word runs.
+Runs with a large share of all tokens are sent to every task instead, which
+bounds their number and changes no result.
 """
 
 from __future__ import annotations
@@ -22,43 +22,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import text as tx
-from touchline.llm.graph import staged
+from touchline.llm.graph import attach, staged
 from touchline.session import ship_code
 
 DEPTH = 2
-#: Least share of all tokens for a common word: at most 1 / COMMON_SHARE exist.
+#: Least share of all tokens for a common run: each length has at most 1 / COMMON_SHARE.
 COMMON_SHARE = 2e-6
-#: A run of words in the tree occurs at least sqrt(tokens) / TREE_GROWTH times, so
-#: each depth has at most TREE_GROWTH * sqrt(tokens) runs.
-TREE_GROWTH = 100.0
 #: Nats of training likelihood that a context must gain per listed next word.
 MIN_GAIN = 4.0
 _DISCOUNT = 0.5
-_BITS = 20  # of a common word's number in a packed run; 0 stands for all other words
+_TURNS = (0, 13, 29)  # bits by which a context's key is turned, per context length
 _END_HASH = 0
 
 
 class Common(NamedTuple):
-    """Common tokens in order of their hashes; token k has the number k + 1."""
+    """Common runs in order of their keys."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return find(hashes.view(np.int64), self.hashes) + 1
-
-
-class Tree(NamedTuple):
-    """Suffix states; runs of words are packed into 64 bits, the last word lowest."""
-
-    runs: np.ndarray         # sorted runs (context and next word)
-    gain: np.ndarray         # log10 of P(next | longest state) over its unigram probability
-    contexts: np.ndarray     # sorted frequent contexts
-    log_backoff: np.ndarray  # log10 of the weight of the shorter suffix; 0 if not a state
+    keys: np.ndarray
+    counts: np.ndarray   # of single words; 0 for longer runs
+    weights: np.ndarray
 
 
 def find(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -69,40 +55,39 @@ def find(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def _numbered(found: tx.Words, common: Common) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all tokens, each text closed by its end token, and places within texts."""
+def _run_key(k: int) -> Column:
+    """Key of a run from those of its context of k words and of its suffix; as in `_run_keys`."""
+    turned = F.shiftleft("context", _TURNS[k]).bitwiseOR(F.shiftrightunsigned("context", 64 - _TURNS[k]))
+    return turned.bitwiseXOR(F.col("suffix"))
+
+
+def _run_keys(found: tx.Words) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the runs of 1, 2, ... words that end at each token, and the tokens' places in their texts.
+
+    Every text is closed by its end token.  A run that would begin before its
+    text has no meaning; its place is less than its context's length.
+    """
     texts = len(found.offsets) - 1
     lengths = np.diff(found.offsets) + 1
     starts = found.offsets[:-1] + np.arange(texts)
-    numbers = np.empty(len(found.hashes) + texts, np.int64)
-    numbers[starts + lengths - 1] = common.numbers(np.array([_END_HASH]))[0]
-    inner = np.ones(len(numbers), bool)
+    words = np.full(len(found.hashes) + texts, _END_HASH, np.uint64)
+    inner = np.ones(len(words), bool)
     inner[starts + lengths - 1] = False
-    numbers[inner] = common.numbers(found.hashes)
-    return numbers, np.arange(len(numbers)) - np.repeat(starts, lengths)
-
-
-def _runs(numbers: np.ndarray, place: np.ndarray, at: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the positions with k common words before them, and their packed contexts."""
-    at = at[place[at] >= k]
-    packed = np.full(len(at), k << (3 * _BITS), np.int64)
-    common = np.ones(len(at), bool)
-    for back in range(1, k + 1):
-        word = numbers[at - back]
-        common &= word > 0
-        packed |= word << (_BITS * (back - 1))
-    return at[common], packed[common]
-
-
-def _with_next(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Pack a context and its next word; the tag above them keeps the context's length."""
-    body = context & ((1 << (3 * _BITS)) - 1)
-    return (context - body) | body << _BITS | word
+    words[inner] = found.hashes
+    keys = [words]
+    for k in range(1, DEPTH + 1):
+        context = np.roll(keys[-1], 1)
+        turned = context << np.uint64(_TURNS[k]) | context >> np.uint64(64 - _TURNS[k])
+        keys.append(turned ^ keys[-1])
+    return [x.view(np.int64) for x in keys], np.arange(len(words)) - np.repeat(starts, lengths)
 
 
-def _as_context(runs: np.ndarray) -> np.ndarray:
-    """A run of a context and its next word, read as a context one word longer."""
-    return runs + (1 << (3 * _BITS))
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order, and how often each occurs."""
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[:len(a)])
+    return a[first], b[first], np.diff(np.append(first, len(a)))
 
 
 def _count_words(batches):
@@ -113,103 +98,110 @@ def _count_words(batches):
                                           pa.array(np.append(n, batch.num_rows))], names=["word", "n"])
 
 
-def _count_runs(shared, k: int):
-    """Runs of k common words and a common next word whose parts are frequent."""
+def _count_runs(k: int):
+    """Distinct runs of k words and a next word, each by its context and its suffix."""
 
     def run(batches):
-        common, frequent = shared.value
         for batch in tx.chunked(batches):
-            numbers, place = _numbered(tx.words(batch.column("text")), common)
-            at, context = _runs(numbers, place, np.flatnonzero(numbers), k)
-            if k > 1:
-                at, context = (x[find(context - (1 << (3 * _BITS)), frequent) >= 0] for x in (at, context))
-            keys, n = np.unique(_with_next(context, numbers[at]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["run", "n"])
+            keys, place = _run_keys(tx.words(batch.column("text")))
+            at = np.flatnonzero(place >= k)
+            found = _distinct_pairs(keys[k - 1][at - 1], keys[k - 1][at])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["context", "suffix", "n"])
 
     return run
 
 
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], common: Common, tokens: int, vocabulary: int,
-               min_gain: float = MIN_GAIN) -> Tree:
-    """Smooth the counted runs level by level and keep contexts that pass the divergence test."""
-    unigram = np.concatenate([[1.0], common.counts + 1.0]) / (tokens + vocabulary + 1)
-    low = (1 << _BITS) - 1
-    shorter_runs, shorter_prob = np.arange(len(unigram)), unigram
-    shorter_counts = np.concatenate([[0], common.counts])
-    parts = []
-    for k, (runs, counts) in enumerate(levels, 1):
-        order = np.argsort(runs)
-        runs, counts = runs[order], counts[order].astype(float)
-        tag = k << (3 * _BITS)
-        body = runs - tag
-        context, member = np.unique(body >> _BITS, return_inverse=True)
-        # a context is followed by some token wherever it stands
-        seen = shorter_counts[find(context + tag - (1 << (3 * _BITS)), shorter_runs)]
-        suffix = (body & ((1 << (_BITS * k)) - 1)) + tag - (1 << (3 * _BITS))
-        at = find(suffix, shorter_runs)
-        below = np.where(at >= 0, shorter_prob[at], unigram[runs & low])
-        own = (counts - _DISCOUNT) / seen[member]
-        backoff = np.maximum(1 - np.bincount(member, own), 1e-9)
-        smooth = own + backoff[member] * below
-        gain = np.bincount(member, counts * np.log(smooth / below))
-        state = gain > min_gain * np.bincount(member)
-        prob = np.where(state[member], smooth, below)
-        parts.append((runs, np.log10(prob / unigram[runs & low]), context | tag,
-                      np.where(state, np.log10(backoff), 0.0)))
-        shorter_runs, shorter_prob, shorter_counts = runs, prob, counts
-    return Tree(*(np.concatenate(x) for x in zip(*parts)))
-
-
-def context_gain(tree: Tree, numbers: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """log10 of each token's probability at its longest suffix state over its unigram one."""
-    gain = np.zeros(len(numbers))
-    at = np.arange(len(numbers))
+def _add_level(runs: DataFrame, shorter: DataFrame, k: int, tokens: int,
+               min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """Smooth the runs with contexts of k words and find the contexts that pass the divergence test.
+
+    `runs` has (context, suffix, n), `shorter` the probability `below` and count
+    n of every suffix.  Returned are the same table for these runs, and the
+    weights (key, n, count, weight) of states and of the runs that they list.
+    """
+    rows = runs.count()
+    # a context is followed by some token wherever it stands, so its runs add up to its count
+    totals = runs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("n")).select(
+        "context", F.struct("seen", F.col("n").alias("listed")).alias("total"), "n")
+    smooth = attach(attach(runs, "suffix", shorter, "below", tokens, "context"),
+                    "context", totals, "total", rows, "suffix")
+    backoff = _DISCOUNT * F.col("total.listed") / F.col("total.seen")
+    smooth = staged(smooth.select(
+        "context", "suffix", "n", "below", "total",
+        ((F.col("n") - _DISCOUNT) / F.col("total.seen") + backoff * F.col("below")).alias("smooth")), "smooth")
+    states = staged(smooth.groupBy("context").agg(
+        F.sum(F.col("n") * F.log(F.col("smooth") / F.col("below"))).alias("gain"),
+        F.first("total").alias("total"), F.count("*").alias("n")).where(F.col("gain") > min_gain * F.col("n"))
+        .select("context", F.log10(backoff).alias("backoff"), F.col("total.seen").alias("seen"), "n"), "states")
+    judged = staged(attach(smooth.drop("total"), "context", states.drop("seen"), "backoff", rows, "suffix").select(
+        _run_key(k).alias("suffix"), F.when(F.col("backoff").isNull(), F.col("below")).otherwise(F.col("smooth"))
+        .alias("below"), "n", (F.log10(F.col("smooth") / F.col("below")) - F.col("backoff")).alias("weight")), "runs")
+    none = F.lit(0).cast("long").alias("count")
+    weights = states.select(F.col("context").alias("key"), F.col("seen").alias("n"), none,
+                            F.col("backoff").alias("weight")).unionByName(
+        judged.where("weight is not null").select(F.col("suffix").alias("key"), "n", none, "weight"))
+    return judged.drop("weight"), weights
+
+
+def build_tree(training: DataFrame, counts: DataFrame, tokens: int, vocabulary: int,
+               min_gain: float = MIN_GAIN) -> DataFrame:
+    """Weights (key, n, count, weight) of all words and of all runs in the tree.
+
+    A key can have two rows, as a run and as a context; both apply, and both
+    have its number of occurrences n.
+    """
+    weights = counts.select(F.col("word").alias("key"), "n", F.col("n").alias("count"), F.lit(0.0).alias("weight"))
+    shorter = counts.select(F.col("word").alias("suffix"),
+                            ((F.col("n") + 1) / F.lit(float(tokens + vocabulary + 1))).alias("below"), "n")
     for k in range(1, DEPTH + 1):
-        at, context = _runs(numbers, place, at, k)
-        known = find(context, tree.contexts)
-        at, context, known = at[known >= 0], context[known >= 0], known[known >= 0]
-        run = find(_with_next(context, numbers[at]), tree.runs)
-        listed = (run >= 0) & (numbers[at] > 0)
-        gain[at] = np.where(listed, tree.gain[run], gain[at] + tree.log_backoff[known])
-    return gain
+        runs = staged(training.mapInArrow(_count_runs(k), "context long, suffix long, n long")
+                      .groupBy("context", "suffix").agg(F.sum("n").alias("n")), "counted")
+        shorter, more = _add_level(runs, shorter, k, tokens, min_gain)
+        weights = weights.unionByName(more)
+    return weights
 
 
 def _score(shared):
-    """Per text its sums over common words, and one row for each other word of it."""
+    """Per text its sums over common runs, and one row for each other run of it."""
 
     def run(batches):
-        tree, common = shared.value
-        logs = np.concatenate([[0.0], np.log10(common.counts + 1.0)])
+        common = shared.value
+        logs = np.log10(np.append(common.counts, 0) + 1.0)  # position -1 is a run that isn't common
+        known, weights = np.append(common.counts > 0, False), np.append(common.weights, 0.0)
         for batch in tx.chunked(batches):
             found = tx.words(batch.column("text"))
-            numbers, place = _numbered(found, common)
-            starts = np.flatnonzero(place == 0)
-            total = lambda x: np.add.reduceat(x, starts)
+            keys, place = _run_keys(found)
+            text = np.cumsum(place == 0) - 1
             row = batch.column("row").to_numpy()
-            rare = np.flatnonzero(common.numbers(found.hashes) == 0)
-            text = np.searchsorted(found.offsets, rare, side="right") - 1
+            sums = np.zeros((3, len(row)))
+            texts, others = [], []
+            for k, key in enumerate(keys):
+                inside = place >= k
+                owner, key = text[inside], key[inside]
+                at = find(key, common.keys)
+                for total, value in zip(sums, (known, logs, weights)):
+                    total += np.bincount(owner, value[at], len(row))
+                texts.append(owner[at < 0])
+                others.append(key[at < 0])
             yield pa.RecordBatch.from_arrays([
                 pa.array(row), batch.column("doc_id"), pa.array(np.diff(found.offsets) + 1),
-                pa.array(total((numbers > 0).astype(np.int64))), pa.array(total(logs[numbers])),
-                pa.array(total(context_gain(tree, numbers, place))),
+                pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
                 pa.array(row), pa.array(np.zeros(len(row), np.int64))], names=_PART_NAMES)
-            order = np.lexsort((found.hashes[rare], text))
-            text, word = text[order], found.hashes[rare][order].view(np.int64)
-            first = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(word) != 0)])[:len(text)])
-            nothing = pa.nulls(len(first))
+            owner, key, times = _distinct_pairs(np.concatenate(texts), np.concatenate(others))
+            nothing = pa.nulls(len(owner))
             yield pa.RecordBatch.from_arrays([
-                pa.array(row[text[first]]), nothing.cast(pa.int64()),
+                pa.array(row[owner]), nothing.cast(pa.int64()),
                 *(nothing.cast(t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
-                pa.array(word[first]), pa.array(np.diff(np.append(first, len(text))))], names=_PART_NAMES)
+                pa.array(key), pa.array(times)], names=_PART_NAMES)
 
     return run
 
 
-_PART_NAMES = ["row", "doc_id", "n_tokens", "n_common", "base", "gain", "word", "times"]
+_PART_NAMES = ["row", "doc_id", "n_tokens", "n_common", "base", "gain", "key", "times"]
 
 
-def score_texts(docs: DataFrame, training: DataFrame, tree_growth: float = TREE_GROWTH,
-                common_share: float = COMMON_SHARE, min_gain: float = MIN_GAIN) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, common_share: float = COMMON_SHARE,
+                min_gain: float = MIN_GAIN) -> DataFrame:
     """Score every row of (doc_id, text) with a tree learned from the texts of `training`.
 
     Tokens are runs of non-blanks with A-Z lower-cased, then one end token.
@@ -225,30 +217,22 @@ def score_texts(docs: DataFrame, training: DataFrame, tree_growth: float = TREE_
     counts = staged(training.mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    share = max(common_share, 2.0 ** -_BITS * 1.01)
-    kept = counts.where(F.col("n") >= share * tokens).toPandas().sort_values("word")
-    common = Common(kept["word"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
-
-    levels, frequent = [], common.hashes[:0]
-    for k in range(1, DEPTH + 1):
-        shared = spark.sparkContext.broadcast((common, frequent))
-        runs = (training.mapInArrow(_count_runs(shared, k), "run long, n long")
-                .groupBy("run").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= max(2.0, tokens ** 0.5 / tree_growth)).toPandas())
-        levels.append((runs["run"].to_numpy(np.int64), runs["n"].to_numpy(np.int64)))
-        frequent = np.sort(levels[-1][0])
-    shared = spark.sparkContext.broadcast((build_tree(levels, common, tokens, vocabulary, min_gain), common))
+    tree = build_tree(training, counts, tokens, vocabulary, min_gain)
+    often = F.col("n") >= common_share * tokens
+    kept = tree.where(often).drop("n").toPandas().groupby("key").sum().sort_index()
+    shared = spark.sparkContext.broadcast(Common(
+        kept.index.to_numpy(np.int64), kept["count"].to_numpy(np.int64), kept["weight"].to_numpy(float)))
 
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.monotonically_increasing_id().alias("row")).mapInArrow(
         _score(shared), "row long, doc_id long, n_tokens long, n_common long, base double, "
-                        "gain double, word long, times long")
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    scored = (parts.join(counts, "word", "left").groupBy("row").agg(
+                        "gain double, key long, times long")
+    seen = F.coalesce("count", F.lit(0))
+    scored = (parts.join(tree.where(~often).drop("n"), "key", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_common") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.max("base") + F.sum(F.col("times") * F.log10(seen + 1.0))).alias("base"),
-        F.max("gain").alias("gain")))
+        (F.max("gain") + F.sum(F.col("times") * F.coalesce("weight", F.lit(0.0)))).alias("gain")))
     base = F.col("base") - F.col("n_tokens") * float(np.log10(tokens + vocabulary + 1))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          base.alias("base_score"), (base + F.col("gain")).alias("score"))
