@@ -282,6 +282,25 @@ def test_url_rules_and_mined_combinations(spark):
     assert (got[120], got[121]) == ("block", "allow")
 
 
+def test_url_combinations_are_mined_from_page_content(spark):
+    # pages and hosts are made up for this test
+    fine = lambda i: "<html><style>p{}</style><p>" + " ".join(f"w{i}x{k}" for k in range(70)) + "</p></html>"
+    poor = "<html><script>" + "var a = 1; " * 90 + "</script><p>buy <b>now</b></p>"
+    rows = [(f"http://h{i}.io/news/{i}", fine(i)) for i in range(2000)]
+    rows += [(f"http://spam.io/a{i}", poor) for i in range(6)]  # far below one page in a hundred
+    # neither token alone tells, both together do; the long URL's many tokens are held by the same pages
+    rows += [(f"http://x{i}.io/win/bonus", poor) for i in range(6)]
+    rows += [(f"http://y{i}.io/win/{word}", fine(i)) for i in range(9) for word in ("chess", "golf")]
+    rows += [(f"http://z{i}.io/bonus/{word}", fine(i)) for i in range(9) for word in ("track", "level")]
+    rows += [("http://long.io/" + "/".join(f"t{k}" for k in range(40)), poor if i % 2 else fine(i)) for i in range(12)]
+    new = ["http://spam.io/new", "http://q.io/win/bonus", "http://q.io/win/golf", "http://q.io/bonus", "http://long.io/"]
+    rows += [(url, None) for url in new]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.page_verdicts(pages).collect()}
+    assert len(got) == len(rows)
+    assert [got[len(rows) - len(new) + i] for i in range(len(new))] == ["block", "block", "allow", "allow", "allow"]
+
+
 def test_language_shares_of_mixed_texts(spark):
     other = ["zhe", "qua", "xio", "bru", "fle", "ghy"]
     rows = [(i, " ".join(made_up(i, 30, SYLLABLES if i % 2 else other)), "aa" if i % 2 else "bb") for i in range(80)]
