@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,18 @@ def test_budget_two_segments_find_sets_that_differ_in_one_element():
     assert many.segments + many.wide == few.segments + few.wide == 4 and many.wide > few.wide
 
 
+def test_unrelated_copies_in_different_tasks_are_no_candidates(spark):
+    texts = [" ".join(made_up(s, 60, [f"{x}{s}" for x in SYLLABLES])) for s in range(3)]
+    parts = [spark.createDataFrame([(10 * s, t), (10 * s + 1, t)], "doc_id long, text string").coalesce(1)
+             for s, t in enumerate(texts)]
+    bands = jaccard_join.Bands(Fraction(9, 10), 60)
+    schemes = {k: jaccard_join.choose_scheme(bands.most_different(k), 50, 10) for k in range(len(bands.edges) - 1)
+               if bands.most_different(k)}
+    got = dict(jaccard_join._candidate_groups(parts[0].union(parts[1]).union(parts[2]), 3, Fraction(9, 10), schemes,
+                                              bands.edges).collect())
+    assert got == {0: 0, 1: 0, 10: 10, 11: 10, 20: 20, 21: 20}
+
+
 def test_jaccard_null_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (1, "a b c d"), (1, "x y z w"), (4, "x y z w")],
                                  "doc_id long, text string")

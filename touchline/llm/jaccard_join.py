@@ -243,7 +243,9 @@ def _candidate_groups(texts: DataFrame, n: int, threshold: Fraction, schemes: di
     """Groups (node, component) of documents that are connected by shared signatures."""
     marked = texts.select("doc_id", "text").mapInArrow(
         _candidate_rows(n, threshold, schemes, edges), "signature long, doc_id long, neighbour long")
-    before = F.lag("doc_id").over(Window.partitionBy("signature").orderBy("doc_id"))
+    # a row that names a neighbour has a mere number for a signature, so it is linked to nothing else
+    before = F.when(F.col("neighbour").isNull(), F.lag("doc_id").over(
+        Window.partitionBy("signature", "neighbour").orderBy("doc_id")))
     return connected_components(
         marked.withColumn("before", before)
         .select(F.col("doc_id").alias("a"), F.explode(F.array("neighbour", "before")).alias("b"))
