@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import (
     decontaminate, graph, jaccard_join, language_mixture, pieces, quality_rules, rule_classifier, suffix_tree,
     text, toxicity, url_filter, warc)
@@ -109,6 +110,15 @@ def test_jaccard_null_and_repeated_ids_and_empty_table(spark):
     assert jaccard_join.jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = (" ".join(made_up(s, 40)) for s in (71, 72, 73))
+    rows = [(5, a), (1, a), (1, a), (5, b), (None, b), (None, c), (None, c), (7, ""), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(1, a), (5, b), (None, c), (7, ""), (8, None)], key=str)
+
+
 def test_attach_finds_hot_rare_missing_and_null_keys(spark):
     keys = [1] * 900 + list(range(2, 2002)) + [None, 9999]
     rows = spark.createDataFrame(list(enumerate(keys)), "i long, k long")
