@@ -336,6 +336,17 @@ def test_language_shares_of_mixed_texts(spark):
     assert {got[i].lang_pred for i in (101, 102, 103)} == {"und"}
 
 
+def test_texts_in_many_languages_keep_all_of_them(spark):
+    sounds = {"a": ["zhe", "qua"], "b": ["xio", "bru"], "c": ["fle", "ghy"], "d": ["mok", "tup"], "e": ["vis", "ran"]}
+    rows = [(i, " ".join(made_up(i, 40, sounds[lang])), lang) for i, lang in enumerate("abcde" * 12)]
+    mixed = " ".join(" ".join(made_up(k, 100 + 20 * k, s)) for k, s in enumerate(sounds.values()))
+    docs = spark.createDataFrame(rows + [(100, mixed, None), (101, "", None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in language_mixture.identify_languages(docs, docs.where("doc_id < 60")).collect()}
+    assert [x.lang for x in got[100].languages] == list("edcba") and got[101].languages == []
+    assert [x.share for x in got[100].languages] == pytest.approx([0.257, 0.229, 0.2, 0.171, 0.143], abs=0.03)
+    assert got[100].score == got[100].languages[0].share and [x.lang for x in got[0].languages] == ["a"]
+
+
 def test_pieces_are_best_and_decode_to_the_text(monkeypatch):
     names = [b"", *(bytes([b]) for b in range(256)), *(c.encode() for c in (
         " a", "ab", "b", "abc", "c", " ", "  ", "é", "a", "bca"))]

@@ -20,7 +20,6 @@ from touchline.session import ship_code
 
 #: Trigrams share this many counters, which bounds the model per language.
 BUCKETS = 1 << 16
-MAX_LANGUAGES_PER_TEXT = 3
 _ROUNDS = 8
 _UNKNOWN = "und"
 
@@ -79,13 +78,12 @@ def mixture(likelihood: np.ndarray, starts: np.ndarray, text: np.ndarray,
     return share, np.add.reduceat(np.log((likelihood * share[text]).sum(1) + 1e-30), starts)
 
 
-def detect(found: tx.Words, table: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """(language or -1, its proportion) of each text."""
-    best = np.full(len(found.offsets) - 1, -1)
-    certainty = np.zeros(len(best))
+def detect(found: tx.Words, table: np.ndarray, penalty: float) -> np.ndarray:
+    """Proportion of each language per text; 0 outside the chosen set, and in a text without words."""
+    shares = np.zeros((len(found.offsets) - 1, len(table)))
     filled = np.flatnonzero(np.diff(found.offsets) > 0)
     if not len(filled) or not len(table):
-        return best, certainty
+        return shares
     buckets = _trigrams(found)
     logs = np.empty((len(found.starts), len(table)), np.float32)
     edges = np.stack([found.starts, np.minimum(found.ends, len(buckets) - 1)], 1).ravel()
@@ -102,44 +100,64 @@ def detect(found: tx.Words, table: np.ndarray, penalty: float) -> tuple[np.ndarr
     likelihood = np.exp(logs)
     share, _ = mixture(likelihood, starts, text, np.ones((len(filled), len(table)), np.float32))
     order = np.argsort(-share, axis=1, kind="stable")
-    words = np.diff(found.offsets)[filled]
-    chosen, reached = share, np.full(len(filled), -np.inf)
-    for size in range(1, min(MAX_LANGUAGES_PER_TEXT, len(table)) + 1):
-        allowed = np.zeros_like(share)
-        np.put_along_axis(allowed, order[:, :size], 1, axis=1)
+    cost = penalty * np.log(np.diff(found.offsets)[filled] + 1)
+    chosen, reached = np.zeros(share.shape), np.full(len(filled), -np.inf)
+    for size in range(1, len(table) + 1):
+        # no set explains a text better than with a log likelihood of 0
+        able = -cost * size > reached
+        if not able.any():
+            break
+        inside = able[text]
+        part_text = (np.cumsum(able) - 1)[text[inside]]
+        part_starts = np.flatnonzero(np.diff(part_text, prepend=-1))
+        allowed = np.zeros((int(able.sum()), len(table)), share.dtype)
+        np.put_along_axis(allowed, order[able, :size], 1, axis=1)
         if size == 1:  # nothing to estimate
-            part, fit = allowed, np.add.reduceat(logs[np.arange(len(text)), order[text, 0]], starts)
+            part, fit = allowed, np.add.reduceat(logs[inside][np.arange(len(part_text)), order[able][part_text, 0]],
+                                                 part_starts)
         else:
-            part, fit = mixture(likelihood, starts, text, allowed)
-        fit = fit - penalty * size * np.log(words + 1)
-        better = fit > reached
-        chosen = np.where(better[:, None], part, chosen)
-        reached = np.where(better, fit, reached)
-    best[filled] = chosen.argmax(1)
-    certainty[filled] = chosen.max(1)
-    return best, certainty
+            part, fit = mixture(likelihood[inside], part_starts, part_text, allowed)
+        fit = fit - cost[able] * size
+        better = fit > reached[able]
+        at = np.flatnonzero(able)[better]
+        chosen[at], reached[at] = part[better], fit[better]
+    shares[filled] = chosen
+    return shares
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, penalty: float = 2.0) -> DataFrame:
-    """Append lang_pred and score to every row with a text.
+    """Append lang_pred, score and languages to every row with a text.
 
     lang_pred is a language of `labelled`, or `und` for a null text or one
     without a letter.  score is the share of the text in that language, 0 for
-    `und`.  Appended columns replace columns of the same name.
+    `und`.  languages holds all languages of the text with their shares, largest
+    first; it is empty for `und`.  Appended columns replace columns of the same name.
     """
     languages, table = train(labelled)
     shared = docs.sparkSession.sparkContext.broadcast((languages, table))
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         names, logs = shared.value
-        best, share = detect(tx.words(batch.column("text")), logs, penalty)
-        return [pa.array(np.array(names + [_UNKNOWN], object)[best], pa.string()), pa.array(share, pa.float64())]
+        shares = detect(tx.words(batch.column("text")), logs, penalty)
+        known = np.array(names + [_UNKNOWN], object)
+        text, language = np.nonzero(shares)
+        order = np.lexsort((language, -shares[text, language], text))
+        text, language = text[order], language[order]
+        offsets = np.searchsorted(text, np.arange(len(shares) + 1))
+        first = np.append(language, -1)[np.where(np.diff(offsets) > 0, offsets[:-1], -1)]
+        mixed = pa.StructArray.from_arrays([pa.array(known[language], pa.string()), pa.array(shares[text, language])],
+                                           ["lang", "share"])
+        return [pa.array(known[first], pa.string()), pa.array(shares.max(1, initial=0.0)),
+                tx.list_array(mixed, offsets)]
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = tx.with_columns(docs.withColumn("_letter", has_letter), run, "lang_pred string, score double")
+    found = tx.with_columns(docs.withColumn("_letter", has_letter), run,
+                            "lang_pred string, score double, languages array<struct<lang:string,share:double>>")
     return found.withColumns({
         "lang_pred": F.when(F.col("_letter"), F.col("lang_pred")).otherwise(_UNKNOWN),
         "score": F.when(F.col("_letter"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))).otherwise(0.0),
+        "languages": F.when(F.col("_letter"), F.col("languages")).otherwise(
+            F.array().cast("array<struct<lang:string,share:double>>")),
     }).drop("_letter")
 
 
@@ -147,4 +165,4 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
     """Predict all documents from the labelled two thirds that aren't held out."""
     apart = held_out(1, 3)
     return identify_languages(docs.select("doc_id", "text"), docs.where(~apart)).select(
-        "doc_id", apart.alias("held_out"), "lang_pred", "score")
+        "doc_id", apart.alias("held_out"), "lang_pred", "score", "languages")
