@@ -1,4 +1,4 @@
-"""Named jobs over a folder of Parquet tables (`documents`, `benchmark`, `labels`, `pages`).
+"""Named jobs over a folder of Parquet tables (`documents`, `benchmark`, `labels`, `pages`, `embeddings`).
 
 Each job takes a session and the folder and returns a DataFrame; the operators
 beside this module do the work and have the wider interfaces.
@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.llm import (
-    decontaminate, jaccard_join, language_mixture, pieces, quality_rules, rule_classifier, suffix_tree,
-    toxicity, url_filter, warc)
+    byte_pairs, decontaminate, jaccard_join, language_mixture, merkle_manifest, pieces, quality_rules,
+    rule_classifier, suffix_tree, toxicity, url_filter, warc, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, by the model in the folder that TOKENIZER_DIR names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.with_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model, keep=["doc_id"])
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which some were changed."""
+    return merkle_manifest.document_proofs(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte pair tokens, and the digest of the text they decode to.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = byte_pairs.with_token_ids(_table(spark, folder, "documents").select("doc_id", "text"), model,
+                                        keep=["doc_id"])
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_pairs.with_decoded_text(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading whitened coordinates of every embedding, with the quality of the fit."""
+    return whitening.whitened_embeddings(_table(spark, folder, "embeddings"))
