@@ -45,10 +45,6 @@ class Whitening(NamedTuple):
     total: float             # variance of all dimensions
 
 
-def _values(column: pa.Array, dims: int) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(-1, dims)
-
-
 def centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     """n times the distance of whole-numbered rows from their mean, without rounding.
 
@@ -57,21 +53,34 @@ def centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return x * np.int64(n) - sums
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Rows of `x` (array<long>) as blocks of bytes, which every later pass reads without unpacking numbers."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x = pc.list_flatten(batch.column("x")).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([len(x) // batch.num_rows], pa.int32()), pa.array([x.tobytes()], pa.binary())],
+                    names=["dims", "block"])
+
+    return staged(rows.select("x").mapInArrow(run, "dims int, block binary"), "blocks")
+
+
 def _pass(fit: DataFrame, dims: int, measure, size: int) -> np.ndarray:
-    """Add up `measure(rows)`, an array of `size` numbers, over all rows."""
+    """Add up `measure(rows)`, an array of `size` numbers, over all rows of all blocks."""
     spark = fit.sparkSession.sparkContext
     kind = "long" if measure is _count_and_sum else "double"
 
     def run(batches):
         total = None
         for batch in batches:
-            if batch.num_rows:
-                found = measure(_values(batch.column("x"), dims))
+            for block in batch.column("block"):
+                found = measure(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, dims))
                 total = found if total is None else total + found
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total])], names=["sums"])
 
-    parts = (fit.select("x").coalesce(spark.defaultParallelism * TASKS_PER_CORE)
+    parts = (fit.select("block").coalesce(spark.defaultParallelism * TASKS_PER_CORE)
              .mapInArrow(run, f"sums array<{kind}>").collect())
     return np.sum([p[0] for p in parts], axis=0) if parts else np.zeros(size)
 
@@ -134,12 +143,11 @@ def bidiagonalise(product, dims: int, count: int, total: float) -> tuple[np.ndar
 
 
 def fit_whitening(fit: DataFrame, count: int) -> Whitening | None:
-    """Fit up to `count` components to the rows of `x`, an array<long> column; None without any variance.
+    """Fit up to `count` components to `packed` rows of equal length; None without any variance.
 
     Rows count as often as they occur.
     """
-    ship_code(fit.sparkSession)
-    first = fit.select(F.size("x")).first()
+    first = fit.select("dims").first()
     if first is None:
         return None
     dims = first[0]
@@ -188,13 +196,12 @@ def with_whitened(rows: DataFrame, fitted: Whitening) -> DataFrame:
     The deviation is the sum over dimensions of (n x - sums) ** 2, exact; it is
     null where it exceeds a long.
     """
-    ship_code(rows.sparkSession)
 
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _values(batch.column("x"), len(fitted.sums))
+            x = pc.list_flatten(batch.column("x")).to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             apart = centred(x, fitted.n, fitted.sums)
             large = np.square(apart.astype(float)).sum(axis=1) >= 2.0 ** 62
             yield pa.RecordBatch.from_arrays(
@@ -225,7 +232,8 @@ def whitened_embeddings(vectors: DataFrame, vector: str = "embedding", count: in
                   .select(F.col("vec_id").cast("long").alias("vec_id"), whole_numbers(vector).alias("x")), "vectors")
     lengths = rows.groupBy(F.size("x").alias("dims")).count().orderBy(F.desc("count"), F.desc("dims")).first()
     rows = rows.where(F.size("x") == (lengths.dims if lengths else 0))
-    fit = staged(rows.select("x").distinct(), "distinct-vectors")
+    ship_code(vectors.sparkSession)
+    fit = packed(rows.select("x").distinct())
     fitted = fit_whitening(fit, count)
     if fitted is None:
         return vectors.sparkSession.createDataFrame(
