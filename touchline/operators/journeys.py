@@ -24,6 +24,12 @@ Two choices keep this distributable when one user owns a third of all rows:
 
 Credit is computed on the pair rows from the conversion's prefix state, so
 no window over ``conv_id`` and no shuffle by conversion is needed.
+
+With a lookback, a journey is the difference of two prefixes: the one before
+the conversion and the one before its horizon.  Each conversion adds an event
+at its horizon to the scan, which reads off what to subtract.  The last closer
+of the prefix is also that of the journey, unless it lies before the horizon;
+then the journey has none.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.conform import CONVERSIONS_CONFORMED_CTE, SESSIONS_CONFORMED_CTE
+from touchline.sources import store
 
 DEFAULT_SEGMENT = "hour"
 DEFAULT_GRID_CHUNK = 2048
@@ -57,7 +64,7 @@ def _touch_key(ts: str, sid: str) -> F.Column:
 
 
 def user_scan(sessions: DataFrame, conversions: DataFrame,
-              segment: str = DEFAULT_SEGMENT) -> DataFrame:
+              segment: str = DEFAULT_SEGMENT, lookbacks: tuple[int, ...] = ()) -> DataFrame:
     """Sessions and conversions of every user with their prefix state.
 
     Session rows (kind 1) get ``s_upto`` (1-based rank among the user's
@@ -66,7 +73,9 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
     ``conv_rank``, ``holders`` and the (ts, id) keys of the last closer
     candidate, last non-impression touch and last touch before them.  If
     sessions carry a ``holder_weight``, its running sums over all touches
-    (``w_upto``) and over holder touches (``hw_upto``) are added.
+    (``w_upto``) and over holder touches (``hw_upto``) are added.  For every
+    conversion and number of days in ``lookbacks`` there is a horizon row
+    (kind -1) with the state before that many times 24 hours.
     """
     s_cols = sessions.columns
     weight = F.col("holder_weight")
@@ -86,19 +95,25 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
         F.col("conv_id").alias("eid"),
         F.lit(0).alias("h"), F.lit(0).alias("cl"), F.lit(0).alias("ni"),
         "conv_date", "revenue")
-    ev = sess.unionByName(conv, allowMissingColumns=True).withColumn(
-        "seg", F.date_trunc(segment, "ts"))
+    ev = sess.unionByName(conv, allowMissingColumns=True)
+    if lookbacks:
+        days = F.explode(F.array(*(F.lit(n) for n in lookbacks))).alias("lookback")
+        horizons = conv.select("*", days).withColumns({
+            "kind": F.lit(-1), "ts": F.col("ts") - F.make_dt_interval(hours=F.col("lookback") * 24)})
+        ev = ev.unionByName(horizons, allowMissingColumns=True)
+    ev = ev.withColumn("seg", F.date_trunc(segment, "ts"))
 
     key = _touch_key("ts", "eid")
-    is_s = F.col("kind") == 1
+    is_s, is_c = F.col("kind") == 1, F.col("kind") == 0
+    one_s, one_c = is_s.cast("int"), is_c.cast("int")
     buckets = ev.groupBy("user_id", "seg").agg(
-        F.sum("kind").alias("b_s"),
-        F.sum(1 - F.col("kind")).alias("b_c"),
+        F.sum(one_s).alias("b_s"),
+        F.sum(one_c).alias("b_c"),
         F.sum("h").alias("b_h"),
         F.max(F.when(F.col("cl") == 1, key)).alias("b_cl"),
         F.max(F.when(F.col("ni") == 1, key)).alias("b_ni"),
         F.max(F.when(is_s, key)).alias("b_any"),
-        F.min(F.when(~is_s, F.col("ts"))).alias("b_first_conv"),
+        F.min(F.when(is_c, F.col("ts"))).alias("b_first_conv"),
         *[F.sum(x).alias(f"b_{k}") for k, x in weights.items()])
     before = (Window.partitionBy("user_id").orderBy("seg")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -119,8 +134,8 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = ev.join(offsets, ["user_id", "seg"]).select(
         "*",
-        (F.col("o_s") + F.sum("kind").over(run)).alias("s_upto"),
-        (F.col("o_c") + F.sum(1 - F.col("kind")).over(run)).alias("c_upto"),
+        (F.col("o_s") + F.sum(one_s).over(run)).alias("s_upto"),
+        (F.col("o_c") + F.sum(one_c).over(run)).alias("c_upto"),
         (F.col("o_h") + F.sum("h").over(run)).alias("h_upto"),
         F.greatest(F.col("o_cl"), F.max(F.when(F.col("cl") == 1, key)).over(run)).alias("k_cl"),
         F.greatest(F.col("o_ni"), F.max(F.when(F.col("ni") == 1, key)).over(run)).alias("k_ni"),
@@ -132,7 +147,33 @@ def user_scan(sessions: DataFrame, conversions: DataFrame,
     return scanned
 
 
-def _pairs(scanned: DataFrame, grid_chunk: int) -> DataFrame:
+def _journey_states(scanned: DataFrame, lookback: int | None) -> DataFrame:
+    """Conversions with a journey: its first and last session rank, and its totals for credit."""
+    sums = [c for c in ("s_upto", "h_upto", "w_upto", "hw_upto") if c in scanned.columns]
+    convs = scanned.where(F.col("kind") == 0)
+    if lookback is None:
+        convs = convs.withColumns({f"{c}_before": F.lit(0) for c in sums})
+        inside = lambda k: F.col(k)
+    else:
+        horizons = scanned.where((F.col("kind") == -1) & (F.col("lookback") == lookback)).select(
+            "eid", *[F.col(c).alias(f"{c}_before") for c in sums])
+        convs = convs.join(horizons, "eid")
+        horizon = F.col("ts") - F.make_dt_interval(hours=F.lit(lookback * 24))
+        inside = lambda k: F.when(F.col(f"{k}.ts") >= horizon, F.col(k))
+    return convs.where(F.col("s_upto") > F.col("s_upto_before")).select(
+        "user_id",
+        F.col("eid").alias("conv_id"),
+        F.col("ts").alias("conv_ts"),
+        "conv_date", "revenue",
+        F.col("s_upto").alias("s_last"),
+        F.col("s_upto_before").alias("s_before"),
+        F.col("c_upto").alias("conv_rank"),
+        (F.col("h_upto") - F.col("h_upto_before")).alias("holders"),
+        F.coalesce(inside("k_cl"), inside("k_ni"), F.col("k_any")).alias("closer_key"),
+        *[(F.col(c) - F.col(f"{c}_before")).alias(c) for c in sums if c in ("w_upto", "hw_upto")])
+
+
+def _pairs(scanned: DataFrame, grid_chunk: int, lookback: int | None) -> DataFrame:
     g = F.lit(grid_chunk)
     sessions = scanned.where(
         (F.col("kind") == 1) & (F.col("user_conversions") > F.col("c_upto"))
@@ -142,54 +183,46 @@ def _pairs(scanned: DataFrame, grid_chunk: int) -> DataFrame:
         F.col("ts").alias("session_ts"),
         *[c for c in _SESSION_CARRY if c in scanned.columns],
         "engagement_phase",
-        F.col("s_upto").cast("int").alias("position"),
+        F.col("s_upto").alias("s_rank"),
         F.col("c_upto").alias("conv_before"),
         F.floor((F.col("s_upto") - 1) / g).alias("s_chunk"),
         F.explode(F.sequence(F.floor(F.col("c_upto") / g),
                              F.floor((F.col("user_conversions") - 1) / g))).alias("c_chunk"))
-    convs = scanned.where(
-        (F.col("kind") == 0) & (F.col("s_upto") > 0)
-    ).select(
-        "user_id",
-        F.col("eid").alias("conv_id"),
-        F.col("ts").alias("conv_ts"),
-        "conv_date", "revenue",
-        F.col("s_upto").cast("int").alias("journey_length"),
-        F.col("c_upto").alias("conv_rank"),
-        F.col("h_upto").alias("holders"),
-        F.coalesce("k_cl", "k_ni", "k_any").alias("closer_key"),
-        *[c for c in ("w_upto", "hw_upto") if c in scanned.columns],
-        F.floor((F.col("c_upto") - 1) / g).alias("c_chunk"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"),
-                             F.floor((F.col("s_upto") - 1) / g))).alias("s_chunk"))
+    convs = _journey_states(scanned, lookback).select(
+        "*",
+        (F.col("s_last") - F.col("s_before")).cast("int").alias("journey_length"),
+        F.floor((F.col("conv_rank") - 1) / g).alias("c_chunk"),
+        F.explode(F.sequence(F.floor(F.col("s_before") / g),
+                             F.floor((F.col("s_last") - 1) / g))).alias("s_chunk"))
     joined = sessions.join(convs, ["user_id", "s_chunk", "c_chunk"]).where(
-        F.col("conv_rank") > F.col("conv_before"))
-    return joined.drop("s_chunk", "c_chunk", "conv_before", "conv_rank")
+        (F.col("conv_rank") > F.col("conv_before")) & (F.col("s_rank") > F.col("s_before")))
+    return (joined.withColumn("position", (F.col("s_rank") - F.col("s_before")).cast("int"))
+            .drop("s_chunk", "c_chunk", "conv_before", "conv_rank", "s_rank", "s_before", "s_last"))
 
 
-def journey_pairs(sessions: DataFrame, conversions: DataFrame,
-                  segment: str = DEFAULT_SEGMENT,
-                  grid_chunk: int = DEFAULT_GRID_CHUNK,
-                  weights: DataFrame | None = None) -> DataFrame:
-    """Every (conversion, earlier session of the same user) pair with its credit.
-
-    Besides the journey columns it carries the session's date, campaign,
-    market and device, the conversion's time, date and revenue, and the phase
-    credit, so reports aggregate straight from it.
-
-    ``weights`` (channel_name, weight > 0; one row per channel) shares holder
-    credit in proportion to the weights of the touched channels instead of
-    equally.
-    """
+def scan_buyers(sessions: DataFrame, conversions: DataFrame, segment: str = DEFAULT_SEGMENT,
+                weights: DataFrame | None = None, lookbacks: tuple[int, ...] = ()) -> DataFrame:
+    """The user scan of everybody who buys, written once: sessions and conversions both read it."""
     # visitors who never buy have no journey; they needn't pass through the scan
     sessions = sessions.join(conversions.select("user_id"), "user_id", "left_semi")
     if weights is not None:
         weights = weights.select("channel_name", F.col("weight").alias("holder_weight"))
         sessions = sessions.join(weights, "channel_name", "left").withColumn(
             "holder_weight", F.coalesce("holder_weight", F.lit(UNSEEN_WEIGHT)))
-    pairs = _pairs(user_scan(sessions, conversions, segment), grid_chunk)
+    carried = [c for c in _SESSION_CARRY if c in sessions.columns]
+    scanned = user_scan(sessions, conversions, segment, lookbacks).select(
+        "user_id", "kind", "eid", "ts", "conv_date", "revenue", "engagement_phase", "user_conversions",
+        "s_upto", "c_upto", "h_upto", "k_cl", "k_ni", "k_any", *carried,
+        *(["w_upto", "hw_upto"] if weights is not None else []), *(["lookback"] if lookbacks else []))
+    return store.stage(sessions.sparkSession, scanned, "user-scan")
+
+
+def credited_pairs(scanned: DataFrame, grid_chunk: int = DEFAULT_GRID_CHUNK,
+                   lookback: int | None = None) -> DataFrame:
+    """Journey rows with their credit, from a scan that has the horizons of the lookback."""
+    pairs = _pairs(scanned, grid_chunk, lookback)
     initializer = (F.col("position") == 1).cast("double")
-    if weights is None:
+    if "holder_weight" not in scanned.columns:
         among_holders = F.col("holder_engagement") / F.col("holders")
         among_all = 1.0 / F.col("journey_length")
     else:
@@ -206,6 +239,28 @@ def journey_pairs(sessions: DataFrame, conversions: DataFrame,
             .drop("closer_key", "holders", "holder_weight", "w_upto", "hw_upto"))
 
 
+def journey_pairs(sessions: DataFrame, conversions: DataFrame,
+                  segment: str = DEFAULT_SEGMENT,
+                  grid_chunk: int = DEFAULT_GRID_CHUNK,
+                  weights: DataFrame | None = None, lookback: int | None = None) -> DataFrame:
+    """Every (conversion, earlier session of the same user) pair with its credit.
+
+    Besides the journey columns it carries the session's date, campaign,
+    market and device, the conversion's time, date and revenue, and the phase
+    credit, so reports aggregate straight from it.
+
+    ``weights`` (channel_name, weight > 0; one row per channel) shares holder
+    credit in proportion to the weights of the touched channels instead of
+    equally.
+
+    ``lookback`` limits journeys to sessions of that many times 24 hours before
+    the conversion; a session exactly at the limit counts.  By default journeys
+    reach back without limit.
+    """
+    lookbacks = () if lookback is None else (lookback,)
+    return credited_pairs(scan_buyers(sessions, conversions, segment, weights, lookbacks), grid_chunk, lookback)
+
+
 def customer_journeys(sessions: DataFrame, conversions: DataFrame, **kw) -> DataFrame:
     """One row per (conv_id, session_id) with position and journey length."""
     return journey_pairs(sessions, conversions, **kw).select(*JOURNEY_COLUMNS)
@@ -223,18 +278,16 @@ def phase_credits(sessions: DataFrame, conversions: DataFrame, **kw) -> DataFram
     return journey_pairs(sessions, conversions, **kw).select(*CREDIT_COLUMNS)
 
 
-def unattributed_conversions(sessions: DataFrame, conversions: DataFrame,
-                             segment: str = DEFAULT_SEGMENT) -> DataFrame:
+def unattributed_conversions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Conversions with no session of their user strictly before them.
 
-    Read off the user scan (journey length 0), so it needs no pair rows.
+    Only the time of each buyer's first session is needed.
     """
-    scanned = user_scan(sessions, conversions, segment)
-    lone = scanned.where((F.col("kind") == 0) & (F.col("s_upto") == 0)).select(
-        F.col("eid").alias("conv_id"), "user_id", F.col("ts").alias("conv_ts"), "revenue")
-    no_user = conversions.where(F.col("user_id").isNull()).select(
-        "conv_id", "user_id", "conv_ts", "revenue")
-    return lone.unionByName(no_user)
+    first = (sessions.join(conversions.select("user_id"), "user_id", "left_semi")
+             .groupBy("user_id").agg(F.min("session_ts").alias("first_ts")))
+    return (conversions.join(first, "user_id", "left")
+            .where(F.col("first_ts").isNull() | (F.col("first_ts") >= F.col("conv_ts")))
+            .select("conv_id", "user_id", "conv_ts", "revenue"))
 
 
 # Reference SQL (DuckDB): the journeys and their phase credit written the

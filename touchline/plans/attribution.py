@@ -45,7 +45,8 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     """Daily end-to-end run; returns the report of this run with CPO and ROAS.
 
     With a date range, only its conversions are attributed and reported.  The
-    stored report keeps the credit of all others.
+    stored report keeps the credit of all others, and gets every session date it
+    lacks, so runs over separate ranges add up to one run over all dates.
     """
     tables = store.create_result_tables(spark, root)
     sessions = conform_sessions(session_sources)
@@ -78,13 +79,15 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
 
 def _affected_dates(spark: SparkSession, tables: store.ResultTables, in_range: DataFrame,
                     pairs: DataFrame, sessions: DataFrame) -> list:
-    """Session dates whose report changes when the range's conversions get new credit."""
+    """Session dates whose report changes: by new credit, or because the store doesn't hold them yet."""
     old = store.read_attribution(spark, tables).join(
         in_range.select("conv_id"), "conv_id", "left_semi")
     old_dates = old.join(sessions.select("session_id", "event_date"), "session_id")
+    stored = store.read_channel_reporting(spark, tables).select(F.col("date").alias("event_date"))
+    new_dates = sessions.select("event_date").distinct().join(stored, "event_date", "left_anti")
     # Session dates are calendar days, a bounded list.
-    return [r[0] for r in old_dates.select("event_date")
-            .union(pairs.select("event_date")).distinct().collect()]
+    return [r[0] for r in old_dates.select("event_date").union(pairs.select("event_date"))
+            .union(new_dates).distinct().collect()]
 
 
 def _rebuild_report(spark: SparkSession, tables: store.ResultTables, sessions: DataFrame,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import conform, journeys, reporting
+from touchline.operators import conform, journeys, lookbacks, reporting
 from touchline.operators.attribution import channel_credit_shares, vendor_credit
 from touchline.plans.attribution import run_attribution
 from touchline.plans.common import Conformed
@@ -57,6 +57,12 @@ def phase_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.phase_credits(c.sessions, c.conversions)
 
 
+def lookback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per channel when journeys reach back 7, 30 or 90 days or without limit."""
+    c = Conformed(Tables(spark, data_dir))
+    return lookbacks.compare_lookbacks(c.sessions, c.conversions)
+
+
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions without any earlier session of their user."""
     c = Conformed(Tables(spark, data_dir))
@@ -158,23 +164,29 @@ def _law_values(df: DataFrame, side: str, values: dict[str, str]) -> DataFrame:
 
 
 def channel_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The laws of the daily report checked against independently computed totals.
+    """The laws of the daily report: its stored totals against totals of the inputs.
 
-    One row per law: total report cost equals the cost of all conformed
-    sessions, total credit equals the number of credited conversions, and
-    credited revenue equals the revenue of those conversions.  Every side is
-    a single aggregate; ``holds`` allows a relative tolerance of 1e-6.
+    One row per law: total report cost equals the cost recorded for known
+    sessions, total credit the number of conversions with an earlier session,
+    and credited revenue the revenue of those conversions.  The expected side
+    takes neither journeys nor report tables, so a lost conversion or a cost
+    counted twice shows.  ``holds`` allows a relative tolerance of 1e-6.
     """
-    c = Conformed(Tables(spark, data_dir))
-    pairs = store.stage(spark, journeys.journey_pairs(c.sessions, c.conversions).select(
-        "conv_id", "ihc", "revenue", "channel_name", "event_date"), "reconcile-pairs")
-    costed = reporting.attach_costs(c.sessions, c.t.session_costs)
-    report = reporting.channel_report(costed, pairs, with_kpis=False)
+    t = Tables(spark, data_dir)
+    tables = run_attribution(spark, t.session_sources, t.session_costs, t.conversions,
+                             shared_dir(spark, "reconciled-run"), export=False).tables
+    return reconcile_report(store.read_channel_reporting(spark, tables), Conformed(t))
+
+
+def reconcile_report(report: DataFrame, inputs: Conformed) -> DataFrame:
+    """Totals of a channel report against those of the conformed inputs, one row per law."""
     actual = report.agg(F.sum("cost").alias("c"), F.sum("ihc").alias("i"),
                         F.sum("ihc_revenue").alias("r"))
-    credited = pairs.select("conv_id").distinct().join(c.conversions, "conv_id")
-    expected_conv = credited.agg(F.count("*").alias("n"), F.sum("revenue").alias("r"))
-    expected_cost = costed.agg(F.sum("cost").alias("c"))
+    lone = journeys.unattributed_conversions(inputs.sessions, inputs.conversions)
+    expected_conv = inputs.conversions.join(lone, "conv_id", "left_anti").agg(
+        F.count("*").alias("n"), F.sum("revenue").alias("r"))
+    expected_cost = inputs.t.session_costs.join(inputs.sessions, "session_id", "left_semi").agg(
+        F.sum("cost").alias("c"))
     long = (_law_values(actual, "actual", {"total_cost": "c", "total_ihc": "i",
                                            "total_ihc_revenue": "r"})
             .unionByName(_law_values(expected_cost, "expected", {"total_cost": "c"}))
