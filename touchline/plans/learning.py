@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import learned
+from touchline.operators import learned, removal
 from touchline.operators.journeys import phase_credits
 from touchline.plans.common import Conformed
 from touchline.session import shared_dir
@@ -30,6 +30,11 @@ def channel_conversion_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.channel_weights(Tables(spark, data_dir).journey_samples)
 
 
+def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions that would go missing without each channel, by conversion type."""
+    return removal.channel_removal_effect(Tables(spark, data_dir).journey_samples)
+
+
 def learned_phase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phase credit whose holder part follows the channels' learned conversion rates.
 
