@@ -333,6 +333,8 @@ FROM journeys"""
 PHASE_CREDIT_SQL = _BASE + """SELECT conv_id, session_id, initializer, holder, closer, ihc
 FROM credit_ihc"""
 
+SESSION_DATE_CREDIT_SQL = _BASE + """SELECT conv_id, session_id, event_date, ihc FROM credit_ihc"""
+
 UNATTRIBUTED_CONVERSIONS_SQL = (
     f"WITH {SESSIONS_CONFORMED_CTE},\n{CONVERSIONS_CONFORMED_CTE}\n"
     """SELECT c.conv_id, c.user_id, c.conv_ts, c.revenue FROM conversions_c c

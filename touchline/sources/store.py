@@ -131,6 +131,15 @@ def clear_partitions(spark: SparkSession, path: str, part: str,
         _empty(spark, data_schema).write.mode("overwrite").parquet(f"{path}/{part}={v}")
 
 
+def replace_values(spark: SparkSession, rows: DataFrame, path: str, part: str, schema: T.StructType,
+                   values: set) -> None:
+    """Make ``rows`` all that a table holds under the given partition values; others stay untouched."""
+    staged = stage(spark, rows.select(*schema.names), "replaced")
+    _replace_partitions(staged, path, part)
+    present = {r[0] for r in staged.select(part).distinct().collect()}
+    clear_partitions(spark, path, part, schema, sorted(set(values) - present))
+
+
 def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str], part: str,
                 schema: T.StructType, winner: list[str] | None = None,
                 replace_keys: DataFrame | None = None, parts_hint: list | None = None) -> list:
