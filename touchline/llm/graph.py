@@ -31,9 +31,11 @@ def attach(rows: DataFrame, key: str, table: DataFrame, value: str, total: int,
     with a null key, are spread by the column `spread`, so none meet in one task.
     """
     hot = F.col("n") * HOT_KEYS >= total
+    # always 0, but computed: Spark would drop a constant from the join's keys and gather the spread rows
+    salt = F.pmod(F.col("n"), F.lit(1)).cast("long")
     often = table.where(hot).select(F.col(key).alias("_hot_key"), F.col(value).alias("_hot_value"))
     others = table.where(~hot).select(F.col(key).alias("_key"), F.col(value).alias("_value"),
-                                      F.lit(0).cast("long").alias("_salt"))
+                                      salt.alias("_salt"))
     met = rows.join(F.broadcast(often), F.col(key) == F.col("_hot_key"), "left")
     met = met.withColumn("_rest", F.when(F.col("_hot_key").isNull(), F.col(key)))
     met = met.withColumn("_spread", F.when(F.col("_rest").isNull(), F.xxhash64(spread)).otherwise(F.lit(0)))
