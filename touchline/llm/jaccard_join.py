@@ -37,6 +37,10 @@ from touchline.session import ship_code
 
 #: Set elements compared in one block; a block pair holds twice as many.
 BLOCK_ELEMENTS = 1_000_000
+#: What the cost model assumes of notices, menus and quotes: one in so many pairs
+#: of unrelated texts has this share of its elements in common.
+PASSAGE_PAIRS = 1e-6
+PASSAGE_SHARE = 1 / 3
 
 
 class Scheme(NamedTuple):
@@ -76,13 +80,24 @@ def choose_scheme(difference: int, size: int, rows: int) -> Scheme:
     elements.  Either budgets of 2 or spare segments make that rarer: with s
     spare segments, s + 1 are equal in a similar pair, so a set with at most s
     empty segments needs no signatures for them.
+
+    Unrelated sets also match where a whole segment lies in a passage that they
+    share, which is likelier the smaller segments are.  Such pairs grow with the
+    square of the rows.  So large tables get fewer and larger segments with
+    budget 2, although these need a signature per element.
     """
+    def shared(segments: int, wide: int) -> float:
+        """Cost of comparing the pairs that match in a shared passage."""
+        alike = (segments + wide * size / segments / PASSAGE_SHARE) * PASSAGE_SHARE ** (size / segments)
+        return PASSAGE_PAIRS * float(rows) ** 2 * min(1.0, alike) * size
+
     best = None
     for wide in range((difference + 1) // 2 + 1):
         segments = difference + 1 - wide
         per_segment = size / segments
         chance = (segments - wide + wide * (1 + 2 * per_segment)) * math.exp(-2 * per_segment)
-        cost = rows * (segments + wide * per_segment) + float(rows) ** 2 * chance * size
+        cost = (rows * (segments + wide * per_segment) + float(rows) ** 2 * chance * size
+                + shared(segments, wide))
         if best is None or cost < best[0]:
             best = cost, Scheme(segments, wide, 0)
         elif cost > 4 * best[0]:
@@ -94,7 +109,7 @@ def choose_scheme(difference: int, size: int, rows: int) -> Scheme:
         # at most this likely, more than `spare` segments of a set are empty
         crowded = math.exp(min(0.0, _log_choices(segments, spare + 1)
                                + size * math.log1p(-(spare + 1) / segments))) if spare + 1 < segments else 0.0
-        cost = rows * segments + float(rows) ** 2 * crowded ** 2 * size
+        cost = rows * segments + float(rows) ** 2 * crowded ** 2 * size + shared(segments, 0)
         if cost < best[0]:
             best = cost, Scheme(segments, 0, spare)
     return best[1]
