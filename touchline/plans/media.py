@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import media_mix as mm
+from touchline.operators import roi_uncertainty
 from touchline.session import shared_dir
 from touchline.sources import store
 from touchline.sources.tables import Tables
@@ -52,6 +53,11 @@ def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return mm.channel_roi(mm.channel_contributions(d, mm.ols_coefficients(d)), weekly)
 
 
+def channel_roi_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval of each channel's return per series, and how likely it is the best."""
+    return roi_uncertainty.channel_roi_uncertainty(store.stage(spark, _weekly(spark, data_dir), "weekly"))
+
+
 def _posteriors(spark: SparkSession, weekly: DataFrame) -> DataFrame:
     return store.stage(spark, mm.candidate_posteriors(weekly, CANDIDATES, CANDIDATE_SEED),
                        "posteriors")
