@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import conform, journeys, lookbacks, reporting
+from touchline.operators import conform, journeys, lookbacks, maturity, reporting
 from touchline.operators.attribution import channel_credit_shares, vendor_credit
 from touchline.plans.attribution import run_attribution
 from touchline.plans.common import Conformed
@@ -63,6 +63,12 @@ def lookback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookbacks.compare_lookbacks(c.sessions, c.conversions)
 
 
+def credit_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a session day's credit that is known after 0 to 90 days, per channel."""
+    c = Conformed(Tables(spark, data_dir))
+    return maturity.credit_maturity(c.sessions, c.conversions)
+
+
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions without any earlier session of their user."""
     c = Conformed(Tables(spark, data_dir))
