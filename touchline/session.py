@@ -83,7 +83,7 @@ def shared_dir(spark: SparkSession, purpose: str = "run") -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_code(spark: SparkSession, *packages) -> None:
@@ -99,7 +99,7 @@ def ship_code(spark: SparkSession, *packages) -> None:
     sc = spark.sparkContext
     for pkg in packages or (touchline,):
         name = pkg.__name__.split(".")[0]
-        key = (id(sc), name)
+        key = (sc.applicationId, name)
         if key in _SHIPPED:
             continue
         top = sys.modules[name]
