@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import conform, journeys, lookbacks, maturity, reporting
+from touchline.operators import acquisition, conform, journeys, lookbacks, maturity, reporting, true_figures
 from touchline.operators.attribution import channel_credit_shares, vendor_credit
 from touchline.plans.attribution import run_attribution
 from touchline.plans.common import Conformed
@@ -122,6 +122,27 @@ def channel_credit_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_credit_shares(t.attribution_customer_journey, _sessions(t))
 
 
+def corrected_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report on backend conversions and platform cost, next to the tracked figures.
+
+    Backend and platform rows with an invalid date are written to a quarantine.
+    """
+    c = Conformed(Tables(spark, data_dir))
+    backend = true_figures.with_valid_date(c.t.conversions_backend, "conv_date")
+    platform = true_figures.with_valid_date(c.t.adwords_costs, "event_date")
+    store.stage(spark, backend.quarantine, "quarantined-backend-conversions")
+    store.stage(spark, platform.quarantine, "quarantined-platform-costs")
+    sessions = store.stage(spark, reporting.attach_costs(c.sessions, c.t.session_costs), "session-costs")
+    return true_figures.corrected_report(sessions, c.conversions, backend.rows, platform.rows)
+
+
+def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, accumulated revenue and cost per month of first purchase, channel and age."""
+    c = Conformed(Tables(spark, data_dir))
+    sessions = store.stage(spark, reporting.attach_costs(c.sessions, c.t.session_costs), "session-costs")
+    return acquisition.acquisition_value(sessions, c.conversions)
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined landed rows per table, reason and arrival day."""
     t = Tables(spark, data_dir)
