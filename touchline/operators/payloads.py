@@ -37,17 +37,20 @@ def journey_payloads(pairs: DataFrame) -> DataFrame:
 
 def pack_chunks(payloads: DataFrame, max_journeys: int, max_sessions: int,
                 bucket_journeys: int = 50_000) -> DataFrame:
-    """Assign every journey a chunk id without splitting journeys."""
+    """Assign every journey a chunk id without splitting journeys.
+
+    Packing only sees ids and lengths; the journeys join the result.
+    """
     n = payloads.count()
     buckets = max(1, min(math.ceil(n / max(bucket_journeys, max_journeys)),
                          math.ceil(n / max_journeys)))
-    j = payloads.withColumn("bucket", F.pmod(F.xxhash64("conv_id"), F.lit(buckets)))
+    j = payloads.select("conv_id", "n_sessions").withColumn("bucket", F.pmod(F.xxhash64("conv_id"), F.lit(buckets)))
     j = j.withColumn("oversize", F.col("n_sessions") > max_sessions)
     order = Window.partitionBy("bucket", "oversize").orderBy("conv_id")
     j = j.withColumn("r", F.row_number().over(order) - 1)
 
     big = j.where("oversize").select(
-        "conv_id", "journey", "n_sessions", "oversize",
+        "conv_id", "oversize",
         (F.lit(1 << 62) + F.col("bucket") * F.lit(1 << 32) + F.col("r")).alias("chunk_id"))
 
     small = j.where(~F.col("oversize")).withColumn("block", F.floor(F.col("r") / max_journeys))
@@ -73,7 +76,6 @@ def pack_chunks(payloads: DataFrame, max_journeys: int, max_sessions: int,
     ).select(F.col("z.conv_id").alias("conv_id"),
              (F.col("bucket") * F.lit(1 << 40) + F.col("block") * F.lit(max_journeys)
               + F.col("z.idx")).alias("chunk_id"))
-    small_out = small.join(assigned, "conv_id").select(
-        "conv_id", "journey", "n_sessions", "oversize", "chunk_id")
-    return big.unionByName(small_out).select(
+    chunks = big.unionByName(assigned.withColumn("oversize", F.lit(False)))
+    return payloads.join(chunks, "conv_id").select(
         "conv_id", F.col("chunk_id").cast("bigint"), "journey", "n_sessions", "oversize")

@@ -17,6 +17,7 @@ from touchline.functions.parsing import TIME_PATTERN, strict_date
 from touchline.operators.conform import (
     CONVERSIONS_CONFORMED_CTE as _CONV, SESSIONS_CONFORMED_CTE as _SESS)
 from touchline.operators.reporting import attach_costs
+from touchline.sources import store
 
 MONEY_TOLERANCE = 0.01
 # Money is summed as an exact decimal so that tolerance checks such as
@@ -143,17 +144,16 @@ def conversion_patterns(conversions: DataFrame) -> DataFrame:
 def channel_stability(sessions: DataFrame) -> DataFrame:
     """Daily sessions and share per channel with shift flags; absent days count 0.
 
-    The grid of every date times every channel is built by exploding each
-    distinct channel over the overall date span, whose two bounds are read
-    first (one row per channel and day).
+    Sessions are counted once, to one row per channel and day.  Date span and
+    channels come from those counts, and each channel is exploded over the span.
     """
-    lo, hi = sessions.agg(F.min("event_date"), F.max("event_date")).first()
+    daily = store.stage(sessions.sparkSession, sessions.groupBy(
+        F.col("event_date").alias("date"), "channel_name").agg(F.count("*").alias("sessions")), "daily-sessions")
+    lo, hi = daily.agg(F.min("date"), F.max("date")).first()
     if lo is None:
         lo = hi = datetime.date(1970, 1, 1)
-    grid = sessions.select("channel_name").distinct().select(
+    grid = daily.select("channel_name").distinct().select(
         "channel_name", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
-    daily = sessions.groupBy(F.col("event_date").alias("date"), "channel_name").agg(
-        F.count("*").alias("sessions"))
     g = (grid.join(daily, ["date", "channel_name"], "left")
          .withColumn("sessions", F.coalesce("sessions", F.lit(0)).cast("bigint")))
     day_total = F.sum("sessions").over(Window.partitionBy("date"))

@@ -143,3 +143,22 @@ SELECT conv_id, session_id, ihc, conv_date FROM credit_ihc"""
 CREDIT_ONLY_SQL = _ALL + """
 noop AS (SELECT 1)
 SELECT conv_id, session_id, ihc FROM credit_ihc"""
+
+LEARNED_CHANNEL_REPORT_SQL = _ALL + """
+exposed AS (
+    SELECT DISTINCT journey_id, converted, lower(regexp_replace(t.channel_name, '^\\s+|\\s+$', '', 'g')) AS channel_name
+    FROM (SELECT journey_id, converted, unnest(sessions) AS t FROM journey_samples WHERE conversion_type = 'purchase')
+),
+learned AS (SELECT channel_name, (sum(converted) + 1) / (count(*) + 2) AS weight FROM exposed
+            WHERE channel_name IS NOT NULL GROUP BY 1),
+weighted AS (SELECT c.*, coalesce(l.weight, 0.5) AS weight
+             FROM credit c LEFT JOIN learned l ON l.channel_name = c.channel_name),
+shared AS (
+    SELECT *, (initializer + closer + CASE
+        WHEN n_holders > 0 THEN holder_engagement * weight / sum(holder_engagement * weight) OVER (PARTITION BY conv_id)
+        ELSE weight / sum(weight) OVER (PARTITION BY conv_id) END) / 3.0 AS learned_ihc FROM weighted
+),
+credit_day AS (SELECT channel_name, event_date AS date, sum(learned_ihc) AS ihc,
+                      sum(learned_ihc * revenue) AS ihc_revenue FROM shared GROUP BY 1, 2)
+SELECT r.*, coalesce(l.weight, 0.5) AS weight FROM (
+""" + _REPORT_SELECT.format(kpis=_KPIS) + ") r LEFT JOIN learned l ON l.channel_name = r.channel_name"

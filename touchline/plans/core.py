@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators import acquisition, conform, journeys, lookbacks, maturity, reporting, true_figures
+from touchline.operators import acquisition, conform, journeys, lookbacks, maturity, repair, reporting, true_figures
 from touchline.operators.attribution import channel_credit_shares, vendor_credit
 from touchline.plans.attribution import run_attribution
 from touchline.plans.common import Conformed
@@ -143,6 +143,22 @@ def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.acquisition_value(sessions, c.conversions)
 
 
+def vendor_credit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor credit where it adds up, computed credit for all other conversions with a journey.
+
+    The repaired credit is stored as an attribution table, refused vendor rows in its quarantine.
+    """
+    c = Conformed(Tables(spark, data_dir))
+    pairs = store.stage(spark, journeys.journey_pairs(c.sessions, c.conversions).select(
+        "conv_id", "session_id", "conv_date", "ihc"), "journey-pairs")
+    repaired = repair.repair_credit(c.t.attribution_customer_journey, pairs)
+    tables = store.create_result_tables(spark, shared_dir(spark, "repaired-credit"))
+    repaired.refused.write.parquet(tables.quarantine("attribution_customer_journey"))
+    rows = store.stage(spark, repaired.rows, "repaired")
+    store.upsert_attribution(spark, rows, tables)
+    return rows.drop("conv_date")
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined landed rows per table, reason and arrival day."""
     t = Tables(spark, data_dir)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.parsing import clean_label
 from touchline.operators import learned, removal
-from touchline.operators.journeys import phase_credits
+from touchline.operators.journeys import UNSEEN_WEIGHT, journey_pairs, phase_credits
+from touchline.operators.reporting import attach_costs, channel_report
 from touchline.plans.common import Conformed
 from touchline.session import shared_dir
+from touchline.sources import store
 from touchline.sources.tables import Tables
 
 HELD_OUT_DIGITS = ["0", "1", "2"]
@@ -42,14 +45,34 @@ def learned_phase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     with channel names cleaned as those of sessions are.
     """
     t = Tables(spark, data_dir)
-    clean = F.transform("sessions", lambda s: s.withField(
-        "channel_name", F.lower(F.trim(s["channel_name"]))))
-    samples = t.journey_samples.withColumn("sessions", clean).withColumn(
-        "conversion_type", F.lit("all"))
+    samples = _with_clean_channels(t.journey_samples).withColumn("conversion_type", F.lit("all"))
     c = Conformed(t)
     return phase_credits(c.sessions, c.conversions, weights=learned.channel_weights(samples))
 
 
+def _with_clean_channels(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("sessions", F.transform("sessions", lambda s: s.withField(
+        "channel_name", clean_label(s["channel_name"]))))
+
+
+def learned_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report on credit whose holder part follows the channels' purchase rates.
+
+    The weights are learned from all purchase journeys and stored, and so is the
+    credit.  `weight` is the channel's; one never seen in a journey has UNSEEN_WEIGHT.
+    """
+    t = Tables(spark, data_dir)
+    samples = _with_clean_channels(t.journey_samples.where("conversion_type = 'purchase'"))
+    weights = store.stage(spark, learned.channel_weights(samples), "channel-weights").select("channel_name", "weight")
+    c = Conformed(t)
+    pairs = store.stage(spark, journey_pairs(c.sessions, c.conversions, weights=weights).select(
+        "conv_id", "session_id", "ihc", "conv_date", "channel_name", "event_date", "revenue"), "journey-pairs")
+    tables = store.create_result_tables(spark, shared_dir(spark, "learned-attribution"))
+    store.upsert_attribution(spark, pairs, tables)
+    report = channel_report(attach_costs(c.sessions, t.session_costs), pairs)
+    return report.join(weights, "channel_name", "left").fillna(UNSEEN_WEIGHT, ["weight"])
+
+
 def attribution_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights fitted on users not ending in 0-2, scored on those that do."""
     j = Tables(spark, data_dir).journey_samples

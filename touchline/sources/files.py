@@ -164,16 +164,16 @@ def read_sqlite_archives(spark: SparkSession, path: str, table: str,
                     con = sqlite3.connect(":memory:")
                     try:
                         con.deserialize(data)
-                        found_rows = con.execute(select)
-                        # all or nothing: a broken page may only show up at the end
-                        decoded = [typed(p, rows) for rows in
-                                   iter(lambda: found_rows.fetchmany(CHUNK_ROWS), [])]
+                        # all or nothing: a broken page may only show up at the end, so read all once before
+                        for _ in con.execute(select):
+                            pass
+                        found = True
+                        cursor = con.execute(select)
+                        yield from (typed(p, rows) for rows in iter(lambda: cursor.fetchmany(CHUNK_ROWS), []))
                     except sqlite3.Error:
                         continue
                     finally:
                         con.close()
-                    found = True
-                    yield from decoded
                 if not found:
                     yield report(p, f"no table {table}")
 
