@@ -25,8 +25,6 @@ from touchline.session import ship_code
 
 #: Labelled texts to learn from; beyond that, those with the smallest hash of their id.
 MAX_LABELLED = 30_000
-#: Voters kept, by strength of association.
-MAX_VOTERS = 1_500
 #: How many times likelier a voter must fire on toxic texts than on others.
 MIN_RATIO = 8.0
 #: Least likelihood ratio statistic, far beyond what chance gives a single feature.
@@ -82,16 +80,18 @@ def _count(batches):
 
 
 def find_voters(labelled: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """Features that mark toxic texts beyond chance, strongest first up to MAX_VOTERS, sorted."""
+    """All features that mark toxic texts beyond chance, sorted.
+
+    Their number is bounded by what MAX_LABELLED texts can hold.
+    """
     counts = (labelled.mapInArrow(_count, "feature long, toxic long, clean long").groupBy("feature")
-              .agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a >= 3"))
+              .agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")))
     rate = toxic / (toxic + clean)
     seen = F.col("a") + F.col("b")
     term = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     evidence = 2 * (term(F.col("a"), seen * rate) + term(F.col("b"), seen * (1 - rate)))
     ratio = (F.col("a") / toxic) / ((F.col("b") + 0.5) / clean)
-    kept = (counts.where((ratio >= MIN_RATIO) & (evidence >= MIN_EVIDENCE))
-            .orderBy(evidence.desc(), "feature").limit(MAX_VOTERS).select("feature").toPandas())
+    kept = counts.where((ratio >= MIN_RATIO) & (evidence >= MIN_EVIDENCE)).select("feature").toPandas()
     return np.sort(kept["feature"].to_numpy(np.int64))
 
 
@@ -142,9 +142,10 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
     chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
               .agg(F.max("toxic").cast("long").alias("toxic"))
               .orderBy(F.xxhash64("doc_id")).limit(max_labelled))
-    # at most max_labelled short rows, so they can go to every task
+    # copies count once for each label they carry, so the order of rows doesn't matter;
+    # there are at most max_labelled short rows, so they can go to every task
     labelled = staged(docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
-                      .select("toxic", "text").dropDuplicates(["text"]), "labelled")
+                      .select("toxic", "text").distinct(), "labelled")
     total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     nothing = np.zeros(0, np.int64), np.zeros(0), float(np.log((toxic + 0.5) / (total - toxic + 0.5)))
     if not toxic or toxic == total:
