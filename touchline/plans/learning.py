@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import clean_label
-from touchline.operators import learned, removal
+from touchline.operators import learned, propensity, removal
 from touchline.operators.journeys import UNSEEN_WEIGHT, journey_pairs, phase_credits
 from touchline.operators.reporting import attach_costs, channel_report
 from touchline.plans.common import Conformed
@@ -104,3 +106,23 @@ def conversion_type_training(spark: SparkSession, data_dir: str,
             .select("conversion_type", "train_journeys",
                     F.coalesce("test_journeys", F.lit(0)).alias("test_journeys"),
                     "brier", "log_loss", "baseline_log_loss"))
+
+
+def purchase_propensity_run(spark: SparkSession, data_dir: str, as_of: str = "2023-10-01") -> DataFrame:
+    """Chance of every known user to buy within 30 days from `as_of`, and whether they did.
+
+    The model learns from earlier windows that were over by `as_of`, is validated
+    on the latest of them and stored.  Without any purchase to learn from, every
+    user gets the same small chance.
+    """
+    c = Conformed(Tables(spark, data_dir))
+    day = dt.date.fromisoformat(as_of)
+    past = [store.stage(spark, propensity.snapshot(
+        c.sessions, c.conversions, day - dt.timedelta(days=k * propensity.WINDOW_DAYS)), "snapshot")
+        for k in range(propensity.TRAINED_WINDOWS + 1, 0, -1)]
+    now = propensity.snapshot(c.sessions, c.conversions, day)
+    trained = propensity.train(past)
+    if trained is None:
+        return now.select("user_id", F.lit(0.01).alias("probability"), "bought")
+    trained.model.write().save(shared_dir(spark, "propensity-model"))
+    return trained.model.transform(now).select("user_id", propensity.probability().alias("probability"), "bought")
