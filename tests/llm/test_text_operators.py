@@ -102,6 +102,21 @@ def test_unrelated_copies_in_different_tasks_are_no_candidates(spark):
     assert got == {0: 0, 1: 0, 10: 10, 11: 10, 20: 20, 21: 20}
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9])
+def test_only_texts_with_a_similar_one_are_compared(spark, threshold):
+    """Chains of near copies stay; made-up texts that share a notice with others don't."""
+    rows = texts_with_copies()
+    notice = made_up(7, 12)
+    alone = {1000 + k: " ".join(made_up(500 + k, 200) + notice) for k in range(40)}
+    exact = Fraction(threshold).limit_denominator(1000)
+    docs = spark.createDataFrame(rows + list(alone.items()), "doc_id long, text string").repartition(5)
+    got = {r[0] for r in jaccard_join.likely_similar(docs, 3, exact).collect()}
+    groups = components(rows, 3, round(threshold * 100))
+    times = collections.Counter(c for _, c in groups.values())
+    assert got >= {i for i, (_, c) in groups.items() if times[c] > 1}
+    assert threshold < 0.5 or not got & set(alone)
+
+
 def test_jaccard_null_and_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (1, "a b c d"), (1, "x y z w"), (4, "x y z w")],
                                  "doc_id long, text string")

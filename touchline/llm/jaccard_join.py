@@ -12,6 +12,10 @@ neighbouring ones.  Per band, a cost model with the band's true row count picks
 how many segments get budget 2, or how many spare segments make empty ones
 needless.
 
+Most texts have no partner at all, and a cheap test finds that out first: a
+similar pair shares several of the smallest hashes of both sets.  Only sets of
+which enough such hashes occur elsewhere are cut into segments.
+
 Rows that share a segment signature become candidates for each other.  Instead
 of all pairs, each row is linked to one neighbour with the same signature,
 first inside a task and then across tasks, so a signature shared by a third of
@@ -163,6 +167,68 @@ def _sizes(n: int):
     return run
 
 
+def first_elements(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """How many of its smallest hashes each set shows, and how many of those a similar set shows too.
+
+    Similar sets have at least `least(size)` elements in common.  So the first
+    s of these lie among the first size - least(size) + s elements of either set.
+    A partner may be smaller and show fewer, hence the lower number expected.
+    """
+    up, down = threshold.numerator, threshold.denominator
+
+    def least(size):
+        return -(-up * size // down)
+
+    def expected(size):
+        return np.minimum(1 + (down - up) * size // (2 * down), least(size))
+
+    return sizes - least(sizes) + expected(sizes), expected(least(sizes))
+
+
+def _first_elements(n: int, threshold: Fraction):
+    """Rows (element, doc_id) for the smallest hashes, and (found, needed) once per document.
+
+    An element that several texts of a chunk show is counted here; one row without a doc_id
+    tells other tasks of it.
+    """
+
+    def run(batches):
+        for batch in tx.chunked(batches):
+            sets = shingle_sets(tx.words(batch.column("text")), n)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            shown, needed = first_elements(sizes, threshold)
+            key, at, times = np.unique(np.concatenate([s[:k] for s, k in zip(sets, shown.tolist())]),
+                                       return_inverse=True, return_counts=True)
+            owner = np.repeat(np.arange(len(sets)), np.minimum(shown, sizes))
+            found = np.bincount(owner, times[at] > 1, len(sets)).astype(np.int64)
+            of_key = np.zeros(len(key), np.int64)
+            of_key[at] = owner
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            filled = np.flatnonzero(sizes)
+            met = np.concatenate([np.ones(len(key), bool), np.zeros(len(filled), bool)])
+            none = np.zeros(len(key), np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([key.view(np.int64), filled])),
+                pa.array(np.concatenate([ids[of_key], ids[filled]]),
+                         mask=np.concatenate([times > 1, np.zeros(len(filled), bool)])),
+                pa.array(np.concatenate([none, found[filled]]), mask=met),
+                pa.array(np.concatenate([none, needed[filled]]), mask=met)],
+                names=["element", "doc_id", "found", "needed"])
+
+    return run
+
+
+def likely_similar(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """Ids (doc_id) of all documents that have a similar one, and of few others."""
+    shown = docs.select("doc_id", "text").mapInArrow(
+        _first_elements(n, threshold), "element long, doc_id long, found long, needed long")
+    # a document's own row has a mere number for an element, so it is kept apart by `needed`
+    tasks = F.count("*").over(Window.partitionBy("element", "needed"))
+    return (shown.withColumn("tasks", tasks).where("doc_id is not null and (needed is not null or tasks > 1)")
+            .groupBy("doc_id").agg(F.sum(F.coalesce("found", F.lit(1))).alias("found"), F.min("needed").alias("needed"))
+            .where("found >= needed").select("doc_id"))
+
+
 def _candidate_rows(n: int, threshold: Fraction, schemes: dict[int, Scheme], edges: np.ndarray):
     """Rows (signature, id, neighbour): a row whose signature was seen in this task names a
     neighbour at once; only the first row of each signature travels to other tasks."""
@@ -297,7 +363,14 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
     tied = (classes.join(of_doc.where("n > 1").select("doc_id"), "doc_id")
             .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
-    # one scheme per size band, by the number of different sets in it
+    # only different sets that may have a partner go on, with their texts
+    docs = docs.where("doc_id is not null")
+    different = staged(likely_similar(docs, n, exact).join(
+        equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "likely")
+    # a merge join at every size: neither the ids nor the texts are bounded
+    docs = staged(docs.join(different.hint("merge"), "doc_id", "left_semi"), "texts")
+
+    # one scheme per size band, by the number of such sets in it
     largest = rows.agg(F.max("n_shingles")).first()[0] or 0
     bands = Bands(exact, largest)
     per_band = {}
@@ -305,21 +378,19 @@ def jaccard_components(docs: DataFrame, n: int = 3, threshold: float = 0.9,
         cut = F.lit(-1)
         for edge in bands.edges.tolist():
             cut = cut + (F.col("n_shingles") >= edge).cast("int")
-        per_band = {r[0]: r[1] for r in equal.groupBy(cut.alias("band")).count().collect()}
+        per_band = {r[0]: r[1] for r in equal.join(
+            different, equal.first_id == different.doc_id, "left_semi").groupBy(cut.alias("band")).count().collect()}
     schemes = {}
     for k in range(len(bands.edges) - 1):
         if (difference := bands.most_different(k)) and per_band.get(k):
             schemes[k] = choose_scheme(difference, int(bands.edges[max(k - 1, 0)]),
                                        per_band[k] + per_band.get(k - 1, 0))
 
-    docs = docs.where("doc_id is not null")
-    different = equal.select("first_id").distinct()
     sizes = known.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
 
     def candidates(texts: DataFrame, schemes: dict[int, Scheme]) -> DataFrame:
         """Members of candidate groups, one per different set, with the elements of the group."""
         near = _candidate_groups(texts, n, exact, schemes, bands.edges)
-        near = near.join(different, near.node == F.col("first_id"), "left_semi")
         near = near.join(sizes, near.node == F.col("doc_id")).select("doc_id", "component", "n")
         near = staged(near, "candidates")
         return near.join(near.groupBy("component").agg(F.sum("n").alias("elements")), "component")
