@@ -73,6 +73,16 @@ def _planted(spark):
     return spark.createDataFrame(rows, SCHEMAS["weekly_media"])
 
 
+def test_candidate_design_neither_joins_nor_broadcasts(spark):
+    weekly = mm.weekly_series(_planted(spark)).localCheckpoint()
+    found = mm.candidate_design(weekly, 4, 3)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    usual = mm.design(weekly).select("week", "t", "sin_2", *[f"adstock_{c}" for c in mm.CHANNELS])
+    first = found.where("cand = 0").select(usual.columns)
+    np.testing.assert_allclose(first.orderBy("week").drop("week").toPandas().to_numpy(float),
+                               usual.orderBy("week").drop("week").toPandas().to_numpy(float))
+
+
 def test_planted_effect_recovered(spark):
     weekly = mm.weekly_series(_planted(spark))
     coefs = mm.ols_coefficients(mm.design(weekly)).first()

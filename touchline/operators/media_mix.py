@@ -79,10 +79,15 @@ def _long(weekly: DataFrame) -> DataFrame:
 
 def adstock_column(decay: F.Column, order: Window, max_lag: int = MAX_LAG) -> F.Column:
     """Normalised geometric carry-over of ``spend`` along ``order``."""
-    norm = reduce(lambda a, b: a + b, [F.pow(decay, F.lit(j)) for j in range(max_lag + 1)])
-    terms = [F.pow(decay, F.lit(lag)) * F.coalesce(F.lag("spend", lag).over(order), F.lit(0.0))
-             for lag in range(max_lag + 1)]
-    return reduce(lambda a, b: a + b, terms) / norm
+    return _carried(decay, [F.coalesce(F.lag("spend", lag).over(order), F.lit(0.0))
+                            for lag in range(max_lag + 1)])
+
+
+def _carried(decay: F.Column, spend: list[F.Column]) -> F.Column:
+    """Carry-over from the spend of this week and of those before it."""
+    weights = [F.pow(decay, F.lit(lag)) for lag in range(len(spend))]
+    return (reduce(lambda a, b: a + b, [w * x for w, x in zip(weights, spend)])
+            / reduce(lambda a, b: a + b, weights))
 
 
 def adstock(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
@@ -100,12 +105,16 @@ def adstock(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
 def trend_seasonality(weekly: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
     """Week index t from 0 and yearly Fourier terms from days since the series start."""
     first = F.min("week").over(Window.partitionBy("series_id"))
-    d = F.datediff("week", first).cast("double")
+    return weekly.select("series_id", "week", *_calendar_terms(F.datediff("week", first).cast("double"), harmonics))
+
+
+def _calendar_terms(d: F.Column, harmonics: int = HARMONICS) -> list[F.Column]:
+    """Week index and yearly Fourier terms from the days since a series' start."""
     cols = [F.floor(d / 7).cast("int").alias("t")]
     for k in range(1, harmonics + 1):
         cols += [F.sin(2 * math.pi * k * d / YEAR_DAYS).alias(f"sin_{k}"),
                  F.cos(2 * math.pi * k * d / YEAR_DAYS).alias(f"cos_{k}")]
-    return weekly.select("series_id", "week", *cols)
+    return cols
 
 
 def design(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
@@ -121,9 +130,13 @@ def design(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
 
 # -------------------------------------------------------------- linear fits
 
-def _gram(df: DataFrame, keys: list[str], features: list[str], target: str) -> DataFrame:
-    """Per group: n, sums of features and target, XᵀX, Xᵀy and yᵀy as flat columns."""
-    aggs = [F.count("*").alias("n"), F.sum(target).alias("sy"),
+def _gram(df: DataFrame, keys: list[str], features: list[str], target: str,
+          constants: list[str] | None = None) -> DataFrame:
+    """Per group: n, sums of features and target, XᵀX, Xᵀy and yᵀy as flat columns.
+
+    Columns named in ``constants`` have one value per group and are kept.
+    """
+    aggs = [*[F.first(c).alias(c) for c in constants or []], F.count("*").alias("n"), F.sum(target).alias("sy"),
             F.sum(F.col(target) * F.col(target)).alias("syy")]
     for i, a in enumerate(features):
         aggs.append(F.sum(a).alias(f"s_{i}"))
@@ -217,22 +230,24 @@ def candidate_design(weekly: DataFrame, candidates: int, seed: int,
     """Design rows per (series, candidate, week) for seeded decay vectors.
 
     Candidate 0 uses the default decay for every channel; the others draw
-    each channel's decay uniformly from [0, DECAY_MAX].  Candidates are added
-    by exploding each row, so the expansion is per series and week.
+    each channel's decay uniformly from [0, DECAY_MAX].  A row first takes in
+    its earlier spend and is then repeated per candidate, so only the weekly
+    rows themselves are sorted, and none are joined.
     """
-    long = _long(weekly).withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))))
-    decay = F.when(F.col("cand") == 0, F.lit(DEFAULT_DECAY)).otherwise(
-        DECAY_MAX * _uniform(seed, F.col("cand"), F.col("channel")))
-    order = Window.partitionBy("series_id", "cand", "channel").orderBy("week")
-    ad = long.withColumn("decay", decay).withColumn("adstock", adstock_column(
-        F.col("decay"), order, max_lag))
-    wide = ad.groupBy("series_id", "cand", "week").agg(
-        *[F.max(F.when(F.col("channel") == c, F.col("adstock"))).alias(f"adstock_{c}")
-          for c in CHANNELS],
-        *[F.max(F.when(F.col("channel") == c, F.col("decay"))).alias(f"decay_{c}")
-          for c in CHANNELS])
-    base = weekly.join(trend_seasonality(weekly), ["series_id", "week"])
-    return base.join(wide, ["series_id", "week"])
+    order = Window.partitionBy("series_id").orderBy("week")
+    days = F.datediff("week", F.min("week").over(Window.partitionBy("series_id"))).cast("double")
+    past = [F.array(*[F.coalesce(F.lag(f"spend_{c}", lag).over(order), F.lit(0.0))
+                      for lag in range(max_lag + 1)]).alias(f"past_{c}") for c in CHANNELS]
+    # a given number of parts: weekly rows are few, and Spark would merge them into one task
+    parts = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (weekly.where("series_id is not null").repartition(parts, "series_id").select("*", days.alias("days"), *past)
+            .select("*", *_calendar_terms(F.col("days"))))
+    rows = rows.withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))))
+    rows = rows.withColumns({f"decay_{c}": F.when(F.col("cand") == 0, F.lit(DEFAULT_DECAY)).otherwise(
+        DECAY_MAX * _uniform(seed, F.col("cand"), F.lit(c))) for c in CHANNELS})
+    return rows.withColumns({f"adstock_{c}": _carried(
+        F.col(f"decay_{c}"), [F.col(f"past_{c}")[lag] for lag in range(max_lag + 1)])
+        for c in CHANNELS}).drop("days", *[f"past_{c}" for c in CHANNELS])
 
 
 POSTERIOR_SCHEMA = ("series_id string, cand int, log_evidence double, weight double, "
@@ -304,10 +319,7 @@ def candidate_posteriors(weekly: DataFrame, candidates: int = 64, seed: int = 11
 def _fit_candidates(cd: DataFrame, g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
     ship_code(cd.sparkSession)
     cd = cd.where(F.col("observed") & F.col("revenue").isNotNull())
-    g = _gram(cd, ["series_id", "cand"], BAYES_FEATURES, "revenue")
-    decay_cols = [F.first(f"decay_{c}").alias(f"decay_{c}") for c in CHANNELS]
-    decays = cd.groupBy("series_id", "cand").agg(*decay_cols)
-    g = g.join(decays, ["series_id", "cand"])
+    g = _gram(cd, ["series_id", "cand"], BAYES_FEATURES, "revenue", [f"decay_{c}" for c in CHANNELS])
     p = len(BAYES_FEATURES)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
