@@ -83,6 +83,28 @@ def test_candidate_design_neither_joins_nor_broadcasts(spark):
                                usual.orderBy("week").drop("week").toPandas().to_numpy(float))
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_are_fitted_on_their_design(spark):
+    weekly = mm.weekly_series(_planted(spark)).localCheckpoint()
+    rows = mm.candidate_design(weekly, 3, 3).orderBy("cand", "week").toPandas()
+    fits = mm.candidate_posteriors(weekly, 3, 3).orderBy("cand").toPandas()
+    for k, part in rows.groupby("cand"):
+        x, y = part[mm.BAYES_FEATURES].to_numpy(float), part["revenue"].to_numpy(float)
+        x, y = x - x.mean(axis=0), y - y.mean()
+        square = x.T @ x
+        effects = np.linalg.solve(square + np.diag(np.diag(square)) / len(x), x.T @ y)
+        np.testing.assert_allclose(fits["mean"][k], effects, rtol=1e-6)
+
+
+def test_backtest_neither_joins_nor_broadcasts_candidates(spark):
+    weekly = mm.weekly_series(_planted(spark)).localCheckpoint()
+    plan = _plan(mm.backtest(weekly, [52, 78], 8, 8, 3))
+    assert "Join" not in plan and "Broadcast" not in plan
+
+
 def test_planted_effect_recovered(spark):
     weekly = mm.weekly_series(_planted(spark))
     coefs = mm.ols_coefficients(mm.design(weekly)).first()

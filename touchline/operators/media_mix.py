@@ -2,10 +2,11 @@
 
 The weekly design (gap-free weeks, carry-over of spend, trend and yearly
 seasonality) is built with windows over (series, channel) ordered by week.
-Fitting never moves weeks to Python: every model here is linear once the
-carry-over decays are fixed, so Spark reduces each (series, candidate) to the
-sufficient statistics XᵀX, Xᵀy and yᵀy with grouped sums, and a tiny solve
-per series runs in ``applyInPandas`` over those few rows.
+The least-squares fit reduces each series to XᵀX, Xᵀy and yᵀy with grouped
+sums.  The Bayesian model is fitted under many carry-over decays, so each task
+takes the weeks of one series at a time and derives all candidates from them;
+dates have two-digit years, so a series has 5,218 weeks at most.  Series are
+spread over the cluster, and no table is repeated per candidate.
 
 Carry-over (adstock) uses geometric weights decay^l for lags 0..L normalised
 to sum to one, with zero spend before a series starts (Jin et al., Bayesian
@@ -23,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import day_first_date
@@ -130,13 +131,9 @@ def design(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
 
 # -------------------------------------------------------------- linear fits
 
-def _gram(df: DataFrame, keys: list[str], features: list[str], target: str,
-          constants: list[str] | None = None) -> DataFrame:
-    """Per group: n, sums of features and target, XᵀX, Xᵀy and yᵀy as flat columns.
-
-    Columns named in ``constants`` have one value per group and are kept.
-    """
-    aggs = [*[F.first(c).alias(c) for c in constants or []], F.count("*").alias("n"), F.sum(target).alias("sy"),
+def _gram(df: DataFrame, keys: list[str], features: list[str], target: str) -> DataFrame:
+    """Per group: n, sums of features and target, XᵀX, Xᵀy and yᵀy as flat columns."""
+    aggs = [F.count("*").alias("n"), F.sum(target).alias("sy"),
             F.sum(F.col(target) * F.col(target)).alias("syy")]
     for i, a in enumerate(features):
         aggs.append(F.sum(a).alias(f"s_{i}"))
@@ -225,6 +222,18 @@ def _uniform(seed: int, *cols: F.Column) -> F.Column:
     return (F.pmod(h, F.lit(1 << 30)).cast("double") + 0.5) / float(1 << 30)
 
 
+def _decays(seed: int) -> list[F.Column]:
+    """Each channel's decay under the candidate in column ``cand``."""
+    return [F.when(F.col("cand") == 0, F.lit(DEFAULT_DECAY)).otherwise(
+        DECAY_MAX * _uniform(seed, F.col("cand"), F.lit(c))).alias(f"decay_{c}") for c in CHANNELS]
+
+
+def candidate_decays(spark: SparkSession, candidates: int, seed: int) -> np.ndarray:
+    """The decays of `candidate_design`, one row per candidate and one column per channel."""
+    rows = spark.range(candidates).select(F.col("id").cast("int").alias("cand")).select("cand", *_decays(seed))
+    return np.array([r[1:] for r in sorted(rows.collect())], float).reshape(candidates, len(CHANNELS))
+
+
 def candidate_design(weekly: DataFrame, candidates: int, seed: int,
                      max_lag: int = MAX_LAG) -> DataFrame:
     """Design rows per (series, candidate, week) for seeded decay vectors.
@@ -238,13 +247,10 @@ def candidate_design(weekly: DataFrame, candidates: int, seed: int,
     days = F.datediff("week", F.min("week").over(Window.partitionBy("series_id"))).cast("double")
     past = [F.array(*[F.coalesce(F.lag(f"spend_{c}", lag).over(order), F.lit(0.0))
                       for lag in range(max_lag + 1)]).alias(f"past_{c}") for c in CHANNELS]
-    # a given number of parts: weekly rows are few, and Spark would merge them into one task
-    parts = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (weekly.where("series_id is not null").repartition(parts, "series_id").select("*", days.alias("days"), *past)
+    rows = (by_series(weekly).select("*", days.alias("days"), *past)
             .select("*", *_calendar_terms(F.col("days"))))
     rows = rows.withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))))
-    rows = rows.withColumns({f"decay_{c}": F.when(F.col("cand") == 0, F.lit(DEFAULT_DECAY)).otherwise(
-        DECAY_MAX * _uniform(seed, F.col("cand"), F.lit(c))) for c in CHANNELS})
+    rows = rows.select("*", *_decays(seed))
     return rows.withColumns({f"adstock_{c}": _carried(
         F.col(f"decay_{c}"), [F.col(f"past_{c}")[lag] for lag in range(max_lag + 1)])
         for c in CHANNELS}).drop("days", *[f"past_{c}" for c in CHANNELS])
@@ -255,6 +261,7 @@ POSTERIOR_SCHEMA = ("series_id string, cand int, log_evidence double, weight dou
                     "level double, level_var double, prior_level double, "
                     "xbar array<double>, mean array<double>, cov array<double>, "
                     "prior_scale array<double>, decays array<double>, n double")
+POSTERIOR_COLUMNS = [c.split()[0] for c in POSTERIOR_SCHEMA.split(", ")]
 
 # Priors in units of a series' mean weekly spend, so that they never depend on revenue.
 PRIOR_NOISE = 0.25         # noise sd
@@ -262,73 +269,94 @@ PRIOR_LEVEL = 5.0          # revenue of an average week ...
 PRIOR_LEVEL_SPREAD = 20.0  # ... and its sd, in noise sds
 
 
-def _nig_posteriors(pdf: pd.DataFrame, p: int, g_prior: float, a0: float,
-                    spend: float) -> pd.DataFrame:
+def by_series(weekly: DataFrame) -> DataFrame:
+    """Weekly rows with the series spread over all tasks.
+
+    The number of parts is given: weekly rows are few, and Spark would merge
+    them into one or two tasks, however long the work on each series takes.
+    """
+    parts = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return weekly.where("series_id is not null").repartition(parts, "series_id")
+
+
+def series_terms(weeks: pd.Series) -> np.ndarray:
+    """Week index and yearly Fourier terms of one series' weeks; as in `trend_seasonality`."""
+    weeks = pd.to_datetime(weeks)
+    days = (weeks - weeks.min()).dt.days.to_numpy(float)
+    turns = [2 * math.pi * k * days / YEAR_DAYS for k in range(1, HARMONICS + 1)]
+    return np.column_stack([np.floor(days / 7), *[f(x) for x in turns for f in (np.sin, np.cos)]])
+
+
+def _series_design(rows: pd.DataFrame, decays: np.ndarray) -> np.ndarray:
+    """Features (candidate, week, feature) of one series, whose rows are in order of their weeks."""
+    spend = rows[[f"spend_{c}" for c in CHANNELS]].astype(float).fillna(0.0).to_numpy()
+    weeks = len(spend)
+    lagged = np.stack([np.vstack([np.zeros((min(k, weeks), spend.shape[1])), spend[:max(weeks - k, 0)]])
+                       for k in range(MAX_LAG + 1)])
+    weights = decays[:, None, :] ** np.arange(MAX_LAG + 1)[None, :, None]
+    carried = np.einsum("klc,lwc->kwc", weights / weights.sum(axis=1, keepdims=True), lagged)
+    terms = series_terms(rows["week"])
+    return np.concatenate([np.broadcast_to(terms, (len(decays), *terms.shape)), carried], axis=2)
+
+
+def _nig_posteriors(series: str, x: np.ndarray, revenue: np.ndarray, decays: np.ndarray,
+                    g_prior: float | None = None, a0: float = 2.0) -> pd.DataFrame:
     """Closed-form NIG posterior and evidence for each candidate of one series.
 
     Features are centred, which keeps the level (revenue of an average week)
     apart from the effects.  Effects get a Zellner-style prior
     N(0, sigma² g diag(Sxx)⁻¹); the level and the noise variance IG(a0, b0)
-    have priors in units of ``spend``.
+    have priors in units of the carried-over spend of all channels in a mean
+    week, one value for all candidates.
     """
-    rows = []
+    n, p = float(len(revenue)), x.shape[2]
+    g = n if g_prior is None else g_prior
+    xbar, ybar = x.mean(axis=1), revenue.mean()
+    spend = max(float(xbar[:, -len(CHANNELS):].sum(axis=1).mean()), 1.0)
     b0 = (PRIOR_NOISE * spend) ** 2 * (a0 - 1)
     prior_level, prior_var = PRIOR_LEVEL * spend, PRIOR_LEVEL_SPREAD ** 2
-    for _, row in pdf.iterrows():
-        xx, xy, sx, sy, syy, n = _unpack(row, p)
-        xbar, ybar = sx / n, sy / n
-        sxx = xx - n * np.outer(xbar, xbar)
-        sxy = xy - n * xbar * ybar
-        syy_c = syy - n * ybar * ybar
-        scale = np.maximum(np.diag(sxx), 1e-12)
-        lam0 = np.diag(scale / g_prior)
-        lam_n = sxx + lam0
-        cov_n = np.linalg.pinv(lam_n)
-        mu_n = cov_n @ sxy
-        level_var = 1 / (n + 1 / prior_var)
-        level = level_var * (n * ybar + prior_level / prior_var)
-        surprise = (ybar - prior_level) ** 2 / (prior_var + 1 / n)
-        a_n = a0 + n / 2
-        b_n = b0 + 0.5 * (max(syy_c - mu_n @ lam_n @ mu_n, 1e-12) + surprise)
-        _, logdet0 = np.linalg.slogdet(lam0)
-        _, logdet_n = np.linalg.slogdet(lam_n)
-        log_ev = (-n / 2 * math.log(2 * math.pi) + 0.5 * logdet0 - 0.5 * logdet_n
-                  + 0.5 * math.log(level_var / prior_var)
-                  + a0 * math.log(b0) - a_n * math.log(b_n)
-                  + math.lgamma(a_n) - math.lgamma(a0))
-        decays = [float(row[f"decay_{c}"]) for c in CHANNELS]
-        rows.append([row["series_id"], int(row["cand"]), log_ev, 0.0, a_n, b_n, a0, b0,
-                     level, level_var, prior_level, xbar.tolist(), mu_n.tolist(),
-                     cov_n.ravel().tolist(), np.sqrt(g_prior / scale).tolist(), decays, n])
-    out = pd.DataFrame(rows, columns=["series_id", "cand", "log_evidence", "weight", "a_n", "b_n",
-                                      "a0", "b0", "level", "level_var", "prior_level", "xbar",
-                                      "mean", "cov", "prior_scale", "decays", "n"])
-    if len(out):
-        le = out["log_evidence"].to_numpy()
-        w = np.exp(le - le.max())
-        out["weight"] = w / w.sum()
-    return out
+    centred, y = x - xbar[:, None, :], revenue - ybar
+    sxx, sxy = centred.transpose(0, 2, 1) @ centred, y @ centred
+    scale = np.maximum(np.diagonal(sxx, axis1=1, axis2=2), 1e-12)
+    lam_n = sxx + np.eye(p) * (scale / g)[:, None, :]
+    cov_n = np.linalg.pinv(lam_n, hermitian=True)
+    mu_n = np.einsum("kij,kj->ki", cov_n, sxy)
+    level_var = 1 / (n + 1 / prior_var)
+    surprise = (ybar - prior_level) ** 2 / (prior_var + 1 / n)
+    a_n = a0 + n / 2
+    explained = np.einsum("ki,kij,kj->k", mu_n, lam_n, mu_n)
+    b_n = b0 + 0.5 * (np.maximum(y @ y - explained, 1e-12) + surprise)
+    evidence = (-n / 2 * math.log(2 * math.pi) + 0.5 * np.log(scale / g).sum(axis=1)
+                - 0.5 * np.linalg.slogdet(lam_n)[1] + 0.5 * math.log(level_var / prior_var)
+                + a0 * math.log(b0) - a_n * np.log(b_n) + math.lgamma(a_n) - math.lgamma(a0))
+    weight = np.exp(evidence - evidence.max())
+    return pd.DataFrame({
+        "series_id": series, "cand": np.arange(len(x), dtype=np.int32), "log_evidence": evidence,
+        "weight": weight / weight.sum(), "a_n": a_n, "b_n": b_n, "a0": a0, "b0": b0,
+        "level": level_var * (n * ybar + prior_level / prior_var), "level_var": level_var,
+        "prior_level": prior_level, "xbar": list(xbar), "mean": list(mu_n), "cov": list(cov_n.reshape(len(x), -1)),
+        "prior_scale": list(np.sqrt(g / scale)), "decays": list(decays), "n": n})
+
+
+def _seen(rows: pd.DataFrame) -> np.ndarray:
+    return rows["observed"].to_numpy(bool) & rows["revenue"].notna().to_numpy()
 
 
 def candidate_posteriors(weekly: DataFrame, candidates: int = 64, seed: int = 11,
                          g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
     """Posterior of effects and noise per (series, decay candidate), weighted by evidence."""
-    return _fit_candidates(candidate_design(weekly, candidates, seed), g_prior, a0)
-
+    ship_code(weekly.sparkSession)
+    decays = candidate_decays(weekly.sparkSession, candidates, seed)
 
-def _fit_candidates(cd: DataFrame, g_prior: float | None = None, a0: float = 2.0) -> DataFrame:
-    ship_code(cd.sparkSession)
-    cd = cd.where(F.col("observed") & F.col("revenue").isNotNull())
-    g = _gram(cd, ["series_id", "cand"], BAYES_FEATURES, "revenue", [f"decay_{c}" for c in CHANNELS])
-    p = len(BAYES_FEATURES)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        gp = g_prior if g_prior is not None else float(pdf["n"].max())
-        # carried-over spend of all channels in a mean week, one value for all candidates
-        spend = sum(pdf[f"s_{BAYES_FEATURES.index(f'adstock_{c}')}"] for c in CHANNELS) / pdf["n"]
-        return _nig_posteriors(pdf, p, gp, a0, max(float(spend.mean()), 1.0))
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("week")
+        seen = _seen(rows)
+        if not seen.any():
+            return pd.DataFrame(columns=POSTERIOR_COLUMNS)
+        return _nig_posteriors(rows["series_id"].iloc[0], _series_design(rows, decays)[:, seen],
+                               rows["revenue"].to_numpy(float)[seen], decays, g_prior, a0)
 
-    return g.groupBy("series_id").applyInPandas(fit, POSTERIOR_SCHEMA)
+    return by_series(weekly).groupBy("series_id").applyInPandas(fit, POSTERIOR_SCHEMA)
 
 
 def posterior_summary(posteriors: DataFrame) -> DataFrame:
@@ -381,47 +409,33 @@ def _normal(seed: int, *cols: F.Column) -> F.Column:
     return F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * u2)
 
 
-def _draw_parameters(posteriors: DataFrame, draws: int, seed: int, prior: bool) -> DataFrame:
-    """Seeded draws per series of (decay candidate, level, effects, noise sd).
+def _draw_parameters(fits: pd.DataFrame, draws: int, seed: int,
+                     prior: bool) -> list[tuple[int, float, np.ndarray, float]]:
+    """Seeded draws for one series of (decay candidate, level, effects, noise sd).
 
     Posterior draws pick a candidate by evidence weight, then sigma² from its
     inverse gamma and level and effects from their conditional normals.  Prior
     draws pick candidates uniformly and use the prior of the same model.
     """
-    ship_code(posteriors.sparkSession)
     p = len(BAYES_FEATURES)
-    schema = "series_id string, draw int, cand int, level double, beta array<double>, sigma double"
-
-    def sample(pdf: pd.DataFrame) -> pd.DataFrame:
-        sid = str(pdf["series_id"].iloc[0])
-        rng = np.random.default_rng([seed, *hashlib.sha256(sid.encode()).digest()])
-        pdf = pdf.sort_values("cand").reset_index(drop=True)
-        w = np.full(len(pdf), 1.0 / len(pdf)) if prior else pdf["weight"].to_numpy()
-        idx = rng.choice(len(pdf), size=draws, p=w / w.sum())
-        rows = []
-        for d, k in enumerate(idx):
-            r = pdf.iloc[k]
-            if prior:
-                sigma = math.sqrt(float(r["b0"]) / rng.gamma(float(r["a0"]), 1.0))
-                beta = rng.normal(0.0, 1.0, p) * np.asarray(r["prior_scale"]) * sigma
-                level = rng.normal(r["prior_level"], PRIOR_LEVEL_SPREAD * sigma)
-            else:
-                sigma = math.sqrt(float(r["b_n"]) / rng.gamma(float(r["a_n"]), 1.0))
-                cov = np.asarray(r["cov"]).reshape(p, p) * sigma ** 2
-                beta = rng.multivariate_normal(np.asarray(r["mean"]), cov, method="eigh")
-                level = rng.normal(r["level"], math.sqrt(r["level_var"]) * sigma)
-            rows.append([sid, d, int(r["cand"]), float(level), beta.tolist(), sigma])
-        return pd.DataFrame(rows, columns=["series_id", "draw", "cand", "level", "beta", "sigma"])
-
-    return posteriors.groupBy("series_id").applyInPandas(sample, schema)
-
-
-def _expected_revenue(effects: str) -> F.Column:
-    """level + (x - xbar)·effects of a design row."""
-    feats = F.array(*[F.col(f).cast("double") for f in BAYES_FEATURES])
-    return F.aggregate(F.arrays_zip(feats.alias("x"), F.col(effects).alias("b"),
-                                    F.col("xbar").alias("m")),
-                       F.col("level"), lambda acc, z: acc + (z["x"] - z["m"]) * z["b"])
+    rng = np.random.default_rng([seed, *hashlib.sha256(str(fits["series_id"].iloc[0]).encode()).digest()])
+    w = np.full(len(fits), 1.0 / len(fits)) if prior else fits["weight"].to_numpy()
+    picked = rng.choice(len(fits), size=draws, p=w / w.sum())
+    rows = fits.to_dict("records")
+    out = []
+    for k in picked:
+        r = rows[k]
+        if prior:
+            sigma = math.sqrt(r["b0"] / rng.gamma(r["a0"], 1.0))
+            beta = rng.normal(0.0, 1.0, p) * np.asarray(r["prior_scale"]) * sigma
+            level = rng.normal(r["prior_level"], PRIOR_LEVEL_SPREAD * sigma)
+        else:
+            sigma = math.sqrt(r["b_n"] / rng.gamma(r["a_n"], 1.0))
+            cov = np.asarray(r["cov"]).reshape(p, p) * sigma ** 2
+            beta = rng.multivariate_normal(np.asarray(r["mean"]), cov, method="eigh")
+            level = rng.normal(r["level"], math.sqrt(r["level_var"]) * sigma)
+        out.append((k, level, beta, sigma))
+    return out
 
 
 def predictive_intervals(weekly: DataFrame, posteriors: DataFrame, draws: int = 200,
@@ -429,27 +443,39 @@ def predictive_intervals(weekly: DataFrame, posteriors: DataFrame, draws: int =
                          cand_seed: int = 11, level: float = 0.9) -> DataFrame:
     """Weekly revenue intervals from prior or posterior draws, per (series, week).
 
-    A draw predicts level + (x - xbar)·beta + sigma·z for every week of its
-    decay candidate; draws meet the design by a join on (series, candidate),
-    so weeks are never collected per series.  Prior intervals follow from
-    spend and calendar alone, whatever revenue was observed.
+    A draw predicts level + (x - xbar)·beta + sigma·z for every week, where the
+    features x follow from the decays of its candidate.  Prior intervals follow
+    from spend and calendar alone, whatever revenue was observed.
     """
-    params = _draw_parameters(posteriors, draws, seed, prior)
-    centre = posteriors.select("series_id", "cand", "xbar")
-    cd = candidate_design(weekly, candidates, cand_seed)
-    j = cd.join(params, ["series_id", "cand"]).join(centre, ["series_id", "cand"])
-    pred = _expected_revenue("beta") + F.col("sigma") * _normal(
-        seed, F.col("series_id"), F.col("week"), F.col("draw"))
-    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    q = F.percentile_approx(pred, [lo, 0.5, hi], 1000)
-    out = j.groupBy("series_id", "week").agg(q.alias("q"), F.first("revenue").alias("revenue"),
-                                             F.first("observed").alias("observed"))
-    return out.select("series_id", "week", "observed", "revenue",
-                      F.col("q")[0].alias("lower"), F.col("q")[1].alias("median"),
-                      F.col("q")[2].alias("upper"),
-                      (F.col("q")[2] - F.col("q")[0]).alias("width"),
-                      F.when(F.col("revenue").isNotNull(),
-                             F.col("revenue").between(F.col("q")[0], F.col("q")[2])).alias("covered"))
+    ship_code(weekly.sparkSession)
+    decays = candidate_decays(weekly.sparkSession, candidates, cand_seed)
+
+    def expect(rows: pd.DataFrame, fits: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(fits):
+            return pd.DataFrame(columns=["series_id", "week", "observed", "revenue", "expected", "sigma"])
+        rows, fits = rows.sort_values("week"), fits.sort_values("cand").reset_index(drop=True)
+        x = _series_design(rows, decays[fits["cand"]])
+        x = x - np.stack(fits["xbar"].to_numpy())[:, None, :]
+        drawn = _draw_parameters(fits, draws, seed, prior)
+        expected = np.column_stack([base + x[k] @ beta for k, base, beta, _ in drawn])
+        sigma = np.array([d[3] for d in drawn])
+        return rows[["series_id", "week", "observed", "revenue"]].assign(
+            expected=list(expected), sigma=[sigma] * len(rows))
+
+    found = by_series(weekly).groupBy("series_id").cogroup(by_series(posteriors).groupBy("series_id")).applyInPandas(
+        expect, "series_id string, week date, observed boolean, revenue double, "
+                "expected array<double>, sigma array<double>")
+    predicted = F.sort_array(F.transform(
+        F.arrays_zip("expected", "sigma"), lambda d, i: d["expected"] + d["sigma"] * _normal(
+            seed, F.col("series_id"), F.col("week"), i)))
+    lower, median, upper = (F.col("predicted")[max(math.ceil(q * draws), 1) - 1]
+                            for q in ((1 - level) / 2, 0.5, 1 - (1 - level) / 2))
+    out = found.select("series_id", "week", "observed", "revenue", predicted.alias("predicted")).select(
+        "series_id", "week", "observed", "revenue",
+        lower.alias("lower"), median.alias("median"), upper.alias("upper"))
+    return out.select("*", (F.col("upper") - F.col("lower")).alias("width"),
+                      F.when(F.col("revenue").isNotNull(), F.col("revenue").between(F.col("lower"), F.col("upper")))
+                      .alias("covered"))
 
 
 # ---------------------------------------------------------------- backtest
@@ -459,27 +485,33 @@ def backtest(weekly: DataFrame, cutoffs: list[int], horizon: int = 8,
     """Refit the Bayesian model on weeks t <= cutoff and score the next ``horizon`` weeks.
 
     A forecast is the posterior mean over all decay candidates, weighted by
-    their evidence up to the cutoff.  Each cutoff becomes its own copy of the
-    design rows (explode over the cutoff list), so all refits run as one
-    grouped job keyed by (series, cutoff).
+    their evidence up to the cutoff.
     """
-    d = candidate_design(weekly, candidates, seed).where(
-        F.col("observed") & F.col("revenue").isNotNull())
-    d = d.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs]))).withColumn(
-        "refit", F.concat_ws("#", F.col("cutoff").cast("string"), "series_id"))
-    train = d.where(F.col("t") <= F.col("cutoff")).drop("series_id").withColumnRenamed(
-        "refit", "series_id")
-    fits = _fit_candidates(train).select(F.col("series_id").alias("refit"), "cand", "weight",
-                                         "level", "xbar", "mean")
-    test = d.where((F.col("t") > F.col("cutoff")) & (F.col("t") <= F.col("cutoff") + horizon))
-    weeks = test.join(fits, ["refit", "cand"]).groupBy("series_id", "cutoff", "week").agg(
-        F.sum(F.col("weight") * _expected_revenue("mean")).alias("forecast"),
-        F.first("revenue").alias("revenue"))
-    err = F.col("revenue") - F.col("forecast")
-    return weeks.groupBy("series_id", "cutoff").agg(
-        F.count("*").alias("weeks"),
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-        F.avg(F.when(F.col("revenue") > 0, F.abs(err) / F.col("revenue"))).alias("mape"))
+    ship_code(weekly.sparkSession)
+    decays = candidate_decays(weekly.sparkSession, candidates, seed)
+
+    def refit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("week")
+        series, seen = rows["series_id"].iloc[0], _seen(rows)
+        x, revenue = _series_design(rows, decays)[:, seen], rows["revenue"].to_numpy(float)[seen]
+        t = x[0, :, 0]
+        out = []
+        for cutoff in cutoffs:
+            past, ahead = t <= cutoff, (t > cutoff) & (t <= cutoff + horizon)
+            if not past.any() or not ahead.any():
+                continue
+            fits = _nig_posteriors(series, x[:, past], revenue[past], decays)
+            moved = x[:, ahead] - np.stack(fits["xbar"])[:, None, :]
+            each = fits["level"].to_numpy()[:, None] + np.einsum("kwp,kp->kw", moved, np.stack(fits["mean"]))
+            actual = revenue[ahead]
+            err = np.abs(actual - fits["weight"].to_numpy() @ each)
+            sold = actual > 0
+            out.append((series, cutoff, len(err), math.sqrt(np.mean(err ** 2)), err.mean(),
+                        np.mean(err[sold] / actual[sold]) if sold.any() else None))
+        return pd.DataFrame(out, columns=["series_id", "cutoff", "weeks", "rmse", "mae", "mape"])
+
+    return by_series(weekly).groupBy("series_id").applyInPandas(
+        refit, "series_id string, cutoff int, weeks long, rmse double, mae double, mape double")
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
