@@ -105,6 +105,13 @@ def test_backtest_neither_joins_nor_broadcasts_candidates(spark):
     assert "Join" not in plan and "Broadcast" not in plan
 
 
+def test_prior_intervals_neither_join_nor_broadcast_candidates(spark):
+    weekly = mm.weekly_series(_planted(spark)).localCheckpoint()
+    post = mm.candidate_posteriors(weekly, 8, 3).localCheckpoint()
+    plan = _plan(mm.predictive_intervals(weekly, post, 50, prior=True, candidates=8, cand_seed=3))
+    assert "Join" not in plan and "Broadcast" not in plan
+
+
 def test_planted_effect_recovered(spark):
     weekly = mm.weekly_series(_planted(spark))
     coefs = mm.ols_coefficients(mm.design(weekly)).first()
