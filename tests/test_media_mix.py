@@ -112,6 +112,15 @@ def test_prior_intervals_neither_join_nor_broadcast_candidates(spark):
     assert "Join" not in plan and "Broadcast" not in plan
 
 
+def test_posterior_intervals_need_no_shuffle_by_week(spark):
+    weekly = mm.weekly_series(_planted(spark)).localCheckpoint()
+    post = mm.candidate_posteriors(weekly, 8, 3).localCheckpoint()
+    found = mm.predictive_intervals(weekly, post, 50, candidates=8, cand_seed=3)
+    assert _plan(found).count("Exchange") == 2  # the weeks and the posteriors, each by series
+    widths = found.select("lower", "median", "upper").toPandas().to_numpy()
+    assert (np.diff(widths, axis=1) > 0).all()
+
+
 def test_planted_effect_recovered(spark):
     weekly = mm.weekly_series(_planted(spark))
     coefs = mm.ols_coefficients(mm.design(weekly)).first()
