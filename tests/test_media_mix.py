@@ -121,6 +121,12 @@ def test_posterior_intervals_need_no_shuffle_by_week(spark):
     assert (np.diff(widths, axis=1) > 0).all()
 
 
+def test_weekly_rows_are_not_broadcast(spark):
+    weekly = media.weekly_media_series(spark, sf_dir("0.01"))
+    assert "Broadcast" not in _plan(weekly)
+    assert "Broadcast" not in _plan(mm.design(weekly))
+
+
 def test_planted_effect_recovered(spark):
     weekly = mm.weekly_series(_planted(spark))
     coefs = mm.ols_coefficients(mm.design(weekly)).first()

@@ -58,7 +58,8 @@ def weekly_series(raw: DataFrame) -> DataFrame:
     span = merged.groupBy("series_id").agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     grid = span.select("series_id", F.explode(
         F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    j = grid.join(merged.withColumn("observed", F.lit(True)), ["series_id", "week"], "left")
+    # merged, not broadcast: packed weekly files look small to Spark, but all their rows would pass the driver
+    j = grid.join(merged.withColumn("observed", F.lit(True)).hint("merge"), ["series_id", "week"], "left")
     return j.select("series_id", "week", F.coalesce("observed", F.lit(False)).alias("observed"),
                     "revenue", *[F.coalesce(f"spend_{c}", F.lit(0.0)).alias(f"spend_{c}")
                                  for c in CHANNELS])
@@ -126,7 +127,7 @@ def design(weekly: DataFrame, decays: dict[int, float] | float = DEFAULT_DECAY,
         *[F.max(F.when(F.col("channel") == c, F.col("adstock"))).alias(f"adstock_{c}")
           for c in CHANNELS])
     ts = trend_seasonality(weekly)
-    return (weekly.join(ts, ["series_id", "week"]).join(wide, ["series_id", "week"]))
+    return weekly.join(ts.hint("merge"), ["series_id", "week"]).join(wide.hint("merge"), ["series_id", "week"])
 
 
 # -------------------------------------------------------------- linear fits
