@@ -46,3 +46,14 @@ def test_intervals_hold_the_true_return_and_narrow_with_less_noise(spark):
             assert sum(found[k].best for k in truth if k[0] == f"m{s}") == pytest.approx(1)
         widths.append(np.mean([found[k].roi_high - found[k].roi_low for k in truth]))
     assert widths[1] < 0.5 * widths[0]
+
+
+def test_short_series_are_not_merged_into_one_task(spark):
+    weeks = [dt.date(2023, 1, 1) + dt.timedelta(weeks=k) for k in range(4)]
+    weekly = spark.createDataFrame(
+        [(f"s{i}", w, True, 100.0 + k, *[float(k + c) for c in range(7)])
+         for i in range(6) for k, w in enumerate(weeks)],
+        "series_id string, week date, observed boolean, revenue double, "
+        + ", ".join(f"spend_{c} double" for c in range(1, 8)))
+    found = roi_uncertainty.channel_roi_uncertainty(weekly, draws=5)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

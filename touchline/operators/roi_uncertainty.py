@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from touchline.operators.media_mix import CHANNELS, DECAY_MAX, HARMONICS, MAX_LAG, trend_seasonality
+from touchline.operators.media_mix import CHANNELS, DECAY_MAX, MAX_LAG, by_series, series_terms
 from touchline.session import ship_code
 
 DRAWS = 400
@@ -26,64 +26,93 @@ BURN_IN = 100
 STEP = 0.15
 STARTS = 60
 
-_TERMS = ["t"] + [f"{f}_{k}" for k in range(1, HARMONICS + 1) for f in ("sin", "cos")]
 _OUTPUT = ("series_id string, channel int, spend double, roi_low double, roi_median double, "
            "roi_high double, profitable double, best double")
 
 
+_LAGS = np.arange(MAX_LAG + 1)
+
+
+def _weights(decay: float) -> np.ndarray:
+    weights = decay ** _LAGS
+    return weights / weights.sum()
+
+
 class _Posterior:
-    """Effects and noise of one series, given the decays of its channels."""
+    """Effects and noise of one series, given the decays of its channels.
+
+    A step of the walk moves one channel's decay, so only that channel's
+    feature and its products with the others are computed anew.
+    """
 
     def __init__(self, terms: np.ndarray, spend: np.ndarray, revenue: np.ndarray) -> None:
-        self.seen = np.isfinite(revenue)
-        self.terms, self.revenue = terms, revenue[self.seen] - revenue[self.seen].mean()
-        weeks = len(spend)
-        self.lagged = np.stack([np.vstack([np.zeros((min(k, weeks), spend.shape[1])), spend[:max(weeks - k, 0)]])
-                                for k in range(MAX_LAG + 1)])
-        self.shape = 1 + self.seen.sum() / 2
-        self.least = 1e-6 * float(self.revenue @ self.revenue) + 1e-9
-
-    def carried(self, decays: np.ndarray) -> np.ndarray:
-        weights = decays[None, :] ** np.arange(MAX_LAG + 1)[:, None]
-        return np.einsum("lc,lwc->wc", weights / weights.sum(axis=0), self.lagged)
-
-    def fit(self, decays: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, float]:
-        """Log evidence up to a constant, mean effects, Cholesky factor of their precision, and noise scale."""
-        x = np.column_stack([self.terms, self.carried(decays)])[self.seen]
-        x = x - x.mean(axis=0)
-        square = x.T @ x
-        prior = np.maximum(np.diag(square), 1e-9) / len(x)
-        root = np.linalg.cholesky(square + np.diag(prior))
-        half = np.linalg.solve(root, x.T @ self.revenue)
-        scale = self.least + 0.5 * max(float(self.revenue @ self.revenue - half @ half), 0.0)
-        evidence = 0.5 * np.log(prior).sum() - np.log(np.diag(root)).sum() - self.shape * math.log(scale)
-        return evidence, np.linalg.solve(root.T, half), root, scale
+        seen = np.isfinite(revenue)
+        self.first, weeks = terms.shape[1], len(spend)
+        self.revenue = revenue[seen] - revenue[seen].mean()
+        self.terms = terms[seen] - terms[seen].mean(axis=0)
+        lagged = np.stack([np.vstack([np.zeros((min(k, weeks), spend.shape[1])), spend[:max(weeks - k, 0)]])
+                           for k in _LAGS])
+        self.totals = lagged.sum(axis=1).T
+        lagged = lagged[:, seen] - lagged[:, seen].mean(axis=1, keepdims=True)
+        self.lagged = np.ascontiguousarray(lagged.transpose(2, 1, 0))
+        self.shape = 1 + seen.sum() / 2
+        self.square = float(self.revenue @ self.revenue)
+        self.least = 1e-6 * self.square + 1e-9
+
+    def start(self, decays: np.ndarray) -> None:
+        """Take these decays as the current state."""
+        self.x = np.column_stack([self.terms, *[lags @ _weights(d) for lags, d in zip(self.lagged, decays)]])
+        self.products, self.targets = self.x.T @ self.x, self.revenue @ self.x
+        self.now = self.fit(self.products, self.targets)
+
+    def fit(self, products: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, float]:
+        """Log evidence up to a constant, rotated mean effects, Cholesky factor of their precision, and noise scale."""
+        prior = np.maximum(products.diagonal(), 1e-9) / len(self.x)
+        root = np.linalg.cholesky(products + np.diag(prior))
+        half = np.linalg.solve(root, targets)
+        scale = self.least + 0.5 * max(self.square - float(half @ half), 0.0)
+        evidence = 0.5 * np.log(prior).sum() - np.log(root.diagonal()).sum() - self.shape * math.log(scale)
+        return evidence, half, root, scale
+
+    def move(self, channel: int, decay: float, rng: np.random.Generator) -> bool:
+        """Give one channel another decay if the evidence accepts it."""
+        column, i = self.lagged[channel] @ _weights(decay), self.first + channel
+        products, targets = self.products.copy(), self.targets.copy()
+        products[i] = products[:, i] = column @ self.x
+        products[i, i], targets[i] = column @ column, column @ self.revenue
+        found = self.fit(products, targets)
+        if math.log(rng.random()) >= found[0] - self.now[0]:
+            return False
+        self.x[:, i] = column
+        self.products, self.targets, self.now = products, targets, found
+        return True
 
 
 def roi_draws(terms: np.ndarray, spend: np.ndarray, revenue: np.ndarray, rng: np.random.Generator,
               draws: int = DRAWS) -> np.ndarray:
     """Draws of each channel's return; every channel needs spend, missing revenue is NaN."""
     model = _Posterior(terms, spend, revenue)
-    starts = [DECAY_MAX * rng.random(spend.shape[1]) for _ in range(STARTS)]
-    decays = max(starts, key=lambda d: model.fit(d)[0])
-    now = model.fit(decays)
+
+    def evidence(decays: np.ndarray) -> float:
+        model.start(decays)
+        return model.now[0]
+
+    decays = max([DECAY_MAX * rng.random(spend.shape[1]) for _ in range(STARTS)], key=evidence)
+    model.start(decays)
+    spent = spend.sum(axis=0)
     out = []
     for turn in range(BURN_IN + draws):
         for c in range(len(decays)):
-            moved = decays.copy()
-            moved[c] = abs(moved[c] + STEP * rng.standard_normal())  # reflected at both ends
-            moved[c] = DECAY_MAX - abs(DECAY_MAX - moved[c])
-            if moved[c] < 0:
-                continue
-            found = model.fit(moved)
-            if math.log(rng.random()) < found[0] - now[0]:
-                decays, now = moved, found
+            moved = abs(decays[c] + STEP * rng.standard_normal())  # reflected at both ends
+            moved = DECAY_MAX - abs(DECAY_MAX - moved)
+            if moved >= 0 and model.move(c, moved, rng):
+                decays[c] = moved
         if turn >= BURN_IN:
-            _, mean, root, scale = now
+            _, half, root, scale = model.now
             noise = math.sqrt(scale / rng.gamma(model.shape))
-            effects = mean + noise * np.linalg.solve(root.T, rng.standard_normal(len(mean)))
-            brought = effects[terms.shape[1]:] * model.carried(decays).sum(axis=0)
-            out.append(brought / spend.sum(axis=0) - 1)
+            effects = np.linalg.solve(root.T, half + noise * rng.standard_normal(len(half)))
+            carried = [total @ _weights(d) for total, d in zip(model.totals, decays)]
+            out.append(effects[model.first:] * carried / spent - 1)
     return np.array(out)
 
 
@@ -109,11 +138,10 @@ def channel_roi_uncertainty(weekly: DataFrame, draws: int = DRAWS, seed: int = 3
         revenue = rows["revenue"].to_numpy(float)
         if len(used) and np.isfinite(revenue).sum() > 1:
             rng = np.random.default_rng([seed, *hashlib.sha256(series.encode()).digest()])
-            roi = roi_draws(rows[_TERMS].to_numpy(float), spend[:, used], revenue, rng, draws)
+            roi = roi_draws(series_terms(rows["week"]), spend[:, used], revenue, rng, draws)
             out.loc[used, ["roi_low", "roi_median", "roi_high"]] = np.percentile(roi, [5, 50, 95], axis=0).T
             out.loc[used, "profitable"] = (roi > 0).mean(axis=0)
             out.loc[used, "best"] = np.bincount(roi.argmax(axis=1), minlength=len(used)) / len(roi)
         return out.astype(object).where(out.notna(), None)
 
-    return (weekly.join(trend_seasonality(weekly), ["series_id", "week"])
-            .groupBy("series_id").applyInPandas(sample, _OUTPUT))
+    return by_series(weekly).groupBy("series_id").applyInPandas(sample, _OUTPUT)
