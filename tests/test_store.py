@@ -54,3 +54,10 @@ def test_report_csv_round_trip(spark):
     store.export_report_csv(report, path)
     back = sorted(tuple(r) for r in store.read_report_csv(spark, path).collect())
     assert back == sorted(rows)
+
+
+def test_staged_files_are_packed_densely(spark):
+    rows = spark.range(5000).selectExpr("sha2(string(id), 256) AS session_id", "id % 7 AS n")
+    staged = store.stage(spark, rows, "packed")
+    assert all(".zstd." in name for name in staged.inputFiles())
+    assert staged.exceptAll(rows).count() == rows.exceptAll(staged).count() == 0

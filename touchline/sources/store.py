@@ -103,7 +103,7 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs one re-read instead of recomputing the whole plan.
     """
     path = shared_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
