@@ -1,9 +1,13 @@
 """Comparisons that rounding or letter forms must not disturb."""
 
 import datetime as dt
+import math
+
+import pytest
 
 from touchline.operators.mailbox import keyword_search
 from touchline.operators.quality import channel_stability
+from touchline.operators.stats import exact_quantiles
 
 
 def test_constant_share_is_never_flagged(spark):
@@ -17,3 +21,14 @@ def test_capital_sigma_at_the_end_of_a_word_finds_itself(spark):
     mail = spark.createDataFrame([(1, "s", "ΟΔΟΣ", None, None)],
                                  "message_id long, sender string, subject string, body string, sent_at timestamp")
     assert keyword_search(mail, ["ΟΔΟΣ"]).count() == 1
+
+
+@pytest.mark.parametrize("buckets", [2, 17, 40, 256])
+def test_quantiles_equal_sorted_values_for_any_number_of_buckets(spark, buckets):
+    values = [float((i * 37) % 501 - 250) for i in range(1500)] + [3.0] * 400
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 1.0), ("b", None)], "g string, v double")
+    probs = [0.01, 0.25, 0.5, 0.99, 1.0]
+    got = {(r.g, r.p): r.q for r in exact_quantiles(rows, "v", ["g"], probs, buckets).collect()}
+    ranked = sorted(values)
+    assert got == {("a", p): ranked[math.ceil(round(p * len(ranked), 6)) - 1] for p in probs} | {
+        ("b", p): 1.0 for p in probs}
