@@ -218,6 +218,33 @@ def test_suffix_tree_holds_every_run_and_its_distributions_sum_to_one(spark, com
                                            for k, w in enumerate(tokens)))
 
 
+def test_suffix_tree_is_the_same_in_many_groups_with_split_words(spark):
+    """Frequent words are split over groups by the word before them; made-up texts, some only scored."""
+    rng = random.Random(4)
+    texts = [" ".join(w for x in rng.choices(made_up(1, 30), k=25) for w in rng.choice([["the", x], ["of", "the", x]]))
+             for _ in range(50)] + ["", None, "the", "the the the"]
+    rows = list(enumerate(texts + ["of the unseen the", "the of unseen of the"]))
+    probability, _ = suffix_model(texts)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for share in (0.0, 0.02):
+        got = {r.doc_id: r.score for r in suffix_tree.score_texts(
+            docs, docs.where(f"doc_id < {len(texts)}"), share, group_tokens=300, split_tokens=200).collect()}
+        for i, t in rows:
+            tokens = [*WORD.findall(lower(t)), None]
+            assert got[i] == pytest.approx(sum(math.log10(probability(tuple(tokens[max(0, k - 2):k]), w))
+                                               for k, w in enumerate(tokens)))
+
+
+def test_suffix_tree_stages_less_than_the_text(spark, monkeypatch):
+    """Runs of words outnumber words, so none are written out one by one; made-up texts without repeats."""
+    rows = []
+    monkeypatch.setattr(suffix_tree, "staged", lambda df, purpose: rows.append(graph.staged(df, purpose)) or rows[-1])
+    texts = [" ".join(random.Random(s).choices(made_up(2, 60), k=300)) for s in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert suffix_tree.score_texts(docs, docs).count() == len(texts)
+    assert sum(df.count() for df in rows) < 1000 < len({p for t in texts for p in zip(t.split(), t.split()[1:])})
+
+
 def test_rule_statistics_and_host_verdicts(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, "fine", good + f" {i}") for i in range(30)] + [(100 + i, "spam", "buy " * 80) for i in range(30)]
