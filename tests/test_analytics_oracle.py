@@ -71,3 +71,22 @@ def test_report_reconciliation_holds(spark):
     assert set(rows) == {"total_cost", "total_ihc", "total_ihc_revenue"}
     assert all(r["holds"] for r in rows.values())
     assert rows["total_ihc"]["expected"] > 0
+
+
+def test_rollup_counts_users_without_copying_ids_per_level(spark):
+    """Sessions without a user or a campaign count as rows of their own; all rows are made up."""
+    rows = [("a", "x", "1"), ("a", "x", "2"), ("a", "y", "1"), ("b", "x", "1"), ("b", "x", "1"), (None, "z", None),
+            ("c", "x", None), ("a", None, None)]
+    sessions = spark.createDataFrame([(*r, 1.0) for r in rows],
+                                     "user_id string, channel_name string, campaign_name string, cost double")
+    pairs = spark.createDataFrame([("x", "1", 1.0, 5.0)],
+                                  "channel_name string, campaign_name string, ihc double, revenue double")
+    got = campaigns.kpi_rollup(sessions, pairs)
+    expected = {(2, None, None): (3, 8)}
+    for channel, campaign in {r[1:] for r in rows}:
+        for key, of in (((0, channel, campaign), [r for r in rows if r[1:] == (channel, campaign)]),
+                        ((1, channel, None), [r for r in rows if r[1] == channel])):
+            expected[key] = (len({r[0] for r in of} - {None}), len(of))
+    assert {tuple(r)[:3]: (r.users, r.sessions) for r in got.collect()} == expected
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Expand" in line and "user_id" in line for line in plan.splitlines())

@@ -86,11 +86,33 @@ def influenced_conversions(pairs: DataFrame) -> DataFrame:
         F.sum("ihc").alias("ihc"))
 
 
-def kpi_rollup(sessions_cost: DataFrame, pairs: DataFrame) -> DataFrame:
+def _users_by_level(sessions: DataFrame) -> DataFrame:
+    """Distinct users per (level, channel_name, campaign_name), as in `kpi_rollup`.
+
+    Each user's campaigns are gathered once, and all levels are read off them.
+    So a user's id isn't shuffled again for every level and campaign.
+    """
+    def key(level, channel=None, campaign=None):
+        none = F.lit(None).cast("string")
+        return F.struct(F.lit(level).alias("level"), (none if channel is None else channel).alias("channel_name"),
+                        (none if campaign is None else campaign).alias("campaign_name"))
+
+    seen = sessions.where("user_id is not null").groupBy("user_id").agg(
+        F.collect_set(F.struct("channel_name", "campaign_name")).alias("_seen"))
+    keys = F.array_distinct(F.flatten(F.transform("_seen", lambda c: F.array(
+        key(0, c["channel_name"], c["campaign_name"]), key(1, c["channel_name"]), key(2)))))
+    return seen.select(F.explode(keys).alias("_key")).groupBy("_key.level", "_key.channel_name", "_key.campaign_name").agg(
+        F.count("*").alias("users"))
+
+
+def kpi_rollup(sessions_cost: DataFrame, pairs: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """KPIs per (channel, campaign), per channel and overall, each level recomputed.
 
     Level 0 is per (channel_name, campaign_name), level 1 per channel_name,
-    level 2 the grand total.  Users are recounted at every level; every ratio
+level 2 the grand total.  Users are recounted at every level; every ratio
+    is a ratio of the level's sums.  Users are counted in ``sessions`` if given:
+    the same sessions, before costs were joined.
+ are recounted at every level; every ratio
     is a ratio of the level's sums.
     """
     keys = ["level", "channel_name", "campaign_name"]
@@ -99,9 +121,9 @@ def kpi_rollup(sessions_cost: DataFrame, pairs: DataFrame) -> DataFrame:
         return (F.when(gid == 0, 0).when(gid == 1, 1).otherwise(2)).cast("int")
 
     sess = sessions_cost.rollup("channel_name", "campaign_name").agg(
-        F.grouping_id().alias("_g"), F.count_distinct("user_id").alias("users"),
-        F.count("*").alias("sessions"), F.sum("cost").alias("cost"))
+        F.grouping_id().alias("_g"), F.count("*").alias("sessions"), F.sum("cost").alias("cost"))
     sess = sess.withColumn("level", level(F.col("_g"))).drop("_g")
+    sess = _null_safe_join(sess, _users_by_level(sessions_cost if sessions is None else sessions), keys, "left").withColumn("users", F.coalesce("users", F.lit(0).cast("long")))
     cred = pairs.rollup("channel_name", "campaign_name").agg(
         F.grouping_id().alias("_g"), F.sum("ihc").alias("ihc"),
         F.sum(F.col("ihc") * F.col("revenue")).alias("ihc_revenue"))

@@ -68,7 +68,7 @@ def influenced_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign KPIs with channel subtotals and a grand total."""
     i = _Inputs(spark, data_dir)
-    return campaigns.kpi_rollup(attach_costs(i.sessions, i.t.session_costs), i.pairs())
+    return campaigns.kpi_rollup(attach_costs(i.sessions, i.t.session_costs), i.pairs(), i.sessions)
 
 
 def kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
