@@ -39,6 +39,19 @@ def test_what_makes_vendor_credit_unusable(spark):
     assert {(r.conv_id, r.session_id): r.ihc for r in again.collect()} == {k: v[0] for k, v in found.items()}
 
 
+def test_credit_is_judged_from_one_dealing_of_its_rows(spark):
+    """No table is joined, and a missing id equals no other; all rows are made up."""
+    vendor = spark.createDataFrame([("a", "s1", 1.0), ("a", None, 0.0), (None, "s1", 1.0), ("b", "s1", 1.0)],
+                                   "conv_id string, session_id string, ihc double")
+    pairs = spark.createDataFrame([("a", "s1", 1, 0.5), ("a", None, 1, 0.5), ("b", "s1", 1, 1.0)],
+                                  "conv_id string, session_id string, conv_date int, ihc double")
+    fixed = repair.repair_credit(vendor, pairs)
+    assert set(rows_of_spark(fixed.rows.drop("conv_date"))) == {
+        ("a", "s1", 0.5, "computed"), ("a", None, 0.5, "computed"), ("b", "s1", 1.0, "vendor")}
+    assert {tuple(r)[:3] for r in fixed.refused.collect()} == {("a", "s1", 1.0), ("a", None, 0.0)}
+    assert "Join" not in fixed.rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_learned_report(spark, duck):
     assert_matches_sql(learning.learned_attribution_run(spark, sf_dir()), duck, reporting.LEARNED_CHANNEL_REPORT_SQL)
 

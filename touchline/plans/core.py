@@ -151,12 +151,12 @@ def vendor_credit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Conformed(Tables(spark, data_dir))
     pairs = store.stage(spark, journeys.journey_pairs(c.sessions, c.conversions).select(
         "conv_id", "session_id", "conv_date", "ihc"), "journey-pairs")
-    repaired = repair.repair_credit(c.t.attribution_customer_journey, pairs)
+    repaired = repair.split_judged(store.stage(
+        spark, repair.judge_credit(c.t.attribution_customer_journey, pairs), "judged-credit"))
     tables = store.create_result_tables(spark, shared_dir(spark, "repaired-credit"))
     repaired.refused.write.parquet(tables.quarantine("attribution_customer_journey"))
-    rows = store.stage(spark, repaired.rows, "repaired")
-    store.upsert_attribution(spark, rows, tables)
-    return rows.drop("conv_date")
+    store.upsert_attribution(spark, repaired.rows, tables)
+    return repaired.rows.drop("conv_date")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
