@@ -90,3 +90,13 @@ def test_rollup_counts_users_without_copying_ids_per_level(spark):
     assert {tuple(r)[:3]: (r.users, r.sessions) for r in got.collect()} == expected
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Expand" in line and "user_id" in line for line in plan.splitlines())
+
+
+def test_reconciliation_conforms_each_table_once(spark, monkeypatch):
+    from touchline.plans import attribution, common
+    calls = []
+    for module in (attribution, common):
+        for name in ("conform_sessions", "conform_conversions"):
+            monkeypatch.setattr(module, name, lambda raw, name=name, do=getattr(module, name): calls.append(name) or do(raw))
+    assert core.channel_report_reconciliation(spark, sf_dir("0.001")).where("holds").count() == 3
+    assert sorted(calls) == ["conform_conversions", "conform_sessions"]

@@ -31,8 +31,11 @@ _PAIR_COLUMNS = ["conv_id", "session_id", "ihc", "conv_date", "channel_name",
 
 
 class RunResult(NamedTuple):
+    """Report and result tables of a run, and the staged rows that it conformed."""
     report: DataFrame
     tables: store.ResultTables
+    sessions: DataFrame
+    conversions: DataFrame
 
 
 def _write_quarantine(quarantine: DataFrame, path: str) -> None:
@@ -74,7 +77,7 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     result = add_report_kpis(report)
     if export:
         store.export_report_csv(result, tables.export)
-    return RunResult(result, tables)
+    return RunResult(result, tables, session_rows, conv_rows)
 
 
 def _affected_dates(spark: SparkSession, tables: store.ResultTables, in_range: DataFrame,
@@ -121,7 +124,7 @@ def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
     affected = _affected_dates(spark, tables, in_range, pairs, sessions)
     store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
     report = _rebuild_report(spark, tables, sessions, session_costs, convs, affected)
-    return RunResult(add_report_kpis(report), tables)
+    return RunResult(add_report_kpis(report), tables, sessions, convs)
 
 
 def attribution_reporting_job(spark: SparkSession, data_dir: str, root: str,

@@ -17,13 +17,17 @@ from touchline.sources.tables import Tables
 
 
 class Conformed:
-    """Lazily conformed, optionally staged sessions and conversions of one folder."""
+    """Lazily conformed, optionally staged sessions and conversions of one folder.
 
-    def __init__(self, t: Tables, staged: bool = True):
+    Rows that an earlier step of the job has conformed can be passed in.
+    """
+
+    def __init__(self, t: Tables, staged: bool = True, sessions: DataFrame | None = None,
+                 conversions: DataFrame | None = None):
         self.t = t
         self.staged = staged
-        self._sessions: DataFrame | None = None
-        self._conversions: DataFrame | None = None
+        self._sessions = sessions
+        self._conversions = conversions
 
     @property
     def sessions(self) -> DataFrame:

@@ -216,9 +216,10 @@ def channel_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     counted twice shows.  ``holds`` allows a relative tolerance of 1e-6.
     """
     t = Tables(spark, data_dir)
-    tables = run_attribution(spark, t.session_sources, t.session_costs, t.conversions,
-                             shared_dir(spark, "reconciled-run"), export=False).tables
-    return reconcile_report(store.read_channel_reporting(spark, tables), Conformed(t))
+    run = run_attribution(spark, t.session_sources, t.session_costs, t.conversions,
+                          shared_dir(spark, "reconciled-run"), export=False)
+    return reconcile_report(store.read_channel_reporting(spark, run.tables),
+                            Conformed(t, sessions=run.sessions, conversions=run.conversions))
 
 
 def reconcile_report(report: DataFrame, inputs: Conformed) -> DataFrame:
