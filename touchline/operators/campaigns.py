@@ -123,7 +123,8 @@ level 2 the grand total.  Users are recounted at every level; every ratio
     sess = sessions_cost.rollup("channel_name", "campaign_name").agg(
         F.grouping_id().alias("_g"), F.count("*").alias("sessions"), F.sum("cost").alias("cost"))
     sess = sess.withColumn("level", level(F.col("_g"))).drop("_g")
-    sess = _null_safe_join(sess, _users_by_level(sessions_cost if sessions is None else sessions), keys, "left").withColumn("users", F.coalesce("users", F.lit(0).cast("long")))
+    users = _users_by_level(sessions_cost if sessions is None else sessions)
+    sess = _null_safe_join(sess, users, keys, "left").withColumn("users", F.coalesce("users", F.lit(0).cast("long")))
     cred = pairs.rollup("channel_name", "campaign_name").agg(
         F.grouping_id().alias("_g"), F.sum("ihc").alias("ihc"),
         F.sum(F.col("ihc") * F.col("revenue")).alias("ihc_revenue"))
