session_date_credit: arriving batches look stored rows up once

Symptom: session_date_credit reads its stored sessions and conversions again for every question that a batch raises, and a repeated batch rewrites all its dates.
Evidence: On sf0.01 (local run with 8 cores, event log) 1,056,096 rows were read in 410 table scans. Changed rows, their users, their old dates and the merge each searched the whole stored table, and the credit step read the users' history four more times.
Fix: One lookup finds the rows of a batch that change the table, each with the row it replaces. Users, dates and the merge use that result. The history of the users concerned is staged once, with only the columns that credit needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4269 -> 3232 s, shuffle 33.17 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 27.17 -> 17.59 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 572 -> 369 MB; at 6 GB of input CPU 17104 -> 11791 s, shuffle 226.10 -> 127.77 GB, spill 2.59 -> 1.17 GB, read 156.67 -> 101.05 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 1113 -> 874 MB; with hot keys, at 1 GB of input CPU 3985 -> 3040 s, shuffle 31.75 -> 17.20 GB, spill 0.00 -> 0.00 GB, read 26.06 -> 16.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 907 -> 604 MB.

@@ -140,6 +140,46 @@ def replace_values(spark: SparkSession, rows: DataFrame, path: str, part: str, s
     clear_partitions(spark, path, part, schema, sorted(set(values) - present))
 
 
+def winning_rows(spark: SparkSession, new: DataFrame, path: str, key: list[str],
+                 schema: T.StructType, winner: list[str]) -> DataFrame:
+    """Rows that a keyed table lacks or holds a later version of; ``replaced`` is the stored version.
+
+    Versions are ordered by the winner columns, then by the other columns.
+    ``new`` has one row per key.  The stored table is read once.
+    """
+    new = new.select(*schema.names)
+    if not path_exists(spark, path):
+        return new.withColumn("replaced", F.lit(None).cast(schema))
+    if not _is_staged(new):
+        new = stage(spark, new, "merge-new")
+    order = winner + [c for c in schema.names if c not in key and c not in winner]
+    # few new keys can be broadcast, so that the stored table isn't shuffled
+    held = (spark.read.schema(schema).parquet(path).join(new.select(*key), key, "left_semi")
+            .select(*key, F.struct(*schema.names).alias("replaced")))
+    wins = F.struct(*order) < F.struct(*[F.col(f"replaced.{c}") for c in order])
+    return stage(spark, new.join(held, key, "left").where(F.col("replaced").isNull() | wins), "winning-rows")
+
+
+def store_winning(spark: SparkSession, won: DataFrame, path: str, key: list[str], part: str,
+                  schema: T.StructType) -> list | None:
+    """Store ``winning_rows`` in place of what they replace; partitions without any stay untouched.
+
+    Returns the rewritten partition values (None on a first write).
+    """
+    rows = won.select(*schema.names)
+    if not path_exists(spark, path):
+        _replace_partitions(rows, path, part)
+        return None
+    # Partition values are calendar days, a bounded list.
+    values = [r[0] for r in rows.select(part).union(won.where("replaced IS NOT NULL").select(f"replaced.{part}"))
+              .distinct().collect()]
+    if values:
+        kept = (spark.read.schema(schema).parquet(path).where(F.col(part).isin(values))
+                .join(won.select(*key), key, "left_anti"))
+        replace_values(spark, kept.unionByName(rows), path, part, schema, set(values))
+    return values
+
+
 def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str], part: str,
                 schema: T.StructType, winner: list[str] | None = None,
                 replace_keys: DataFrame | None = None, parts_hint: list | None = None) -> list:
