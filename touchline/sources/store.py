session_file_ingest_stream: only rows that change the table are merged

Symptom: session_file_ingest_stream searches the stored sessions several times per batch, and files that are delivered again rewrite every date they touch.
Evidence: On sf0.1 (local run with 8 cores, event log) 5,153,218 rows were read in 130 table scans, and 101 MB were shuffled. The merge looked up a batch's ids twice and then sorted out the winners of all of them, known or not.
Fix: A keyed merge looks its ids up once and keeps only new rows that win over the stored ones. Only dates with such rows are written. Quarantined rows are merged in the same way, and a batch without any ends there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1558 s, shuffle 16.76 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 11.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 419 -> 268 MB; at 6 GB of input CPU 8446 -> 6632 s, shuffle 100.91 -> 76.04 GB, spill 0.00 -> 0.00 GB, read 73.85 -> 64.91 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 1790 -> 1603 s, shuffle 16.40 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 12.39 -> 10.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 419 -> 285 MB.

@@ -187,6 +187,7 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
 
     With ``winner`` (order columns) one row per key survives among stored and
     new rows: the smallest by the winner columns, then by the other columns.
+    New rows that don't win change no partition.
     Without it, the new rows of a key replace all its stored rows (a key may
     hold many rows).  Keys in ``replace_keys`` lose their stored rows even if
     ``new`` has none for them.  Only partitions holding a touched key are
@@ -197,21 +198,14 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     """
     cols = [f.name for f in schema.fields]
     new = new.select(*cols)
-    if not _is_staged(new):
-        new = stage(spark, new, "merge-new")
     if winner:
         rest = [c for c in cols if c not in key and c not in winner]
-        best = F.min(F.struct(*[F.col(c) for c in winner + rest])).alias("_b")
-
-        def resolve(df):
-            return df.groupBy(*key).agg(best).select(
-                *key, *[F.col(f"_b.{c}").alias(c) for c in winner + rest]).select(*cols)
-    else:
-        def resolve(df):
-            return df
+        best = new.groupBy(*key).agg(F.min(F.struct(*winner, *rest)).alias("_b")).select(*key, "_b.*")
+        return store_winning(spark, winning_rows(spark, best, path, key, schema, winner), path, key, part, schema)
+    if not _is_staged(new):
+        new = stage(spark, new, "merge-new")
     if not has_rows(spark, path, schema):
-        out = resolve(new)
-        _replace_partitions(out, path, part)
+        _replace_partitions(new, path, part)
         return None
     old = spark.read.schema(schema).parquet(path)
     lookup = old if parts_hint is None else old.where(F.col(part).isin(list(parts_hint)))
@@ -222,9 +216,8 @@ def merge_keyed(spark: SparkSession, new: DataFrame, path: str, key: list[str],
     old_hit = lookup.join(keys, key, "left_semi")
     # Partition values are calendar days, a bounded list.
     touched = [r[0] for r in new.select(part).union(old_hit.select(part)).distinct().collect()]
-    winners = resolve(old_hit.unionByName(new)) if winner else new
     kept = old.where(F.col(part).isin(touched)).join(keys, key, "left_anti")
-    merged = stage(spark, kept.unionByName(winners), "merge-merged")
+    merged = stage(spark, kept.unionByName(new), "merge-merged")
     _replace_partitions(merged, path, part)
     present = {r[0] for r in merged.select(part).distinct().collect()}
     clear_partitions(spark, path, part, schema, [v for v in touched if v not in present])
