@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.conform import (
     conform_conversions, conform_sessions, filter_date_range)
-from touchline.operators.journeys import journey_pairs
+from touchline.operators.journeys import CREDITED_SESSION_COLUMNS, journey_pairs
 from touchline.operators.reporting import (
     add_report_kpis, attach_costs, channel_report, credit_with_session_and_revenue)
 from touchline.sources import store
@@ -60,11 +60,14 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     conv_rows = store.stage(spark, convs.rows, "conformed-conversions")
 
     in_range = filter_date_range(conv_rows, "conv_date", start, end)
-    pairs = store.stage(spark, journey_pairs(session_rows, in_range).select(*_PAIR_COLUMNS),
-                        "journey-pairs")
     ranged = start is not None or end is not None
-    affected = _affected_dates(spark, tables, in_range, pairs, session_rows) if ranged else []
-    store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
+    buyers = _buyers_sessions(spark, session_rows, in_range) if ranged else session_rows
+    pairs = store.stage(spark, journey_pairs(buyers, in_range).select(*_PAIR_COLUMNS),
+                        "journey-pairs")
+    if ranged:
+        affected = _replace_credit(spark, tables, in_range, pairs, session_rows)
+    else:
+        store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
 
     # One row per (channel, day): written once and used for the store, the
     # export and the returned result instead of re-reading every day partition.
@@ -80,17 +83,35 @@ def run_attribution(spark: SparkSession, session_sources: DataFrame,
     return RunResult(result, tables, session_rows, conv_rows)
 
 
-def _affected_dates(spark: SparkSession, tables: store.ResultTables, in_range: DataFrame,
+def _buyers_sessions(spark: SparkSession, sessions: DataFrame, in_range: DataFrame) -> DataFrame:
+    """Sessions of those who buy in the range, with what credit takes from them.
+
+    Journeys read their sessions several times; a range has few of all buyers.
+    """
+    return store.stage(spark, sessions.select(*CREDITED_SESSION_COLUMNS).join(
+        in_range.select("user_id"), "user_id", "left_semi"), "buyers-sessions")
+
+
+def _replace_credit(spark: SparkSession, tables: store.ResultTables, in_range: DataFrame,
                     pairs: DataFrame, sessions: DataFrame) -> list:
-    """Session dates whose report changes: by new credit, or because the store doesn't hold them yet."""
-    old = store.read_attribution(spark, tables).join(
-        in_range.select("conv_id"), "conv_id", "left_semi")
-    old_dates = old.join(sessions.select("session_id", "event_date"), "session_id")
-    stored = store.read_channel_reporting(spark, tables).select(F.col("date").alias("event_date"))
-    new_dates = sessions.select("event_date").distinct().join(stored, "event_date", "left_anti")
-    # Session dates are calendar days, a bounded list.
-    return [r[0] for r in old_dates.select("event_date").union(pairs.select("event_date"))
-            .union(new_dates).distinct().collect()]
+    """Store new credit of the conversions in range; returns the session dates whose report changes.
+
+    They change by credit that came or went, or because the store doesn't hold them yet.
+    """
+    conversions = in_range.select("conv_id")
+    old = store.stage(spark, store.read_attribution(spark, tables).join(conversions, "conv_id", "left_semi")
+                      .select("session_id", "conv_date"), "replaced-credit")
+    credited = old.select("session_id", F.lit(True).alias("credited")).distinct()
+    days = (sessions.select("session_id", "event_date").join(credited, "session_id", "left")
+            .groupBy("event_date").agg(F.max("credited").alias("credited")))
+    stored = store.read_channel_reporting(spark, tables).select(
+        F.col("date").alias("event_date"), F.lit(True).alias("stored")).distinct()
+    affected = days.join(stored, "event_date", "left").where("credited OR stored IS NULL").select("event_date")
+    # Session and conversion dates are calendar days, bounded lists.
+    dates = [r[0] for r in affected.union(pairs.select("event_date")).distinct().collect()]
+    store.upsert_attribution(spark, pairs, tables, replace_conversions=conversions,
+                             dates_hint=[r[0] for r in old.select("conv_date").distinct().collect()])
+    return dates
 
 
 def _rebuild_report(spark: SparkSession, tables: store.ResultTables, sessions: DataFrame,
@@ -118,11 +139,10 @@ def rerun_attribution_range(spark: SparkSession, session_sources: DataFrame,
     sessions = store.stage(spark, conform_sessions(session_sources).rows, "conformed-sessions")
     convs = store.stage(spark, conform_conversions(conversions).rows, "conformed-conversions")
     in_range = filter_date_range(convs, "conv_date", start, end)
-    pairs = store.stage(spark, journey_pairs(sessions, in_range).select(*_PAIR_COLUMNS),
-                        "journey-pairs")
+    pairs = store.stage(spark, journey_pairs(_buyers_sessions(spark, sessions, in_range), in_range)
+                        .select(*_PAIR_COLUMNS), "journey-pairs")
 
-    affected = _affected_dates(spark, tables, in_range, pairs, sessions)
-    store.upsert_attribution(spark, pairs, tables, replace_conversions=in_range.select("conv_id"))
+    affected = _replace_credit(spark, tables, in_range, pairs, sessions)
     report = _rebuild_report(spark, tables, sessions, session_costs, convs, affected)
     return RunResult(add_report_kpis(report), tables, sessions, convs)
 
